@@ -68,18 +68,20 @@ g1 AS (
     WHERE o.order_date {_GAP_WINDOW} AND o.order_id NOT IN (SELECT order_id FROM issued)
 ),
 g2 AS (
-    SELECT 'PAYMENT_NO_INVOICE', p.order_id, NULL, NULL, NULL, p.payment_id, o.seller_id,
-           o.customer_id, CAST(p.paid_at AS DATE), p.paid_amount,
-           json_object('payment_status', p.payment_status)::VARCHAR
+    SELECT 'PAYMENT_NO_INVOICE' AS orphan_type, p.order_id, NULL::BIGINT AS order_item_id,
+           NULL::BIGINT AS invoice_id, NULL::BIGINT AS invoice_item_id, p.payment_id, o.seller_id,
+           o.customer_id, CAST(p.paid_at AS DATE) AS occurred_date, p.paid_amount AS amount_hint,
+           json_object('payment_status', p.payment_status)::VARCHAR AS details_json
     FROM (SELECT DISTINCT * FROM payment) p JOIN latest_order o USING (order_id)
     WHERE p.payment_status = 'APPROVED' AND CAST(p.paid_at AS DATE) {_GAP_WINDOW}
       AND p.order_id NOT IN (SELECT order_id FROM issued)
 ),
 g3 AS (
-    SELECT 'ORDER_ITEM_NO_INVOICE_ITEM', oi.order_id, oi.order_item_id, NULL, NULL, NULL,
-           o.seller_id, o.customer_id, o.order_date,
-           oi.unit_price * oi.quantity - COALESCE(oi.discount_amount, 0),
-           json_object('item_id', oi.item_id)::VARCHAR
+    SELECT 'ORDER_ITEM_NO_INVOICE_ITEM' AS orphan_type, oi.order_id, oi.order_item_id,
+           NULL::BIGINT AS invoice_id, NULL::BIGINT AS invoice_item_id, NULL::BIGINT AS payment_id,
+           o.seller_id, o.customer_id, o.order_date AS occurred_date,
+           oi.unit_price * oi.quantity - COALESCE(oi.discount_amount, 0) AS amount_hint,
+           json_object('item_id', oi.item_id)::VARCHAR AS details_json
     FROM (SELECT DISTINCT * FROM order_item) oi JOIN latest_order o USING (order_id)
     WHERE o.order_date {_GAP_WINDOW} AND o.order_id IN (SELECT order_id FROM issued)
       AND NOT EXISTS (
@@ -88,9 +90,10 @@ g3 AS (
             AND ii.invoice_id IN (SELECT invoice_id FROM invoice WHERE invoice_status = 'ISSUED'))
 ),
 g4 AS (
-    SELECT 'INVOICE_ITEM_NO_ORDER_ITEM', ii.order_id, ii.order_item_id, ii.invoice_id,
-           ii.invoice_item_id, NULL, o.seller_id, o.customer_id, h.occurred_date, ii.net_amount,
-           json_object('item_id', ii.item_id)::VARCHAR
+    SELECT 'INVOICE_ITEM_NO_ORDER_ITEM' AS orphan_type, ii.order_id, ii.order_item_id,
+           ii.invoice_id, ii.invoice_item_id, NULL::BIGINT AS payment_id, o.seller_id,
+           o.customer_id, h.occurred_date, ii.net_amount AS amount_hint,
+           json_object('item_id', ii.item_id)::VARCHAR AS details_json
     FROM (SELECT DISTINCT * FROM invoice_item) ii
     JOIN (SELECT invoice_id, CAST(MIN(created_at) AS DATE) AS occurred_date FROM invoice
           WHERE invoice_status = 'ISSUED' GROUP BY invoice_id) h USING (invoice_id)
@@ -100,9 +103,11 @@ g4 AS (
                       WHERE oi.order_id = ii.order_id AND oi.order_item_id = ii.order_item_id)
 ),
 g5 AS (
-    SELECT 'INVOICE_NO_TAX', h.order_id, NULL, h.invoice_id, NULL, NULL, o.seller_id,
-           o.customer_id, CAST(h.created_at AS DATE), h.total_invoiced,
-           json_object('issue_date', strftime(h.issue_date, '%Y-%m-%d'))::VARCHAR
+    SELECT 'INVOICE_NO_TAX' AS orphan_type, h.order_id, NULL::BIGINT AS order_item_id,
+           h.invoice_id, NULL::BIGINT AS invoice_item_id, NULL::BIGINT AS payment_id, o.seller_id,
+           o.customer_id, CAST(h.created_at AS DATE) AS occurred_date,
+           h.total_invoiced AS amount_hint,
+           json_object('issue_date', strftime(h.issue_date, '%Y-%m-%d'))::VARCHAR AS details_json
     FROM (SELECT DISTINCT * FROM invoice WHERE invoice_status = 'ISSUED') h
     LEFT JOIN latest_order o ON o.order_id = h.order_id
     WHERE CAST(h.created_at AS DATE) {_GAP_WINDOW}

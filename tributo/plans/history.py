@@ -211,8 +211,9 @@ WITH b AS (SELECT DISTINCT item_id, seller_id, category_id, price, status
      nc AS (SELECT item_id, COUNT(*) AS n FROM (SELECT * FROM a INTERSECT SELECT * FROM b) GROUP BY 1),
      ids AS (SELECT item_id FROM nb UNION SELECT item_id FROM na)
 SELECT ids.item_id,
-       CASE WHEN nb.n IS NULL THEN 'ADDED' WHEN na.n IS NULL THEN 'REMOVED' ELSE 'CHANGED' END,
-       COALESCE(nb.n, 0), COALESCE(na.n, 0)
+       CASE WHEN nb.n IS NULL THEN 'ADDED' WHEN na.n IS NULL THEN 'REMOVED' ELSE 'CHANGED' END
+         AS change_type,
+       COALESCE(nb.n, 0) AS versions_before, COALESCE(na.n, 0) AS versions_after
 FROM ids LEFT JOIN nb USING (item_id) LEFT JOIN na USING (item_id) LEFT JOIN nc USING (item_id)
 WHERE NOT (COALESCE(nb.n, 0) = COALESCE(nc.n, 0) AND COALESCE(na.n, 0) = COALESCE(nc.n, 0))
 """
@@ -234,7 +235,8 @@ c AS (
            COUNT(*) FILTER (WHERE valid_to IS NULL) AS open_rows
     FROM s GROUP BY 1
 )
-SELECT c.item_id, versions, COALESCE(overlapping_pairs, 0), current_rows, open_rows
+SELECT c.item_id, versions, COALESCE(overlapping_pairs, 0) AS overlapping_pairs, current_rows,
+       open_rows
 FROM c LEFT JOIN pairs USING (item_id)
 WHERE COALESCE(overlapping_pairs, 0) > 0 OR current_rows <> 1 OR open_rows <> 1
 """
@@ -250,8 +252,9 @@ v AS (
                    ORDER BY valid_from DESC, price DESC) AS rn FROM item_scd WHERE valid_to IS NULL)
     WHERE rn = 1
 )
-SELECT i.item_id, i.seller_id, v.seller_id, i.category_id, v.category_id, i.price, v.price,
-       i.status, v.status
+SELECT i.item_id, i.seller_id AS item_seller_id, v.seller_id AS scd_seller_id,
+       i.category_id AS item_category_id, v.category_id AS scd_category_id,
+       i.price AS item_price, v.price AS scd_price, i.status AS item_status, v.status AS scd_status
 FROM i LEFT JOIN v USING (item_id)
 WHERE v.item_id IS NULL OR i.seller_id IS DISTINCT FROM v.seller_id
    OR i.category_id IS DISTINCT FROM v.category_id OR i.price IS DISTINCT FROM v.price
