@@ -85,8 +85,8 @@ def _balance(orders: DataFrame, payment: DataFrame, invoice: DataFrame) -> DataF
         .join(invoiced, "order_id", "left")
         .withColumn("has_approved_payment", F.coalesce("has_total_paid", F.lit(False)))
         .withColumn("has_issued_invoice", F.coalesce("has_issued_invoice", F.lit(False)))
-        .withColumn("total_paid", F.coalesce("total_paid", money_zero()))
-        .withColumn("total_invoiced", F.coalesce("total_invoiced", money_zero()))
+        .withColumn("total_paid", F.coalesce("total_paid", money_zero()).cast("decimal(24,6)"))
+        .withColumn("total_invoiced", F.coalesce("total_invoiced", money_zero()).cast("decimal(24,6)"))
         .withColumn("diff", (F.col("total_paid") - F.col("total_invoiced")).cast("decimal(24,6)"))
         .withColumn("abs_diff", F.abs("diff").cast("decimal(24,6)"))
     )
