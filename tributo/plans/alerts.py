@@ -146,3 +146,10 @@ def alert_extraction_run(
     out_dir = out_dir or fresh_dir(spark, "alert-exports")
     alerts, _ = extract_alerts(pages, responses, out_dir, as_of)
     return alerts
+
+
+def sla_breach_model(spark: SparkSession, root: str, as_of: str = "2026-01-10 00:00:00") -> DataFrame:
+    """Scores every open alert with its probability of missing the SLA, learnt from resolved ones."""
+    from tributo.operators.sla_model import score_open_alerts
+
+    return score_open_alerts(normalize_alerts(spark, root), as_of)
