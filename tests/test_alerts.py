@@ -250,3 +250,27 @@ def test_missing_invoice_crosscheck(spark, scale, reference):
     got = {r.alert_id: (r.order_ref, r.order_id, r.order_exists, r.has_issued_invoice, r.alert_status)
            for r in plans.missing_invoice_alert_crosscheck(spark, root).collect()}
     assert got == expected
+
+
+def test_exact_percentiles_match_a_sort(spark):
+    import random
+
+    from tributo.functions.quantiles import exact_percentiles
+
+    rng = random.Random(3)
+    # Made-up values: many ties on one value plus a spread, to stress the rank search.
+    values = [5000.0] * 3000 + [round(rng.uniform(0, 50000), 2) for _ in range(7000)] + [None] * 50
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
+    import tributo.functions.quantiles as q
+
+    ps = [0, 1, 37.5, 50, 95, 99.9, 100]
+    direct = exact_percentiles(df, "x", ps)
+    limit = q.DIRECT_LIMIT
+    q.DIRECT_LIMIT = 0
+    try:
+        searched = exact_percentiles(df, "x", ps)
+    finally:
+        q.DIRECT_LIMIT = limit
+    for p in ps:
+        assert direct[p] == pytest.approx(ref.percentile(values, p)), p
+        assert searched[p] == pytest.approx(ref.percentile(values, p)), p

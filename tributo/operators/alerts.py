@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributo.functions.columns import iso_instant, ratio
+from tributo.functions.quantiles import exact_percentiles
 from tributo.sources.schemas import ALERT_COLUMNS
 
 TEXT_FIELDS = (
@@ -132,13 +133,18 @@ def _present(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def exact_percentile(values: Column, p: float) -> Column:
-    """Exact percentile with linear interpolation at rank (n - 1) * p / 100; 0.0 without values."""
-    return F.coalesce(F.percentile(values, F.lit(p / 100.0)), F.lit(0.0))
+def exposure_p(alerts: DataFrame, p: float) -> float:
+    """Exact interpolated percentile ``p`` of monetary exposure; 0.0 without values."""
+    return exact_percentiles(alerts, "monetary_exposure", [p])[p]
 
 
 def alert_summary(alerts: DataFrame) -> DataFrame:
-    """One row: totals, owners present and missing, unresolved, exposure mean and p95."""
+    """One row: totals, owners present and missing, unresolved, exposure mean and p95.
+
+    The counts and the mean are one aggregation; the exact p95 comes from a distributed
+    two-pass search (see ``tributo.functions.quantiles``).
+    """
+    p95 = exposure_p(alerts, 95)
     return alerts.agg(
         F.count(F.lit(1)).alias("total_alerts"),
         F.count_if(_present("assigned_to_name")).alias("assigned_present"),
@@ -147,16 +153,14 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
         F.coalesce(F.round(F.avg("monetary_exposure"), 2), F.lit(0.0)).alias(
             "monetary_exposure_mean"
         ),
-        exact_percentile(F.col("monetary_exposure"), 95).alias("monetary_exposure_p95"),
+        F.lit(float(p95)).alias("monetary_exposure_p95"),
     )
 
 
 def exposure_percentile(alerts: DataFrame, p: int = 95) -> DataFrame:
     """One row: ``p`` and the exact interpolated percentile of monetary exposure."""
-    return alerts.agg(
-        F.lit(p).cast("int").alias("p"),
-        exact_percentile(F.col("monetary_exposure"), p).alias("value"),
-    )
+    value = exposure_p(alerts, p)
+    return alerts.sparkSession.createDataFrame([(int(p), float(value))], "p INT, value DOUBLE")
 
 
 WIDE_PREFIXES = (("status", "status"), ("type", "type_of_alert"), ("impact", "impact_level"))
@@ -207,6 +211,27 @@ def alert_summary_wide(alerts: DataFrame) -> DataFrame:
     return summary.crossJoin(wide)
 
 
+def daily_events(alerts: DataFrame) -> DataFrame:
+    """Created and resolved alert counts per UTC day, from one pass over the alerts.
+
+    Each alert becomes up to two events (its creation day and its resolution day); one
+    aggregation then counts both kinds. Unparsable instants give no event.
+    """
+    events = alerts.select(
+        F.explode(
+            F.array(
+                F.struct(F.to_date(iso_instant("creation_date")).alias("day"), F.lit(1).alias("c"), F.lit(0).alias("r")),
+                F.struct(F.to_date(iso_instant("resolution_date")).alias("day"), F.lit(0).alias("c"), F.lit(1).alias("r")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    return (
+        events.where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.sum("c").cast("bigint").alias("created_cnt"), F.sum("r").cast("bigint").alias("resolved_cnt"))
+    )
+
+
 def alert_flow_daily(alerts: DataFrame, as_of, days: int = 90, opening_balance: bool = False) -> DataFrame:
     """Created and resolved alerts per UTC day over ``days + 1`` days ending at ``as_of``.
 
@@ -216,38 +241,24 @@ def alert_flow_daily(alerts: DataFrame, as_of, days: int = 90, opening_balance:
     """
     end = F.lit(as_of).cast("date")
     start = F.date_sub(end, days)
-    events = alerts.select(
-        F.to_date(iso_instant("creation_date")).alias("created_day"),
-        F.to_date(iso_instant("resolution_date")).alias("resolved_day"),
-    )
-    created = events.where(F.col("created_day").isNotNull()).groupBy(
-        F.col("created_day").alias("day")
-    ).agg(F.count(F.lit(1)).alias("created_cnt"))
-    resolved = events.where(F.col("resolved_day").isNotNull()).groupBy(
-        F.col("resolved_day").alias("day")
-    ).agg(F.count(F.lit(1)).alias("resolved_cnt"))
-    flows = created.join(resolved, "day", "full")
+    flows = daily_events(alerts)
     calendar = alerts.sparkSession.range(1).select(F.explode(F.sequence(start, end)).alias("day"))
-    daily = (
-        calendar.join(flows, "day", "left")
-        .select(
-            "day",
-            F.coalesce("created_cnt", F.lit(0)).cast("bigint").alias("created_cnt"),
-            F.coalesce("resolved_cnt", F.lit(0)).cast("bigint").alias("resolved_cnt"),
-        )
+    daily = calendar.join(F.broadcast(flows.where(F.col("day").between(start, end))), "day", "left").select(
+        "day",
+        F.coalesce("created_cnt", F.lit(0)).cast("bigint").alias("created_cnt"),
+        F.coalesce("resolved_cnt", F.lit(0)).cast("bigint").alias("resolved_cnt"),
     )
     running = F.sum(F.col("created_cnt") - F.col("resolved_cnt")).over(
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    if opening_balance:
-        before = flows.where(F.col("day") < start).agg(
-            F.coalesce(F.sum("created_cnt"), F.lit(0)).alias("c"),
-            F.coalesce(F.sum("resolved_cnt"), F.lit(0)).alias("r"),
-        ).select((F.col("c") - F.col("r")).alias("opening"))
-        return daily.crossJoin(before).select(
-            "day", "created_cnt", "resolved_cnt", (F.col("opening") + running).cast("bigint").alias("backlog_open")
-        )
-    return daily.withColumn("backlog_open", running.cast("bigint"))
+    if not opening_balance:
+        return daily.withColumn("backlog_open", running.cast("bigint"))
+    before = flows.where(F.col("day") < start).agg(
+        (F.coalesce(F.sum("created_cnt"), F.lit(0)) - F.coalesce(F.sum("resolved_cnt"), F.lit(0))).alias("opening")
+    )
+    return daily.crossJoin(F.broadcast(before)).select(
+        "day", "created_cnt", "resolved_cnt", (F.col("opening") + running).cast("bigint").alias("backlog_open")
+    )
 
 
 def alert_status_sla(alerts: DataFrame, as_of) -> DataFrame:
