@@ -22,8 +22,17 @@ def write_star_schema(tables: dict[str, DataFrame], target: str) -> dict[str, st
         path = f"{target.rstrip('/')}/{name}"
         writer = df
         if name in FACT_PARTITIONS:
+            # Range partitioning on (month, first key) splits a busy month across tasks while
+            # each task still writes into only one or two month folders.
             writer = df.withColumn("month", F.trunc(F.col(FACT_PARTITIONS[name]), "MM"))
-            writer.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+            key = df.columns[0]
+            (
+                writer.repartitionByRange("month", key)
+                .sortWithinPartitions("month", key)
+                .write.mode("overwrite")
+                .partitionBy("month")
+                .parquet(path)
+            )
         else:
             writer.write.mode("overwrite").parquet(path)
         paths[name] = path
