@@ -35,73 +35,77 @@ _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
-def _field(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant")
-
-
-def _kind(v: Column, path: str) -> Column:
-    """Type name of the value at ``path`` (NULL when missing or JSON null)."""
-    return F.schema_of_variant(_field(v, path))
+# Fields read from a payload, with the typing applied to each.
+TYPED_FIELDS = {"sla_hours": "int", "monetary_exposure": "exposure", "has_invoice_linked": "flag"}
 
 
 def _is_number(kind: Column) -> Column:
     return F.regexp_extract(kind, r"^([A-Z]+)", 1).isin(*_NUMBER_TYPES)
 
 
-def _text(v: Column, path: str) -> Column:
+def _text(value: Column, kind: Column) -> Column:
     """A string as is, another scalar as its JSON text, an object or array as NULL."""
-    kind = _kind(v, path)
     return F.when(
         ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & (kind != "VOID"),
-        F.try_variant_get(v, path, "string"),
+        F.try_variant_get(value, "$", "string"),
     )
 
 
-def _exposure(v: Column) -> Column:
-    path = "$.monetary_exposure"
-    kind = _kind(v, path)
-    text = F.try_variant_get(v, path, "string")
+def _exposure(value: Column, kind: Column) -> Column:
+    text = F.try_variant_get(value, "$", "string")
     return (
-        F.when(_is_number(kind), F.try_variant_get(v, path, "double"))
-        .when(kind == "BOOLEAN", F.when(F.try_variant_get(v, path, "boolean"), 1.0).otherwise(0.0))
+        F.when(_is_number(kind), F.try_variant_get(value, "$", "double"))
+        .when(kind == "BOOLEAN", F.when(F.try_variant_get(value, "$", "boolean"), 1.0).otherwise(0.0))
         .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
     )
 
 
-def _sla_hours(v: Column) -> Column:
-    path = "$.sla_hours"
-    kind = _kind(v, path)
-    exact = F.try_variant_get(v, path, "decimal(38,6)")
-    text = F.try_variant_get(v, path, "string")
+def _sla_hours(value: Column, kind: Column) -> Column:
+    exact = F.try_variant_get(value, "$", "decimal(38,6)")
+    text = F.try_variant_get(value, "$", "string")
     return (
         F.when(_is_number(kind) & (exact == F.floor(exact)), exact.try_cast("int"))
         .when((kind == "STRING") & text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("int"))
     )
 
 
-def _linked(v: Column) -> Column:
-    path = "$.has_invoice_linked"
-    kind = _kind(v, path)
-    text = F.lower(F.try_variant_get(v, path, "string"))
+def _linked(value: Column, kind: Column) -> Column:
+    text = F.lower(F.try_variant_get(value, "$", "string"))
     return (
-        F.when(kind == "BOOLEAN", F.try_variant_get(v, path, "boolean"))
+        F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
         .when((kind == "STRING") & text.isin("true", "false"), text == "true")
     )
 
 
-def _owner(v: Column) -> Column:
-    return F.when(_kind(v, "$.assigned_to").startswith("OBJECT"), _text(v, "$.assigned_to.name"))
+def flatten_alerts(df: DataFrame, body: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the fifteen alert columns of each row's JSON payload.
+
+    The work is staged in three projections: the payload is parsed once; each field's value and
+    type name are extracted once; the typed columns are then derived from those. Spark keeps
+    such projections apart when merging them would repeat an expensive expression, so no
+    payload is parsed more than once.
+    """
+    fields = list(TEXT_FIELDS) + list(TYPED_FIELDS) + ["assigned_to", "assigned_to.name"]
+    parsed = df.select(*keep, F.try_parse_json(body).alias("_v"))
+    extracted = parsed.select(
+        *keep,
+        *[F.try_variant_get("_v", f"$.{f}", "variant").alias(f"_v_{i}") for i, f in enumerate(fields)],
+    ).select(
+        *keep,
+        *[c for i in range(len(fields)) for c in (F.col(f"_v_{i}"), F.schema_of_variant(f"_v_{i}").alias(f"_k_{i}"))],
+    )
+    pos = {f: i for i, f in enumerate(fields)}
 
+    def pair(f):
+        return F.col(f"_v_{pos[f]}"), F.col(f"_k_{pos[f]}")
 
-def flatten_alert(body: Column) -> list[Column]:
-    """The fifteen alert columns of a JSON payload, in the extractor's order."""
-    v = F.try_parse_json(body)
-    cols = {name: _text(v, f"$.{name}") for name in TEXT_FIELDS}
-    cols["assigned_to_name"] = _owner(v)
-    cols["sla_hours"] = _sla_hours(v)
-    cols["monetary_exposure"] = _exposure(v)
-    cols["has_invoice_linked"] = _linked(v)
-    return [cols[name].alias(name) for name in ALERT_COLUMNS]
+    cols = {f: _text(*pair(f)) for f in TEXT_FIELDS}
+    owner_value, owner_kind = pair("assigned_to")
+    cols["assigned_to_name"] = F.when(owner_kind.startswith("OBJECT"), _text(*pair("assigned_to.name")))
+    cols["sla_hours"] = _sla_hours(*pair("sla_hours"))
+    cols["monetary_exposure"] = _exposure(*pair("monetary_exposure"))
+    cols["has_invoice_linked"] = _linked(*pair("has_invoice_linked"))
+    return extracted.select(*keep, *[cols[name].alias(name) for name in ALERT_COLUMNS])
 
 
 def normalize_alerts(resolved: DataFrame) -> DataFrame:
@@ -111,8 +115,7 @@ def normalize_alerts(resolved: DataFrame) -> DataFrame:
     from the listing, as the payload is what the row reports.
     """
     rows = resolved.where(F.col("outcome").isin("ok", "malformed"))
-    body = F.when(F.col("outcome") == "ok", F.col("body"))
-    return rows.select(*flatten_alert(body))
+    return flatten_alerts(rows, F.when(F.col("outcome") == "ok", F.col("body")))
 
 
 def alert_distributions(alerts: DataFrame) -> DataFrame:

@@ -124,15 +124,24 @@ def extract_alerts(
         occurrences = listed_ids(pages).select("alert_id")
     else:
         occurrences = select_ids(pages, limit).select("alert_id")
-    resolved = resolve(occurrences, responses)
+    spark = pages.sparkSession
+    stamp = alert_csv.run_stamp(as_of)
+    out = out_dir.rstrip("/")
+    # The decisions are written once to the run folder; every export below reads that table
+    # instead of replaying the listing and the detail responses again.
+    decided_path = f"{out}/_decided_{stamp}"
+    resolve(occurrences, responses).write.mode("overwrite").parquet(decided_path)
+    resolved = spark.read.parquet(decided_path)
     kept = resolved.where(F.col("outcome").isin("ok", "malformed"))
-    alerts = occurrences.join(kept, "alert_id").select(
-        *ops.flatten_alert(F.when(F.col("outcome") == "ok", F.col("body")))
-    )
+    alerts_path = f"{out}/_alerts_{stamp}"
+    ops.flatten_alerts(
+        occurrences.join(kept, "alert_id"), F.when(F.col("outcome") == "ok", F.col("body"))
+    ).write.mode("overwrite").parquet(alerts_path)
+    alerts = spark.read.parquet(alerts_path)
     failed = resolved.where(F.col("outcome") == "failed").select("alert_id")
-    alert_csv.export_alerts_csv(alerts, out_dir, as_of)
-    alert_csv.export_summary_csv(ops.alert_summary_wide(alerts), out_dir, as_of)
-    failed_path = f"{out_dir.rstrip('/')}/failed_alert_ids_{alert_csv.run_stamp(as_of)}"
+    alert_csv.export_alerts_csv(alerts, out, as_of)
+    alert_csv.export_summary_csv(ops.alert_summary_wide(alerts), out, as_of)
+    failed_path = f"{out}/failed_alert_ids_{stamp}"
     failed.write.mode("overwrite").options(**alert_csv.CSV_OPTIONS).csv(failed_path)
     log.info("alert extraction: failed ids written to %s", failed_path)
     return alerts, failed

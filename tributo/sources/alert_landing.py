@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributo.functions.columns import latest_per_key
+from tributo.functions.columns import distinct_on, latest_per_key
 
 # Width of a block of list offsets in the two-level position count (offsets step by 50).
 OFFSET_BLOCK = 50_000
@@ -35,17 +35,21 @@ def _page_ids(body: str | Column = "body") -> Column:
 def list_pages(alert_pages: DataFrame) -> DataFrame:
     """One row per list page offset, with the ids of its deciding attempt.
 
+    One grouped aggregation per offset finds whether any attempt succeeded and, with
+    ``min_by`` over the successful attempts ordered by (attempt, fetched_at), the body that
+    counts.
+
     Columns: page_offset, has_200, ids and ``before_end``, true for the pages before the first
     empty page. Rows of a page with no successful attempt carry ``has_200 = false``.
     """
-    offsets = alert_pages.select("page_offset").distinct()
-    ok = latest_per_key(
-        alert_pages.where(F.col("http_status") == 200),
-        ["page_offset"],
-        [F.col("attempt").asc(), F.col("fetched_at").asc()],
-    ).select("page_offset", F.lit(True).alias("has_200"), _page_ids().alias("ids"))
-    state = offsets.join(ok, "page_offset", "left").withColumn(
-        "has_200", F.coalesce("has_200", F.lit(False))
+    ok = F.col("http_status") == 200
+    state = (
+        alert_pages.groupBy("page_offset")
+        .agg(
+            F.max(ok).alias("has_200"),
+            F.min_by("body", F.when(ok, F.struct("attempt", "fetched_at"))).alias("body"),
+        )
+        .select("page_offset", F.coalesce("has_200", F.lit(False)).alias("has_200"), _page_ids().alias("ids"))
     )
     end = state.where(
         F.col("has_200") & (F.col("ids").isNull() | (F.size("ids") == 0))
@@ -131,7 +135,7 @@ def body_outcome(body: str | Column = "body") -> Column:
 def deciding_responses(alert_responses: DataFrame) -> DataFrame:
     """Per alert id, the first 200 or 404 response by attempt then fetch time (identical rows once)."""
     return latest_per_key(
-        alert_responses.where(F.col("http_status").isin(200, 404)).dropDuplicates(),
+        distinct_on(alert_responses.where(F.col("http_status").isin(200, 404)), ["alert_id"]),
         ["alert_id"],
         [F.col("attempt").asc(), F.col("fetched_at").asc(), F.col("http_status").asc(), F.col("body").asc()],
     )

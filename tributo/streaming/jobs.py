@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributo.functions.columns import iso_instant, money_zero
-from tributo.operators.alerts import flatten_alert
+from tributo.operators.alerts import flatten_alerts
 from tributo.operators.history import BUSINESS_TZ, end_of_day
 from tributo.operators.reconciliation import order_reconciliation
 from tributo.operators.tax import taxed_lines
@@ -139,8 +139,12 @@ def merge_alert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     merged = [b for _, b in alerts.commits()] + [batch_id]
     responses = _raw_rows(spark, root, "alert_responses", merged, ddl).join(ids, "alert_id", "left_semi")
     decided = deciding_responses(responses)
-    fresh = decided.where((F.col("http_status") == 200) & (body_outcome("body") == "ok")).select(
-        F.col("alert_id").alias("response_id"), *flatten_alert(F.col("body"))
+    fresh = flatten_alerts(
+        decided.where((F.col("http_status") == 200) & (body_outcome("body") == "ok")).withColumnRenamed(
+            "alert_id", "response_id"
+        ),
+        F.col("body"),
+        keep=("response_id",),
     )
     before = alerts.read()
     old_touched = before.join(ids.withColumnRenamed("alert_id", "response_id"), "response_id", "left_semi")
