@@ -18,10 +18,15 @@ from tributo.sources.schemas import TABLE_DDL
 from tributo.sources.versioned import VersionedTable
 
 ORDER_COLUMNS = ("order_id", "customer_id", "seller_id", "order_status", "created_at", "updated_at")
+RECON_COLUMNS = (
+    "order_id", "order_date", "seller_id", "customer_id", "total_paid", "total_invoiced", "diff",
+    "abs_diff", "is_discrepant",
+)
+# The stored reconciliation also keeps its partition, the order month.
 RECON_DDL = (
     "order_id BIGINT, order_date DATE, seller_id BIGINT, customer_id BIGINT, "
     "total_paid DECIMAL(24,6), total_invoiced DECIMAL(24,6), diff DECIMAL(24,6), "
-    "abs_diff DECIMAL(24,6), is_discrepant INT"
+    "abs_diff DECIMAL(24,6), is_discrepant INT, order_month DATE"
 )
 
 
@@ -55,7 +60,13 @@ def merge_latest_orders(spark: SparkSession, path: str, batch: DataFrame, batch_
 
 
 def recon_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root.rstrip('/')}/recon", RECON_DDL)
+    """The stored reconciliation, partitioned by order month: a batch rewrites only the months
+    of the orders it touches."""
+    return VersionedTable(spark, f"{root.rstrip('/')}/recon", RECON_DDL, partition_by="order_month")
+
+
+def stored_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return recon_store(spark, root).read().select(*RECON_COLUMNS)
 
 
 def _raw(spark: SparkSession, root: str, name: str, batches: list[str]) -> DataFrame:
@@ -101,13 +112,20 @@ def merge_reconciliation_batch(
     for t in touched[1:]:
         ids = ids.unionByName(t)
     ids = ids.where(F.col("order_id").isNotNull()).distinct()
-    merged = [b for _, b in store.commits()] + [batch_id]
+    merged = [b for _, b, _ in store.commits()] + [batch_id]
     order_rows = orders if orders is not None else _raw(spark, root, "purchase_order", merged)
+    touched_orders = order_rows.join(ids, "order_id", "left_semi")
     fresh = order_reconciliation(
-        order_rows.join(ids, "order_id", "left_semi"),
+        touched_orders,
         _raw(spark, root, "payment", merged).join(ids, "order_id", "left_semi"),
         _raw(spark, root, "invoice", merged).join(ids, "order_id", "left_semi"),
+    ).withColumn("order_month", F.trunc("order_date", "MM"))
+    # Every version of a touched order names a month its stored row may sit in.
+    months = sorted(
+        r[0].isoformat()
+        for r in touched_orders.select(F.trunc(F.to_date("created_at"), "MM")).distinct().collect()
+        if r[0] is not None
     )
-    kept = store.read().join(ids, "order_id", "left_anti")
-    store.commit(kept.unionByName(fresh), batch_id)
+    kept = store.read(months).join(ids, "order_id", "left_anti")
+    store.commit(kept.unionByName(fresh.select(*kept.columns)), batch_id, months)
     return True

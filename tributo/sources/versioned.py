@@ -1,14 +1,18 @@
-"""A table replaced by whole versions: write a new version folder, then switch to it.
+"""A table replaced by versions: write the new version's folders, then switch to them.
 
 Layout under the table's folder::
 
-    v=00000001/ ...     one complete version per commit
-    _commits/           append-only log: version, batch_id, committed_at
+    v=00000001/ ...              data written by commit 1
+    v=00000002/_part=<value>/    (partitioned tables) only the partitions commit 2 rewrote
+    _commits/                    append-only log: version, batch_id, parts, committed_at
 
-A reader takes the highest committed version. A writer first writes the next version folder
-completely and only then appends its commit record, so a crash in between leaves an
-unreferenced folder that the rerun of the same batch overwrites. Batch ids in the log make
-a replayed batch a no-op.
+A reader takes, for each partition, the latest committed version that wrote it (an
+unpartitioned table is one partition). A writer first writes the new version completely and
+only then appends its commit record, so a crash in between leaves an unreferenced folder that
+the rerun of the same batch overwrites. Batch ids in the log make a replayed batch a no-op.
+
+Partitioning by a value that follows arrival time (such as the order month) keeps a batch's
+rewrite to the partitions it touches instead of the whole table.
 """
 
 from __future__ import annotations
@@ -17,51 +21,100 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version BIGINT, batch_id STRING, committed_at TIMESTAMP"
+COMMIT_SCHEMA = "version BIGINT, batch_id STRING, parts ARRAY<STRING>, committed_at TIMESTAMP"
+PART = "_part"
+WHOLE = "*"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema_ddl: str):
+    def __init__(self, spark: SparkSession, path: str, schema_ddl: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema_ddl = schema_ddl
+        self.partition_by = partition_by
 
-    def _commits(self) -> DataFrame | None:
+    def commits(self) -> list[tuple[int, str, list[str]]]:
+        """The commit log, oldest first (one small row per merged batch)."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
         except AnalysisException:
-            return None
-
-    def commits(self) -> list[tuple[int, str]]:
-        """The commit log, oldest first (one small row per merged batch)."""
-        log = self._commits()
-        if log is None:
             return []
-        return [(r.version, r.batch_id) for r in log.orderBy("version").collect()]
+        return [(r.version, r.batch_id, list(r.parts or [])) for r in log.orderBy("version").collect()]
 
     def current_version(self) -> int:
         log = self.commits()
         return log[-1][0] if log else 0
 
     def has_batch(self, batch_id: str) -> bool:
-        return any(b == batch_id for _, b in self.commits())
+        return any(b == batch_id for _, b, _ in self.commits())
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:08d}"
 
-    def read(self) -> DataFrame:
-        """The current version, or an empty frame of the table's schema before any commit."""
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema_ddl)
-        return self.spark.read.schema(self.schema_ddl).parquet(self.version_path(version))
+    def _manifest(self) -> dict[str, int]:
+        """Partition value -> latest version that wrote it."""
+        latest: dict[str, int] = {}
+        for version, _, parts in self.commits():
+            if WHOLE in parts:
+                latest = {WHOLE: version}
+            for p in parts:
+                if p != WHOLE:
+                    latest[p] = version
+        return latest
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema_ddl)
+
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """The current rows (of ``parts`` only, when given); empty before any commit."""
+        manifest = self._manifest()
+        if not manifest:
+            return self._empty()
+        if self.partition_by is None:
+            return self.spark.read.schema(self.schema_ddl).parquet(self.version_path(manifest[WHOLE]))
+        wanted = manifest if parts is None else {p: v for p, v in manifest.items() if p in set(parts)}
+        paths = [f"{self.version_path(v)}/{PART}={p}" for p, v in sorted(wanted.items())]
+        if not paths:
+            return self._empty()
+        return self.spark.read.schema(self.schema_ddl).parquet(*paths)
+
+    def part_values(self, df: DataFrame) -> list[str]:
+        """Distinct partition values present in ``df`` (one small row per partition)."""
+        return sorted(r[0] for r in df.select(F.col(self.partition_by).cast("string")).distinct().collect())
+
+    def commit(self, df: DataFrame, batch_id: str, parts: list[str] | None = None) -> int:
+        """Writes ``df`` as the next version and records it; returns the new version number.
 
-    def commit(self, df: DataFrame, batch_id: str) -> int:
-        """Writes ``df`` as the next version and records it; returns the new version number."""
+        For a partitioned table ``df`` must hold the complete new content of ``parts`` (the
+        partitions being replaced); other partitions keep their current version.
+        """
         version = self.current_version() + 1
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        target = self.version_path(version)
+        if self.partition_by is None:
+            df.write.mode("overwrite").parquet(target)
+            parts = [WHOLE]
+        else:
+            parts = sorted(set(parts if parts is not None else self.part_values(df)))
+            # Range partitioning on (partition, first column) spreads a large partition over
+            # several tasks while each task writes into few partition folders.
+            (
+                df.withColumn(PART, F.col(self.partition_by).cast("string"))
+                .repartitionByRange(PART, df.columns[0])
+                .write.mode("overwrite")
+                .partitionBy(PART)
+                .parquet(target)
+            )
+            written = set()
+            try:
+                # Partition discovery may type the values (dates, numbers); compare their text.
+                written = {str(r[0]) for r in self.spark.read.parquet(target).select(PART).distinct().collect()}
+            except AnalysisException:
+                pass
+            for p in parts:
+                if p not in written:
+                    self._empty().write.mode("overwrite").parquet(f"{target}/{PART}={p}")
         self.spark.createDataFrame(
-            [(version, batch_id)], "version BIGINT, batch_id STRING"
+            [(version, batch_id, parts)], "version BIGINT, batch_id STRING, parts ARRAY<STRING>"
         ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_commits"
         )

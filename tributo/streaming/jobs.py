@@ -19,7 +19,7 @@ from tributo.operators.alerts import flatten_alerts
 from tributo.operators.history import BUSINESS_TZ, end_of_day
 from tributo.operators.reconciliation import order_reconciliation
 from tributo.operators.tax import taxed_lines
-from tributo.plans.incremental import merge_reconciliation_batch, recon_store
+from tributo.plans.incremental import merge_reconciliation_batch, stored_reconciliation
 from tributo.sources.alert_landing import body_outcome, deciding_responses
 from tributo.sources.schemas import ALERT_COLUMNS, ALERTS_TEXT_DDL, TABLE_DDL
 from tributo.sources.versioned import VersionedTable
@@ -90,7 +90,7 @@ def start_payment_reconciliation(
 
 def payment_reconciliation_result(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
     """The maintained reconciliation; orders no payment or invoice has touched yet show zeros."""
-    stored = recon_store(spark, root).read()
+    stored = stored_reconciliation(spark, root)
     untouched = orders.join(stored.select("order_id"), "order_id", "left_anti")
     zeros = order_reconciliation(
         untouched,
@@ -136,7 +136,7 @@ def merge_alert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     ddl = TABLE_DDL["alert_responses"]
     landed = _land_raw(batch.select(*_columns("alert_responses")), root, "alert_responses", batch_id)
     ids = landed.select("alert_id").distinct()
-    merged = [b for _, b in alerts.commits()] + [batch_id]
+    merged = [b for _, b, _ in alerts.commits()] + [batch_id]
     responses = _raw_rows(spark, root, "alert_responses", merged, ddl).join(ids, "alert_id", "left_semi")
     decided = deciding_responses(responses)
     fresh = flatten_alerts(
@@ -239,7 +239,7 @@ def merge_tax_batch(
         return
     ddl = TABLE_DDL["tax_calculation"]
     landed = _land_raw(batch.select(*_columns("tax_calculation")), root, "tax_calculation", batch_id)
-    merged = [b for _, b in store.commits()] + [batch_id]
+    merged = [b for _, b, _ in store.commits()] + [batch_id]
     all_rows = _raw_rows(spark, root, "tax_calculation", merged, ddl)
     before = store.read()
     waiting = all_rows.select("invoice_id").distinct().join(before.select("invoice_id").distinct(), "invoice_id", "left_anti")
