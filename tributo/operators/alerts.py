@@ -141,23 +141,36 @@ def exposure_p(alerts: DataFrame, p: float) -> float:
     return exact_percentiles(alerts, "monetary_exposure", [p])[p]
 
 
-def alert_summary(alerts: DataFrame) -> DataFrame:
-    """One row: totals, owners present and missing, unresolved, exposure mean and p95.
+SUMMARY_DDL = (
+    "total_alerts BIGINT, assigned_present BIGINT, assigned_missing BIGINT, unresolved_count BIGINT, "
+    "monetary_exposure_mean DOUBLE, monetary_exposure_p95 DOUBLE"
+)
 
-    The counts and the mean are one aggregation; the exact p95 comes from a distributed
-    two-pass search (see ``tributo.functions.quantiles``).
-    """
-    p95 = exposure_p(alerts, 95)
-    return alerts.agg(
+
+def _summary_aggs() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("total_alerts"),
         F.count_if(_present("assigned_to_name")).alias("assigned_present"),
         F.count_if(~_present("assigned_to_name")).alias("assigned_missing"),
         F.count_if(~_present("resolution_date")).alias("unresolved_count"),
-        F.coalesce(F.round(F.avg("monetary_exposure"), 2), F.lit(0.0)).alias(
-            "monetary_exposure_mean"
-        ),
-        F.lit(float(p95)).alias("monetary_exposure_p95"),
-    )
+        F.coalesce(F.round(F.avg("monetary_exposure"), 2), F.lit(0.0)).alias("monetary_exposure_mean"),
+    ]
+
+
+def alert_summary(alerts: DataFrame) -> DataFrame:
+    """One row: totals, owners present and missing, unresolved, exposure mean and p95.
+
+    The result is a single row, so it is computed here: the counts and the mean in one
+    aggregation, the exact p95 by a distributed two-pass search (see
+    ``tributo.functions.quantiles``), all over one cached copy of the alerts.
+    """
+    cached = alerts.cache()
+    try:
+        row = cached.agg(*_summary_aggs()).first()
+        p95 = exposure_p(cached, 95)
+    finally:
+        cached.unpersist()
+    return alerts.sparkSession.createDataFrame([(*row, float(p95))], SUMMARY_DDL)
 
 
 def exposure_percentile(alerts: DataFrame, p: int = 95) -> DataFrame:
@@ -188,30 +201,32 @@ def alert_summary_wide(alerts: DataFrame) -> DataFrame:
     ``impact_<v>`` (a NULL value is named ``None``), sorted by value within each prefix. Values
     that differ only in case get a numbered suffix after the first.
 
-    The observed values come from one small distributed aggregate; the pivot then runs as a
-    single conditional aggregation next to the summary's.
+    The result is one row: the value counts come from the distribution aggregate (one row per
+    observed value), computed with the summary over one cached copy of the alerts.
     """
-    dist = (
-        alert_distributions(alerts)
-        .select("dimension", "value")
-        .orderBy("dimension", F.col("value").asc_nulls_first())
-        .collect()
-    )
-    summary = alert_summary(alerts)
-    counts = []
-    taken = {c.lower() for c in summary.columns}
-    for prefix, column in WIDE_PREFIXES:
-        for row in dist:
-            if row.dimension != prefix:
+    cached = alerts.cache()
+    try:
+        dist = (
+            alert_distributions(cached)
+            .orderBy("dimension", F.col("value").asc_nulls_first())
+            .collect()
+        )
+        p95 = exposure_p(cached, 95)
+        names = [c.split()[0] for c in SUMMARY_DDL.split(", ")]
+        taken = {c.lower() for c in names}
+        values = {(r.dimension, r.value): r.alerts for r in dist}
+        row = list(cached.agg(*_summary_aggs()).first()) + [float(p95)]
+    finally:
+        cached.unpersist()
+    ddl = [SUMMARY_DDL]
+    for prefix, _ in WIDE_PREFIXES:
+        for (dimension, value), n in values.items():
+            if dimension != prefix:
                 continue
-            value = row.value
-            cond = F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
             name = unique_name(f"{prefix}_{'None' if value is None else value}", taken)
-            counts.append(F.count_if(cond).alias(name))
-    if not counts:
-        return summary
-    wide = alerts.agg(*counts)
-    return summary.crossJoin(wide)
+            ddl.append(f"`{name}` BIGINT")
+            row.append(int(n))
+    return alerts.sparkSession.createDataFrame([tuple(row)], ", ".join(ddl))
 
 
 def daily_events(alerts: DataFrame) -> DataFrame:

@@ -85,7 +85,13 @@ def score_open_alerts(alerts: DataFrame, as_of, threshold: float = 0.5) -> DataF
     """Each open alert with its breach probability, the predicted flag and whether the SLA has
     already passed at ``as_of``."""
     features = alert_features(alerts, as_of)
-    model = breach_pipeline().fit(training_rows(features))
+    # Fitting makes several passes (one per indexed column, then the optimiser's iterations);
+    # the resolved alerts' features are cached for them instead of re-deriving each pass.
+    train = training_rows(features).cache()
+    try:
+        model = breach_pipeline().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(open_rows(features))
     return scored.select(
         "alert_id",
