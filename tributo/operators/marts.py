@@ -28,7 +28,7 @@ def dim_party(party: DataFrame) -> DataFrame:
         "party_type",
         "tax_id_type",
         "tax_id",
-        F.upper(F.regexp_replace("tax_id", r"[^0-9A-Za-z]", "")).alias("tax_id_norm"),
+        F.upper(F.regexp_replace("tax_id", r"[^\p{L}\p{Nd}]", "")).alias("tax_id_norm"),
         "country_code",
         "created_at",
         "updated_at",

@@ -230,9 +230,9 @@ def merge_tax_batch(
 ) -> None:
     """Recomputes the per-invoice contributions of the invoices a batch touches.
 
-    Touched are the batch's invoices and every invoice whose landed tax rows did not match a
-    line and an issued header yet, so rows waiting for their header or line count once those
-    arrive. Totals are the sum of the contributions.
+    Touched are the batch's invoices and the invoices whose landed tax rows did not match a line
+    and an issued header yet but now have an issued header, so rows waiting for their header or
+    line count once those arrive. Totals are the sum of the contributions.
     """
     store = contribution_store(spark, root)
     if store.has_batch(batch_id):
@@ -242,7 +242,14 @@ def merge_tax_batch(
     merged = [b for _, b, _ in store.commits()] + [batch_id]
     all_rows = _raw_rows(spark, root, "tax_calculation", merged, ddl)
     before = store.read()
-    waiting = all_rows.select("invoice_id").distinct().join(before.select("invoice_id").distinct(), "invoice_id", "left_anti")
+    issued = invoice.where(F.col("invoice_status") == "ISSUED").select("invoice_id").distinct()
+    # Invoices whose tax rows matched nothing so far are looked at again only once an issued
+    # header for them exists; rows of invoices never issued stay aside without cost.
+    waiting = (
+        all_rows.select("invoice_id").distinct()
+        .join(before.select("invoice_id").distinct(), "invoice_id", "left_anti")
+        .join(issued, "invoice_id", "left_semi")
+    )
     ids = landed.select("invoice_id").unionByName(waiting).distinct()
     lines = taxed_lines(
         invoice.join(ids, "invoice_id", "left_semi"),
