@@ -62,15 +62,6 @@ def latest_per_key(
     return df.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
 
 
-def distinct_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drops identical rows after hash-partitioning on ``keys``.
-
-    The distinct is then computed inside the ``keys`` partitions, so a following join or
-    aggregation on the same keys needs no second shuffle.
-    """
-    return df.repartition(*keys).dropDuplicates()
-
-
 def one_key_json(key: str, value: Column) -> Column:
     """Compact JSON object with one key, NULL values written as null."""
     return F.to_json(F.struct(value.alias(key)), {"ignoreNullFields": "false"})

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributo.functions.columns import MONEY, distinct_on, exact, money, one_key_json
+from tributo.functions.columns import MONEY, exact, money, one_key_json
 from tributo.operators.reconciliation import latest_orders
 
 GAP_COLUMNS = (
@@ -78,7 +78,7 @@ def orders_without_invoice(
         .join(issued_order_ids(invoice), "order_id", "left_anti")
     )
     values = (
-        distinct_on(order_item, ["order_id"])
+        order_item.dropDuplicates()
         .groupBy("order_id")
         .agg(F.sum(line_value()).alias("amount"))
     )
@@ -100,7 +100,7 @@ def payments_without_invoice(
 ) -> DataFrame:
     """Approved payments of known orders that have no issued invoice."""
     pays = (
-        distinct_on(payment.where(exact("payment_status", "APPROVED")), ["order_id"])
+        payment.where(exact("payment_status", "APPROVED")).dropDuplicates()
         .withColumn("occurred_date", F.to_date("paid_at"))
         .where(_window(as_of, months))
         .join(issued_order_ids(invoice), "order_id", "left_anti")
@@ -146,7 +146,7 @@ def order_items_not_invoiced(
         .distinct()
     )
     lines = (
-        distinct_on(order_item, ["order_id"])
+        order_item.dropDuplicates()
         .join(orders, "order_id")
         .join(carried, ["order_id", "order_item_id"], "left_anti")
     )
@@ -185,7 +185,7 @@ def invoice_items_not_ordered(
     known_lines = order_item.select("order_id", "order_item_id").distinct()
     orders = latest_orders(purchase_order).select("order_id", "seller_id", "customer_id")
     lines = (
-        distinct_on(invoice_item, ["invoice_id"])
+        invoice_item.dropDuplicates()
         .join(headers, "invoice_id")
         .join(known_lines, ["order_id", "order_item_id"], "left_anti")
         .join(orders, "order_id", "left")
@@ -227,7 +227,7 @@ def invoices_without_tax(
         .distinct()
     )
     headers = (
-        distinct_on(invoice.where(exact("invoice_status", "ISSUED")), ["invoice_id", "order_id"])
+        invoice.where(exact("invoice_status", "ISSUED")).dropDuplicates()
         .withColumn("occurred_date", F.to_date("created_at"))
         .where(_window(as_of, months))
         .join(taxed, ["invoice_id", "order_id"], "left_anti")

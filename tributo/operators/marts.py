@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributo.functions.columns import MONEY, distinct_on, latest_per_key, money
+from tributo.functions.columns import MONEY, latest_per_key, money
 from tributo.operators.gaps import line_value
 from tributo.operators.reconciliation import latest_orders, order_reconciliation
 from tributo.operators.tax import category_roots, taxed_lines
@@ -98,21 +98,21 @@ def star_schema(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "order_id", "customer_id", "seller_id", "order_status",
         _norm("order_status").alias("order_status_norm"), "order_date", "created_at", "updated_at",
     )
-    f_order_item = distinct_on(t["order_item"], ["order_id"]).select(
+    f_order_item = t["order_item"].dropDuplicates().select(
         "order_id", "order_item_id", "item_id", "quantity", money("unit_price").alias("unit_price"),
         money("discount_amount").alias("discount_amount"), line_value().cast(MONEY).alias("line_value"),
         F.to_date("created_at").alias("created_date"),
     )
-    f_payment = distinct_on(t["payment"], ["order_id"]).select(
+    f_payment = t["payment"].dropDuplicates().select(
         "payment_id", "order_id", money("paid_amount").alias("paid_amount"), "currency",
         "payment_status", _norm("payment_status").alias("payment_status_norm"), "paid_at",
         F.to_date("paid_at").alias("paid_date"),
     )
-    headers = distinct_on(t["invoice"], ["invoice_id", "order_id"]).select(
+    headers = t["invoice"].dropDuplicates().select(
         "invoice_id", "order_id", "issue_date", "invoice_status", "buyer_party_id", "seller_party_id"
     )
     f_invoice_item = (
-        distinct_on(t["invoice_item"], ["invoice_id", "order_id"])
+        t["invoice_item"].dropDuplicates()
         .join(headers, ["invoice_id", "order_id"], "left")
         .select(
             "invoice_id", "invoice_item_id", "order_id", "order_item_id", "item_id", "quantity",

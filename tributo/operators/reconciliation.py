@@ -3,9 +3,10 @@
 "Paid" is the sum of ``paid_amount`` over distinct payment rows whose status is exactly
 ``APPROVED``; "invoiced" is the sum of ``total_invoiced`` over distinct invoice rows whose
 status is exactly ``ISSUED``. Both sides are aggregated per order *before* they meet the
-order, so the joins are one-to-one and never multiply amounts. Orders, payments and invoices
-are all hash-partitioned on ``order_id``; the repeated-row removal happens inside those
-partitions, so each input is shuffled once.
+order, so the joins are one-to-one and never multiply amounts. Repeated rows are removed with
+map-side partial deduplication (copies collapse before any shuffle), and the per-order sums
+are partial aggregates too, so a hot order or a pile of copies never lands whole in one task;
+the joins on ``order_id`` run on exchanges that adaptive execution can split when skewed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributo.functions.columns import (
-    distinct_on,
     exact,
     latest_per_key,
     money,
@@ -54,7 +54,7 @@ def latest_orders(purchase_order: DataFrame) -> DataFrame:
 
 def payments_by_status(payment: DataFrame, statuses: dict[str, str]) -> DataFrame:
     """Per order, one summed column per status (``{status: column}``) over distinct rows."""
-    rows = distinct_on(payment.where(F.col("payment_status").isin(list(statuses))), ["order_id"])
+    rows = payment.where(F.col("payment_status").isin(list(statuses))).dropDuplicates()
     return rows.groupBy("order_id").agg(
         *[
             F.sum(F.when(exact("payment_status", s), money("paid_amount"))).alias(c)
@@ -69,7 +69,7 @@ def payments_by_status(payment: DataFrame, statuses: dict[str, str]) -> DataFram
 
 def invoiced_by_order(invoice: DataFrame) -> DataFrame:
     """Sum of total_invoiced over distinct invoice rows with status exactly ISSUED, per order."""
-    rows = distinct_on(invoice.where(exact("invoice_status", "ISSUED")), ["order_id"])
+    rows = invoice.where(exact("invoice_status", "ISSUED")).dropDuplicates()
     return rows.groupBy("order_id").agg(
         F.sum(money("total_invoiced")).alias("total_invoiced"),
         F.lit(True).alias("has_issued_invoice"),

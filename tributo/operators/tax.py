@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tributo.functions.columns import (
     MONEY,
-    distinct_on,
     exact,
     latest_per_key,
     money,
@@ -37,13 +36,11 @@ def taxed_lines(invoice: DataFrame, invoice_item: DataFrame, tax_calculation: Da
     so a line whose order disagrees with its header drops out. Identical input rows count once;
     otherwise a row appears once per matching combination.
     """
-    taxes = distinct_on(tax_calculation, ["invoice_id", "invoice_item_id"])
-    lines = distinct_on(invoice_item, ["invoice_id", "invoice_item_id"]).select(
+    taxes = tax_calculation.dropDuplicates()
+    lines = invoice_item.dropDuplicates().select(
         "invoice_id", "invoice_item_id", "order_id", "item_id", "net_amount"
     )
-    headers = distinct_on(
-        invoice.where(exact("invoice_status", "ISSUED")), ["invoice_id", "order_id"]
-    ).select("invoice_id", "order_id", "issue_date")
+    headers = invoice.where(exact("invoice_status", "ISSUED")).dropDuplicates().select("invoice_id", "order_id", "issue_date")
     return (
         taxes.join(lines, ["invoice_id", "invoice_item_id"])
         .join(headers, ["invoice_id", "order_id"])
@@ -261,11 +258,11 @@ def invoice_total_mismatches(
 ) -> DataFrame:
     """Issued invoices whose total differs by more than ``tolerance`` from their lines' gross."""
     gross = (
-        distinct_on(invoice_item, ["invoice_id"])
+        invoice_item.dropDuplicates()
         .groupBy("invoice_id")
         .agg(F.sum(money("gross_amount")).alias("lines_gross"))
     )
-    headers = distinct_on(invoice.where(exact("invoice_status", "ISSUED")), ["invoice_id"])
+    headers = invoice.where(exact("invoice_status", "ISSUED")).dropDuplicates()
     return (
         headers.join(gross, "invoice_id", "left")
         .withColumn("lines_gross", F.coalesce("lines_gross", money_zero()).cast(MONEY))
