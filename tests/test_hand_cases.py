@@ -219,3 +219,40 @@ def test_backlog_with_and_without_opening_balance(spark):
     opened = alert_ops.alert_flow_daily(alerts, "2026-01-09", opening_balance=True).orderBy("day").collect()
     assert plain[-1].backlog_open == -1 and opened[-1].backlog_open == 0
     assert len(plain) == 91
+
+
+def test_pile_of_identical_payments_is_quarantined_in_chunks(spark, monkeypatch):
+    from tributo.operators import quality
+
+    monkeypatch.setattr(quality, "EMIT_CHUNK", 700)
+    copies = [{"payment_id": 1, "order_id": 1, "paid_amount": D("5")}] * 2500
+    bad = [{"payment_id": 2, "order_id": 1, "paid_amount": None}] * 3
+    pays = payment(spark, copies + bad)
+    accepted, rejected = quality.payment_validation(pays, order(spark, [{"order_id": 1}]))
+    assert accepted.count() == 1
+    got = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    assert got == {"repeat": 2499, "null_amount": 3}
+
+
+def test_overlaps_of_an_item_with_many_versions(spark):
+    import itertools
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for k in range(400):
+        start = dt.datetime(2025, 1, 1) + dt.timedelta(hours=rng.randrange(0, 24 * 60))
+        end = None if k % 97 == 0 else start + dt.timedelta(hours=rng.choice([0, 1, 5, 30, 200]))
+        rows.append({"item_id": 7, "seller_id": 1, "category_id": 1, "status": "ACTIVE", "price": D(str(k)),
+                     "currency": "BRL", "valid_from": start, "valid_to": end, "is_current": end is None})
+    scd = frame(spark, "item_scd", rows)
+
+    def overlap(a, b):
+        def live(r):
+            return r["valid_to"] is None or r["valid_to"] > r["valid_from"]
+        far = dt.datetime(9999, 1, 1)
+        return live(a) and live(b) and a["valid_from"] < (b["valid_to"] or far) and b["valid_from"] < (a["valid_to"] or far)
+
+    expected = sum(1 for a, b in itertools.combinations(rows, 2) if overlap(a, b))
+    got = history.item_history_health(scd).first()
+    assert got.overlapping_pairs == expected and got.versions == 400

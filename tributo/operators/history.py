@@ -178,7 +178,8 @@ def item_history_health(item_scd: DataFrame) -> DataFrame:
 
     Overlapping pairs are counted with a sweep over each item's start and end events: at each
     start, the versions already started minus those already ended are the ones it overlaps.
-    No pair of versions is ever materialised.
+    No pair of versions is ever materialised, and the running counts are taken per item and day
+    plus per-item day offsets, so no single task has to sort an item's whole history.
     """
     rows = item_scd.dropDuplicates()
     counts = rows.groupBy("item_id").agg(
@@ -191,17 +192,33 @@ def item_history_health(item_scd: DataFrame) -> DataFrame:
         live.where(F.col("valid_to").isNotNull()).select(
             "item_id", F.col("valid_to").alias("t"), F.lit(0).alias("is_start")
         )
-    )
-    w = Window.partitionBy("item_id").orderBy("t", "is_start").rowsBetween(
+    ).withColumn("day", F.to_date("t"))
+    # Running counts in two levels: within each (item, day), then offsets from the item's
+    # earlier days. An item with very many versions is spread over its days instead of being
+    # sorted whole in one task; the offset window sees one row per item and day.
+    local = Window.partitionBy("item_id", "day").orderBy("t", "is_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    swept = events.withColumn("starts", F.sum("is_start").over(w)).withColumn(
-        "ends", F.sum(1 - F.col("is_start")).over(w)
+    swept = events.withColumn("local_starts", F.sum("is_start").over(local)).withColumn(
+        "local_ends", F.sum(1 - F.col("is_start")).over(local)
+    )
+    earlier = Window.partitionBy("item_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        events.groupBy("item_id", "day")
+        .agg(F.sum("is_start").alias("day_starts"), F.sum(1 - F.col("is_start")).alias("day_ends"))
+        .withColumn("starts_before", F.coalesce(F.sum("day_starts").over(earlier), F.lit(0)))
+        .withColumn("ends_before", F.coalesce(F.sum("day_ends").over(earlier), F.lit(0)))
+        .select("item_id", "day", "starts_before", "ends_before")
     )
     pairs = (
         swept.where(F.col("is_start") == 1)
+        .join(offsets, ["item_id", "day"])
         .groupBy("item_id")
-        .agg(F.sum(F.col("starts") - 1 - F.col("ends")).cast("bigint").alias("overlapping_pairs"))
+        .agg(
+            F.sum(
+                F.col("starts_before") + F.col("local_starts") - 1 - F.col("ends_before") - F.col("local_ends")
+            ).cast("bigint").alias("overlapping_pairs")
+        )
     )
     return (
         counts.join(pairs, "item_id", "left")
