@@ -260,3 +260,22 @@ WHERE v.item_id IS NULL OR i.seller_id IS DISTINCT FROM v.seller_id
    OR i.category_id IS DISTINCT FROM v.category_id OR i.price IS DISTINCT FROM v.price
    OR i.status IS DISTINCT FROM v.status
 """
+
+_AUDIT_HASH = """sha256('{"item_id":' || COALESCE(item_id::VARCHAR, 'null')
+          || ',"seller_id":' || COALESCE(seller_id::VARCHAR, 'null')
+          || ',"category_id":' || COALESCE(category_id::VARCHAR, 'null')
+          || ',"price":"' || CAST(CAST(price AS DECIMAL(24,6)) AS VARCHAR)
+          || '","status":' || to_json(status)::VARCHAR
+          || ',"snapshot_date":"' || strftime(snapshot_date, '%Y-%m-%d') || '"}')"""
+
+DAILY_ITEM_AUDIT_SNAPSHOT_SQL = f"""
+SELECT snapshot_date, item_id, seller_id, category_id, price, status, 'run-20250315-01' AS run_id,
+       TIMESTAMP '2025-03-16 06:00:00' AS inserted_at, {_AUDIT_HASH} AS row_hash
+FROM ({ITEMS_AS_OF_SQL})
+"""
+
+AUDIT_SNAPSHOT_BACKFILL_SQL = f"""
+SELECT snapshot_date, item_id, seller_id, category_id, price, status, 'backfill-2025q1' AS run_id,
+       TIMESTAMP '2025-04-01 06:00:00' AS inserted_at, {_AUDIT_HASH} AS row_hash
+FROM ({ITEMS_AS_OF_RANGE_SQL})
+"""
