@@ -98,3 +98,24 @@ def test_rerun_diff_reports_repaired_items(spark):
     df = plans.snapshot_rerun_diff(spark, data_dir("sf0.01"))
     assert df.count() >= 0
     assert set(df.columns) == {"item_id", "change_type", "versions_before", "versions_after"}
+
+
+def test_trimmed_history_has_no_overlaps_and_keeps_versions(spark):
+    from pyspark.sql import Window
+
+    scd = load_table(spark, data_dir("odd"), "item_scd")
+    trimmed = plans.trim_overlaps(scd)
+    assert trimmed.count() == scd.dropDuplicates().count()
+    # Brute force: the next start of each version over the item's whole history.
+    w = Window.partitionBy("item_id").orderBy("valid_from")
+    nxt = F.lead("valid_from").over(w)
+    brute = scd.dropDuplicates().withColumn(
+        "valid_to",
+        F.when(nxt.isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > nxt)), nxt).otherwise(F.col("valid_to")),
+    )
+    key = ["item_id", "valid_from", "price", "status"]
+    a = sorted((r.item_id, r.valid_from, r.valid_to) for r in trimmed.select(*key, "valid_to").collect())
+    b = sorted((r.item_id, r.valid_from, r.valid_to) for r in brute.select(*key, "valid_to").collect())
+    assert a == b
+    health = history.item_history_health(trimmed)
+    assert health.where("overlapping_pairs > 0").count() == 0

@@ -128,14 +128,31 @@ def snapshot_day_over_day_changes(
 
 
 def trim_overlaps(item_scd: DataFrame) -> DataFrame:
-    """History with overlaps repaired: a version ends no later than its item's next version starts."""
-    w = Window.partitionBy("item_id").orderBy("valid_from")
-    nxt = F.lead("valid_from").over(w)
-    return item_scd.dropDuplicates().withColumn(
-        "valid_to",
-        F.when(nxt.isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > nxt)), nxt).otherwise(
-            F.col("valid_to")
-        ),
+    """History with overlaps repaired: a version ends no later than its item's next version starts.
+
+    The next start is found in two levels: within the version's (item, day), and otherwise the
+    first start of the item's next day with a start, from a per-item window over one row per
+    day. No task sorts an item's whole history.
+    """
+    rows = item_scd.dropDuplicates().withColumn("_day", F.to_date("valid_from"))
+    in_day = Window.partitionBy("item_id", "_day").orderBy("valid_from")
+    days = (
+        rows.groupBy("item_id", "_day")
+        .agg(F.min("valid_from").alias("_first"))
+        .withColumn("_next_day_first", F.lead("_first").over(Window.partitionBy("item_id").orderBy("_day")))
+        .select("item_id", "_day", "_next_day_first")
+    )
+    nxt = F.coalesce(F.col("_next_in_day"), F.col("_next_day_first"))
+    return (
+        rows.withColumn("_next_in_day", F.lead("valid_from").over(in_day))
+        .join(days, ["item_id", "_day"])
+        .withColumn(
+            "valid_to",
+            F.when(nxt.isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > nxt)), nxt).otherwise(
+                F.col("valid_to")
+            ),
+        )
+        .drop("_day", "_next_in_day", "_next_day_first")
     )
 
 
