@@ -222,7 +222,9 @@ CONTRIB_DDL = (
 
 
 def contribution_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root.rstrip('/')}/tax_contributions", CONTRIB_DDL)
+    """Per-invoice contributions, partitioned by issue month: a micro-batch rewrites only the
+    months named by the issued headers of the invoices it touches."""
+    return VersionedTable(spark, f"{root.rstrip('/')}/tax_contributions", CONTRIB_DDL, partition_by="month")
 
 
 def merge_tax_batch(
@@ -265,7 +267,18 @@ def merge_tax_batch(
         F.sum("net_amount").cast("decimal(24,6)").alias("net_amount"),
         F.sum("tax_amount").cast("decimal(24,6)").alias("tax_amount"),
     )
-    store.commit(before.join(ids, "invoice_id", "left_anti").unionByName(fresh), batch_id)
+    # Every contribution of a touched invoice, old or new, comes from one of its issued headers.
+    months = sorted(
+        r[0].isoformat()
+        for r in invoice.where(F.col("invoice_status") == "ISSUED")
+        .join(ids, "invoice_id", "left_semi")
+        .select(F.trunc("issue_date", "MM"))
+        .distinct()
+        .collect()
+        if r[0] is not None
+    )
+    kept = store.read(months).join(ids, "invoice_id", "left_anti")
+    store.commit(kept.unionByName(fresh.select(*kept.columns)), batch_id, months)
 
 
 def start_jurisdiction_tax_totals(
