@@ -56,7 +56,7 @@ _GAP_WINDOW = "BETWEEN DATE '2024-12-31' AND DATE '2025-12-31'"
 GAP_CTES = f"""
 {ORDER_BALANCE_CTES},
 issued AS (SELECT DISTINCT order_id FROM invoice WHERE invoice_status = 'ISSUED'),
-g1 AS (
+order_gaps AS (
     SELECT 'ORDER_NO_INVOICE' AS orphan_type, o.order_id, NULL::BIGINT AS order_item_id,
            NULL::BIGINT AS invoice_id, NULL::BIGINT AS invoice_item_id, NULL::BIGINT AS payment_id,
            o.seller_id, o.customer_id, o.order_date AS occurred_date,
@@ -67,7 +67,7 @@ g1 AS (
     FROM latest_order o
     WHERE o.order_date {_GAP_WINDOW} AND o.order_id NOT IN (SELECT order_id FROM issued)
 ),
-g2 AS (
+payment_gaps AS (
     SELECT 'PAYMENT_NO_INVOICE' AS orphan_type, p.order_id, NULL::BIGINT AS order_item_id,
            NULL::BIGINT AS invoice_id, NULL::BIGINT AS invoice_item_id, p.payment_id, o.seller_id,
            o.customer_id, CAST(p.paid_at AS DATE) AS occurred_date, p.paid_amount AS amount_hint,
@@ -76,7 +76,7 @@ g2 AS (
     WHERE p.payment_status = 'APPROVED' AND CAST(p.paid_at AS DATE) {_GAP_WINDOW}
       AND p.order_id NOT IN (SELECT order_id FROM issued)
 ),
-g3 AS (
+order_line_gaps AS (
     SELECT 'ORDER_ITEM_NO_INVOICE_ITEM' AS orphan_type, oi.order_id, oi.order_item_id,
            NULL::BIGINT AS invoice_id, NULL::BIGINT AS invoice_item_id, NULL::BIGINT AS payment_id,
            o.seller_id, o.customer_id, o.order_date AS occurred_date,
@@ -89,7 +89,7 @@ g3 AS (
           WHERE ii.order_id = oi.order_id AND ii.order_item_id = oi.order_item_id
             AND ii.invoice_id IN (SELECT invoice_id FROM invoice WHERE invoice_status = 'ISSUED'))
 ),
-g4 AS (
+invoice_line_gaps AS (
     SELECT 'INVOICE_ITEM_NO_ORDER_ITEM' AS orphan_type, ii.order_id, ii.order_item_id,
            ii.invoice_id, ii.invoice_item_id, NULL::BIGINT AS payment_id, o.seller_id,
            o.customer_id, h.occurred_date, ii.net_amount AS amount_hint,
@@ -102,7 +102,7 @@ g4 AS (
       AND NOT EXISTS (SELECT 1 FROM order_item oi
                       WHERE oi.order_id = ii.order_id AND oi.order_item_id = ii.order_item_id)
 ),
-g5 AS (
+untaxed_invoices AS (
     SELECT 'INVOICE_NO_TAX' AS orphan_type, h.order_id, NULL::BIGINT AS order_item_id,
            h.invoice_id, NULL::BIGINT AS invoice_item_id, NULL::BIGINT AS payment_id, o.seller_id,
            o.customer_id, CAST(h.created_at AS DATE) AS occurred_date,
@@ -117,16 +117,16 @@ g5 AS (
           WHERE ii.invoice_id = h.invoice_id AND ii.order_id = h.order_id)
 ),
 gaps AS (
-    SELECT * FROM g1 UNION ALL SELECT * FROM g2 UNION ALL SELECT * FROM g3
-    UNION ALL SELECT * FROM g4 UNION ALL SELECT * FROM g5
+    SELECT * FROM order_gaps UNION ALL SELECT * FROM payment_gaps UNION ALL SELECT * FROM order_line_gaps
+    UNION ALL SELECT * FROM invoice_line_gaps UNION ALL SELECT * FROM untaxed_invoices
 )
 """
 
-ORDERS_WITHOUT_INVOICE_SQL = f"WITH {GAP_CTES} SELECT * FROM g1"
-PAYMENTS_WITHOUT_INVOICE_SQL = f"WITH {GAP_CTES} SELECT * FROM g2"
-ORDER_ITEMS_NOT_INVOICED_SQL = f"WITH {GAP_CTES} SELECT * FROM g3"
-INVOICE_ITEMS_NOT_ORDERED_SQL = f"WITH {GAP_CTES} SELECT * FROM g4"
-INVOICES_WITHOUT_TAX_SQL = f"WITH {GAP_CTES} SELECT * FROM g5"
+ORDERS_WITHOUT_INVOICE_SQL = f"WITH {GAP_CTES} SELECT * FROM order_gaps"
+PAYMENTS_WITHOUT_INVOICE_SQL = f"WITH {GAP_CTES} SELECT * FROM payment_gaps"
+ORDER_ITEMS_NOT_INVOICED_SQL = f"WITH {GAP_CTES} SELECT * FROM order_line_gaps"
+INVOICE_ITEMS_NOT_ORDERED_SQL = f"WITH {GAP_CTES} SELECT * FROM invoice_line_gaps"
+INVOICES_WITHOUT_TAX_SQL = f"WITH {GAP_CTES} SELECT * FROM untaxed_invoices"
 INTEGRITY_GAPS_SQL = f"WITH {GAP_CTES} SELECT * FROM gaps"
 INTEGRITY_GAP_TREND_MONTHLY_SQL = f"""
 WITH {GAP_CTES}
