@@ -131,3 +131,21 @@ def windows(hashes: np.ndarray, n: int) -> np.ndarray:
     for k, factor in enumerate(random_odd(n, 1000 + n)):
         total += hashes[k : len(hashes) - n + 1 + k] * factor
     return mix(total)
+
+
+def find_runs(data: np.ndarray, bounds: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cuts adjoining texts wherever ``joined[a, b]`` denies two neighbouring bytes; starts and hashes.
+
+    Letters keep their case here. Every byte belongs to a run.
+    """
+    begin = np.ones(len(data), bool)
+    begin[1:] = ~joined[data[:-1], data[1:]]
+    begin[bounds[:-1][np.diff(bounds) > 0]] = True
+    start = np.flatnonzero(begin)
+    if not len(start):
+        return start, np.zeros(0, np.uint64)
+    power, inverse = _power_tables(len(data))
+    return start, mix(np.add.reduceat(_BYTE[data] * power[: len(data)], start) * inverse[start])
+
+
+_BYTE = random_odd(256, 8)
