@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributo.llm.arrays import open_array, save_array
 from tributo.llm.components import components
 from tributo.llm.words import BY_SPACE, mix, random_odd, slices, windows
 from tributo.session import fresh_dir
@@ -27,7 +28,10 @@ ORDERS = 16
 PREFIX = 3             # components that neighbours share at least
 HASHES = ORDERS * PREFIX
 NEIGHBOURS = 24        # sets before a set, in each order, that it is compared with
+WIDE_NEIGHBOURS = 512  # the same for the second round, over sets that have some neighbour
+PAIRS_OF_GROUPS = 8    # likeliest pairs of two groups that are confirmed, for each order
 SLACK = 4.5            # standard deviations an estimate may fall short of the similarity
+IDS_PER_BUCKET = 4_000_000
 _BLOCK = 4096
 
 
@@ -63,8 +67,13 @@ def _sketches(words: int):
     return of_batches
 
 
-def _neighbours(similarity: int):
-    """Pairs of neighbours in one sorted order whose signatures allow the similarity."""
+def _neighbours(similarity: int, of_groups: bool):
+    """Pairs of neighbours in one sorted order whose signatures allow the similarity.
+
+    Without groups each set keeps its best neighbour. With them, more neighbours are compared, and any
+    two groups keep their likeliest pairs, since one link joins them.
+    """
+    reach = WIDE_NEIGHBOURS if of_groups else NEIGHBOURS
     s = similarity / 100
     least = HASHES * s - SLACK * (HASHES * s * (1 - s)) ** 0.5
 
@@ -74,34 +83,77 @@ def _neighbours(similarity: int):
             if not len(b):
                 continue
             sig = np.frombuffer(b"".join(b.column(1).to_pylist()), ">u2").reshape(len(b), HASHES).astype(np.uint16)
-            new = [b.column(0).to_numpy(), b.column(2).to_numpy(), b.column(3).to_numpy(), sig]
+            new = [b.column(0).to_numpy(), b.column(2).to_numpy(), b.column(3).to_numpy(), b.column(4).to_numpy(), sig]
             old = 0 if tail is None else len(tail[0])
-            order, doc, n, sig = new if tail is None else [np.concatenate(x) for x in zip(tail, new)]
+            order, doc, n, group, sig = new if tail is None else [np.concatenate(x) for x in zip(tail, new)]
             region = order.astype(np.uint64)
             for k in range(PREFIX):
                 region = region << np.uint64(16) | sig[:, k].astype(np.uint64)
             found = []
-            for lag in range(1, min(NEIGHBOURS, len(doc) - 1) + 1):
+            for lag in range(1, min(reach, len(doc) - 1) + 1):
                 at = np.flatnonzero(region[lag:] == region[:-lag]) + lag
                 if not len(at):
                     break
                 at = at[at >= old]
                 small, large = np.minimum(n[at], n[at - lag]), np.maximum(n[at], n[at - lag])
-                at = at[small * 100 >= large * similarity]
+                at = at[(small * 100 >= large * similarity) & (group[at] != group[at - lag])]
                 agree = (sig[at] == sig[at - lag]).sum(axis=1)
                 ok = agree >= least
-                at = at[ok]
-                found.append((np.minimum(doc[at], doc[at - lag]), np.maximum(doc[at], doc[at - lag]), agree[ok]))
-            tail = [x[-NEIGHBOURS:] for x in (order, doc, n, sig)]
+                found.append((at[ok], at[ok] - lag, agree[ok]))
             if found:
-                a, c, agree = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(c), pa.array(agree, pa.int32())], ["a", "b", "agree"])
+                x, y, agree = (np.concatenate(v) for v in zip(*found))
+                if of_groups:
+                    g, h = np.minimum(group[x], group[y]), np.maximum(group[x], group[y])
+                    best = np.lexsort((doc[y], doc[x], -agree, h, g))
+                    begin = np.flatnonzero((np.diff(g[best], prepend=-1) != 0) | (np.diff(h[best], prepend=-1) != 0))
+                    place = np.arange(len(best)) - np.repeat(begin, np.diff(begin, append=len(best)))
+                    best = best[place < PAIRS_OF_GROUPS]
+                    x, y, agree = x[best], y[best], agree[best]
+                else:
+                    x, y, agree = np.concatenate([x, y]), np.concatenate([y, x]), np.concatenate([agree, agree])
+                    best = np.lexsort((doc[y], -agree, x))
+                    best = best[np.flatnonzero(np.diff(x[best], prepend=-1))]
+                    x, y, agree = x[best], y[best], agree[best]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(doc[x], doc[y])), pa.array(np.maximum(doc[x], doc[y])), pa.array(agree, pa.int32())], ["a", "b", "agree"])
+            tail = [v[-reach:] for v in (order, doc, n, group, sig)]
     return of_batches
 
 
-def _sets(words: int):
+def _neighbour_pairs(sketches: DataFrame, similarity: int, of_groups: bool) -> DataFrame:
+    """(a, b, agree) from all sorted orders of the signatures (doc_id, n_shingles, signature, group_id)."""
+    turned = F.expr(f"concat(substring(signature, 1 + sorting * {2 * PREFIX}), substring(signature, 1, sorting * {2 * PREFIX}))")
+    orders = sketches.withColumn("sorting", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))) \
+        .select("sorting", turned.alias("signature"), "doc_id", "n_shingles", "group_id")
+    return orders.repartitionByRange("sorting", "signature").sortWithinPartitions("sorting", "signature", "doc_id") \
+        .mapInArrow(_neighbours(similarity, of_groups), "a long, b long, agree int") \
+        .groupBy("a", "b").agg(F.max("agree").alias("agree"))
+
+
+def _save_ids(ids: DataFrame, folder: str, buckets: int) -> None:
+    """Saves document ids as sorted arrays, one for each remainder."""
+    def save(table: pa.Table) -> pa.Table:
+        values = np.sort(table.column("doc_id").to_numpy())
+        save_array(folder, f"ids-{values[0] % buckets}", values)
+        return pa.table({"n": [len(values)]})
+
+    ids.groupBy(F.pmod("doc_id", F.lit(buckets))).applyInArrow(save, "n long").agg(F.sum("n")).collect()
+
+
+def _sets(words: int, folder: str, buckets: int):
+    """The shingle sets of the documents whose ids were saved; texts are read where they lie, not shuffled."""
     def of_batches(batches):
+        wanted = {}
         for b in batches:
+            ids = b.column(0).to_numpy()
+            keep = np.zeros(len(ids), bool)
+            for k in np.unique(ids % buckets).tolist():
+                if k not in wanted:
+                    wanted[k] = open_array(folder, f"ids-{k}", np.int64)
+                own = np.flatnonzero(ids % buckets == k)
+                if len(wanted[k]):
+                    keep[own] = wanted[k][np.minimum(np.searchsorted(wanted[k], ids[own]), len(wanted[k]) - 1)] == ids[own]
+            b = b.filter(pa.array(keep))
             sets = [u.astype(np.int64) for u in shingle_sets(b.column(1), words)]
             cut = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -140,35 +192,24 @@ def near_duplicates(
     equal = ["n_shingles", "sum_1", "sum_2"]
     sketches.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id")).write.parquet(f"{work}/distinct")
     distinct = spark.read.parquet(f"{work}/distinct")
-    orders = (
-        sketches.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        .select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("sorting"), "doc_id", "n_shingles", "signature")
-        .withColumn("signature", F.expr(
-            f"concat(substring(signature, 1 + sorting * {2 * PREFIX}), substring(signature, 1, sorting * {2 * PREFIX}))"))
-    )
-    orders = orders.select("sorting", "signature", "doc_id", "n_shingles")
-    orders.repartitionByRange("sorting", "signature").sortWithinPartitions("sorting", "signature", "doc_id") \
-        .mapInArrow(_neighbours(similarity), "a long, b long, agree int") \
-        .groupBy("a", "b").agg(F.max("agree").alias("agree")).write.parquet(f"{work}/pairs")
+    firsts = sketches.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "signature")
+    _neighbour_pairs(firsts.withColumn("group_id", F.col("doc_id")), similarity, False).write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
-
     ends = pairs.select(F.col("a").alias("doc_id"), "b", "agree").union(pairs.select("b", "a", "agree"))
-    source.join(ends.select("doc_id").distinct(), "doc_id", "left_semi") \
-        .mapInArrow(_sets(words), "doc_id long, shingles array<long>").write.parquet(f"{work}/sets")
+    buckets = 1 + distinct.count() // IDS_PER_BUCKET
+    _save_ids(ends.select("doc_id").distinct(), f"{work}/ids", buckets)
+    source.mapInArrow(_sets(words, f"{work}/ids", buckets), "doc_id long, shingles array<long>").write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
 
-    # The likeliest partner of each set first; then only what still lies in different components.
+    # The likeliest partner of each set first; then pairs of sets that still lie in different groups.
     best = ends.groupBy("doc_id").agg(F.max(F.struct("agree", (-F.col("b")).alias("b")))["b"].alias("b"))
     best = best.select(F.least("doc_id", -F.col("b")).alias("a"), F.greatest("doc_id", -F.col("b")).alias("b")).distinct()
     _confirmed(best, sets, similarity).write.parquet(f"{work}/links-1")
     first = spark.read.parquet(f"{work}/links-1")
-    group = components(first)
-    side = lambda c: group.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in"))
-    open_pairs = (
-        pairs.join(best, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
-        .where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
-    )
-    _confirmed(open_pairs, sets, similarity).write.parquet(f"{work}/links-2")
+    group = components(first).select(F.col("node").alias("doc_id"), "component")
+    grouped = firsts.join(ends.select("doc_id").distinct(), "doc_id").join(group, "doc_id", "left") \
+        .select("doc_id", "n_shingles", "signature", F.coalesce("component", "doc_id").alias("group_id"))
+    _confirmed(_neighbour_pairs(grouped, similarity, True), sets, similarity).write.parquet(f"{work}/links-2")
     group = components(first.union(spark.read.parquet(f"{work}/links-2")))
 
     named = distinct.join(group.withColumnRenamed("node", "first_id"), "first_id", "left") \
