@@ -83,7 +83,8 @@ def _chunks(texts: pa.Array, joined: np.ndarray):
 
 
 def _spaced(text: str):
-    return F.translate(F.col(text).cast("string"), "▁", " ").alias("text")
+    text = F.col(text).cast("string")
+    return F.when(F.contains(text, F.lit("▁")), F.replace(text, F.lit("▁"), F.lit(" "))).otherwise(text).alias("text")
 
 
 def _lattice(chunks: DataFrame, pieces: Pieces) -> DataFrame:
@@ -123,7 +124,7 @@ def build_codebook(docs: DataFrame, pieces: Pieces, *, text: str = "text", bucke
     """Encodes every distinct chunk of the texts once."""
     folder = fresh_dir(docs.sparkSession, "codebook")
     texts = docs.select(_spaced(text))
-    buckets = math.ceil(((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) + 1) / bucket_bytes)
+    buckets = math.ceil(((docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) + 1) / bucket_bytes)
     joined = pieces.joined
 
     def distinct(batches):
@@ -178,7 +179,9 @@ def encode(docs: DataFrame, book: Codebook, *, doc_id: str = "doc_id", text: str
             for first, data, cut, start, hashes in _chunks(b.column(1), joined):
                 keys, at, back = np.unique(hashes, return_index=True, return_inverse=True)
                 bucket = (keys.view(np.int64) % book.buckets).astype(np.int64)
-                lists: list = [None] * len(keys)
+                # Where each distinct chunk's ids lie in ``flat``, which gathers them bucket by bucket.
+                begins, sizes = np.zeros(len(keys), np.int64), np.full(len(keys), -1, np.int64)
+                flat, filled = [], 0
                 for k in np.unique(bucket).tolist():
                     if k not in files:
                         files[k] = [open_array(book.folder, f"{x}-{k}", t) for x, t in (("chunks", np.uint64), ("bounds", np.int64), ("ids", np.int32))]
@@ -187,14 +190,19 @@ def encode(docs: DataFrame, book: Codebook, *, doc_id: str = "doc_id", text: str
                     if len(there):
                         place = np.minimum(np.searchsorted(there, keys[own]), len(there) - 1)
                         ok = there[place] == keys[own]
-                        for i, p, q in zip(own[ok].tolist(), bounds[place[ok]].tolist(), bounds[place[ok] + 1].tolist()):
-                            lists[i] = ids[p:q]
+                        own, place = own[ok], place[ok]
+                        sizes[own] = bounds[place + 1] - bounds[place]
+                        upto = np.cumsum(sizes[own])
+                        begins[own] = filled + upto - sizes[own]
+                        flat.append(ids[np.repeat(bounds[place] - upto + sizes[own], sizes[own]) + np.arange(sizes[own].sum())])
+                        filled += len(flat[-1])
                 end = np.append(start[1:], len(data))
-                for i in (i for i, x in enumerate(lists) if x is None):
+                for i in np.flatnonzero(sizes < 0).tolist():
                     chunk = bytes(data[start[at[i]] : end[at[i]]]).decode()
-                    lists[i] = np.array([x for c in chunk for x in pieces.ids_of(c)], np.int32)
-                sizes = np.array([len(x) for x in lists], np.int64)
-                flat, begins = np.concatenate(lists) if lists else np.zeros(0, np.int32), np.cumsum(sizes) - sizes
+                    flat.append(np.array([x for c in chunk for x in pieces.ids_of(c)], np.int32))
+                    begins[i], sizes[i] = filled, len(flat[-1])
+                    filled += len(flat[-1])
+                flat = np.concatenate(flat) if flat else np.zeros(0, np.int32)
                 n = sizes[back]
                 total = np.concatenate([[0], np.cumsum(n)])
                 ids = flat[np.repeat(begins[back] - total[:-1], n) + np.arange(total[-1])]

@@ -44,6 +44,15 @@ def text_terms(s: Slice) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(terms)
 
 
+def _distinct_terms(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms: the text's place in its column, the term and how often it occurs."""
+    text, term = text_terms(s)
+    order = np.lexsort((term, text))
+    text, term = text[order], term[order]
+    first = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(term, prepend=np.uint64(0)) != 0))
+    return text[first] + s.first, term[first], np.diff(first, append=len(term))
+
+
 @dataclass
 class ToxicityIndex:
     """Chosen terms with their inverse document frequency, and examples as unit vectors over them."""
@@ -92,26 +101,27 @@ def _log_ratio(a, b, n_a, n_b):
 def fit_index(rows: list[tuple[int, str, int]]) -> ToxicityIndex:
     """An index of (id, text, toxic) rows."""
     toxic = np.array([r[2] for r in rows], np.int64)
-    pairs: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for s in slices(pa.array([r[1] for r in rows], pa.string()), BY_PUNCTUATION):
-        text, term = text_terms(s)
-        order = np.lexsort((term, text))
-        text, term = text[order], term[order]
-        first = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (text[1:] != text[:-1])])) if len(term) else np.zeros(0, int)
-        pairs.append((text[first] + s.first, term[first], np.diff(first, append=len(term))))
-    text, term, counts = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, int),) * 3
+    texts = pa.array([r[1] for r in rows], pa.string())
+    # In how many clean and toxic examples each term occurs, without holding all their terms at once.
+    held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
+    for s in slices(texts, BY_PUNCTUATION):
+        text, term = _distinct_terms(s)[:2]
+        for k in (0, 1):
+            new = tally(term[toxic[text] == k])
+            held[k] = tally(*(np.concatenate(x) for x in zip(held[k], new)))
     n_toxic, n_clean = int(toxic.sum()), int(len(toxic) - toxic.sum())
-    terms, every = tally(term.astype(np.uint64))
-    marked, in_toxic = tally(term[toxic[text] == 1].astype(np.uint64))
-    a = np.zeros(len(terms))
-    a[np.searchsorted(terms, marked)] = in_toxic
-    b = every - a
+    terms = np.union1d(held[0][0], held[1][0])
+    b, a = np.zeros(len(terms)), np.zeros(len(terms))
+    for counts, (found, n) in zip((b, a), held):
+        counts[np.searchsorted(terms, found)] = n
+    every = a + b
     ratio = np.where(a * max(n_clean, 1) > b * max(n_toxic, 1), _log_ratio(a, b, max(n_toxic, 1), max(n_clean, 1)), 0)
     chosen = np.sort(np.lexsort((terms, -ratio))[:MAX_TERMS])
     chosen = chosen[ratio[chosen] >= MIN_RATIO]
     terms, idf = terms[chosen], np.log((1 + len(rows)) / (1 + every[chosen])) + 1
     vectors = np.zeros((len(rows), len(terms)), np.float32)
-    if len(terms):
+    for s in slices(texts, BY_PUNCTUATION) if len(terms) else ():
+        text, term, counts = _distinct_terms(s)
         at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
         ok = terms[at] == term
         vectors[text[ok], at[ok]] = (1 + np.log(counts[ok])) * idf[at[ok]]
