@@ -261,16 +261,35 @@ def test_exact_percentiles_match_a_sort(spark):
     # Made-up values: many ties on one value plus a spread, to stress the rank search.
     values = [5000.0] * 3000 + [round(rng.uniform(0, 50000), 2) for _ in range(7000)] + [None] * 50
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
-    import tributo.functions.quantiles as q
-
     ps = [0, 1, 37.5, 50, 95, 99.9, 100]
-    direct = exact_percentiles(df, "x", ps)
-    limit = q.DIRECT_LIMIT
-    q.DIRECT_LIMIT = 0
-    try:
-        searched = exact_percentiles(df, "x", ps)
-    finally:
-        q.DIRECT_LIMIT = limit
+    found = exact_percentiles(df, "x", ps)
     for p in ps:
-        assert direct[p] == pytest.approx(ref.percentile(values, p)), p
-        assert searched[p] == pytest.approx(ref.percentile(values, p)), p
+        assert found[p] == pytest.approx(ref.percentile(values, p)), p
+    assert exact_percentiles(df.where("x < 0"), "x", [50]) == {50: 0.0}
+
+
+def test_bodies_with_more_than_one_value_are_malformed(spark):
+    from tributo.sources.alert_landing import body_outcome, select_alert_ids
+
+    # Made-up bodies for the test.
+    bodies = {'{"a":1}': "ok", '{"a":1} trailing': "malformed", '{"a":1}{"b":2}': "malformed", '{"a":1},2': "malformed",
+              "\n\t": "empty", " {} ": "empty", "[1]": "malformed", None: "empty", "<p>": "malformed", ' {"a":1}\n': "ok"}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", body_outcome("body")).collect()
+    assert {r[0]: r[1] for r in rows} == bodies
+    pages = spark.createDataFrame(
+        [(0, 1, 200, '{"data":["A"]}', None), (50, 1, 200, '{"data":["B"]} x', None)],
+        "page_offset long, attempt int, http_status int, body string, fetched_at timestamp")
+    assert [r["alert_id"] for r in select_alert_ids(pages).collect()] == ["A"]
+
+
+def test_instants_need_a_date_and_numbers_are_written_plainly(spark):
+    from pyspark.sql import functions as F
+
+    from tributo.functions.columns import iso_instant
+    from tributo.sources.alert_csv import plain_number
+
+    times = spark.createDataFrame([("12:30:00",), ("2025-01-02T03:04:05Z",), ("",), (None,)], "t string")
+    assert [r[0] is not None for r in times.select(iso_instant("t")).collect()] == [False, True, False, False]
+    numbers = {12345678.9: "12345678.9", 1e7: "10000000.0", 0.5: "0.5", 49982.05: "49982.05", -2.5e9: "-2500000000.0"}
+    df = spark.createDataFrame([(x,) for x in numbers], "x double").select("x", plain_number(F.col("x")))
+    assert {r[0]: r[1] for r in df.collect()} == numbers

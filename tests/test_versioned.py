@@ -25,3 +25,32 @@ def test_whole_table_versions(spark):
     table.commit(spark.createDataFrame([(1, "a", "x")], DDL), "b1")
     table.commit(spark.createDataFrame([(2, "b", "y")], DDL), "b2")
     assert [tuple(r) for r in table.read().collect()] == [(2, "b", "y")]
+
+
+def test_rows_without_a_partition_value_survive_a_merge(spark, tmp_path):
+    import datetime as dt
+
+    from tributo.plans.incremental import merge_reconciliation_batch, stored_reconciliation
+    from tributo.sources.schemas import TABLE_DDL
+
+    t = dt.datetime(2025, 3, 4)
+    rows = lambda *r: spark.createDataFrame(list(r), TABLE_DDL["purchase_order"])
+    empty = {n: spark.createDataFrame([], TABLE_DDL[n]) for n in ("payment", "invoice")}
+    merge_reconciliation_batch(spark, str(tmp_path), "one", purchase_order=rows((1, 5, 6, "PLACED", None, t), (2, 5, 6, "PLACED", t, t)), **empty)
+    merge_reconciliation_batch(spark, str(tmp_path), "two", purchase_order=rows((3, 5, 6, "PLACED", None, t)), **empty)
+    assert sorted(r["order_id"] for r in stored_reconciliation(spark, str(tmp_path)).collect()) == [1, 2, 3]
+
+
+def test_a_table_landed_again_without_a_column_is_refused(spark, tmp_path):
+    import pytest
+
+    from tributo.sources.schemas import TABLE_DDL
+    from tributo.sources.tables import SchemaMismatch, load_table
+
+    path = f"{tmp_path}/category.parquet"
+    df = spark.createDataFrame([], TABLE_DDL["category"])
+    df.write.parquet(path)
+    load_table(spark, str(tmp_path), "category")
+    df.drop("parent_id").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        load_table(spark, str(tmp_path), "category")

@@ -40,9 +40,27 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 def iso_instant(c: str | Column) -> Column:
     """ISO-8601 text to an instant: an offset or Z is applied, none means UTC.
 
-    Empty or unparsable text gives NULL.
+    Empty or unparsable text gives NULL, and so does a time without a date, which the cast alone
+    would place on the day of the run.
     """
-    return F.trim(col(c)).try_cast("timestamp")
+    text = F.trim(col(c))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), text.try_cast("timestamp"))
+
+
+def json_envelope(body: str | Column) -> Column:
+    """``body`` parsed as the first element of an array whose second is a mark; see ``json_document``."""
+    return F.try_parse_json(F.concat(F.lit("["), col(body), F.lit(',"end"]')))
+
+
+def json_document(envelope: str | Column) -> Column:
+    """The body as VARIANT if it is exactly one JSON value, else NULL.
+
+    The parser ignores what follows the first value, so text after the body would pass unseen;
+    within the envelope it moves or breaks the mark.
+    """
+    e = col(envelope)
+    alone = (F.try_variant_get(e, "$[1]", "string") == "end") & F.try_variant_get(e, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(e, "$[0]", "variant"))
 
 
 def exact(c: str | Column, value: str) -> Column:

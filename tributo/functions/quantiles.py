@@ -1,18 +1,9 @@
 """Exact percentiles with linear interpolation, without sorting or holding every value in one task.
 
 For rank r = (n - 1) * p / 100 the result is v[floor(r)] + (v[ceil(r)] - v[floor(r)]) * frac(r)
-over the sorted non-NULL values. The search runs in two distributed passes:
-
-1. one aggregation counts the values and asks ``percentile_approx`` (Greenwald-Khanna, rank
-   error at most n / accuracy) for values a few error widths below and above each target rank;
-2. a second aggregation counts the values below each lower bound exactly and groups the values
-   inside each band by value.
-
-Small inputs (up to ``DIRECT_LIMIT`` values) go straight to Spark's exact aggregate after
-the first pass. Otherwise only the band's distinct values (about 8 n / accuracy of them, with accuracy growing with n)
-reach the driver, where a running count over the band locates the exact ranks. When a band
-misses its ranks, it is widened and searched again; after five widenings Spark's exact
-``percentile`` aggregate answers instead.
+over the sorted non-NULL values. Distinct values are counted and range-partitioned, so each
+partition holds a run of the sorted order. The partitions' totals tell where each rank lies, and
+a running count inside just those partitions finds its value. The same steps run at every size.
 """
 
 from __future__ import annotations
@@ -20,111 +11,45 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_ACCURACY = 10_000
-# Up to this many values, Spark's exact percentile aggregate is cheap enough to use directly.
-DIRECT_LIMIT = 1_000_000
-MAX_ACCURACY = 10_000_000
-# Target number of band rows per percentile.
-BAND_ROWS = 5_000
-
-
-def _accuracy(n: int) -> int:
-    return int(min(MAX_ACCURACY, max(MIN_ACCURACY, n // BAND_ROWS)))
+from tributo.session import fresh_dir
 
 
 def exact_percentiles(df: DataFrame, column: str, ps: Sequence[float]) -> dict[float, float]:
     """``{p: value}`` for each percentile ``p`` (0-100) of ``column``; 0.0 for every p without values."""
-    values = (
-        df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x")).cache()
+    spark = df.sparkSession
+    path = fresh_dir(spark, "percentiles")
+    values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+    # Written once, so that the partitions' bounds stay the same for both passes.
+    (
+        values.groupBy("x").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("x")
+        .withColumn("part", F.spark_partition_id()).write.parquet(path)
     )
-    try:
-        return _search(values, list(ps))
-    finally:
-        values.unpersist()
-
-
-def _bounds(values: DataFrame, fracs: list[float], accuracy: int, with_count: bool):
-    aggs = [F.percentile_approx("x", fracs, accuracy).alias("b")]
-    if with_count:
-        aggs.append(F.count(F.lit(1)).alias("n"))
-    return values.agg(*aggs).first()
-
-
-def _search(values: DataFrame, ps: list[float]) -> dict[float, float]:
-    # The target fraction of rank (n - 1) * p / 100 is p / 100 whatever n is, so the first
-    # bounds are asked for together with the count.
-    margin = 4.0
-    accuracy = MIN_ACCURACY
-
-    def fractions(pending):
-        out = []
-        for p in pending:
-            out += [max(0.0, p / 100.0 - margin / accuracy), min(1.0, p / 100.0 + margin / accuracy)]
-        return out
-
-    first = _bounds(values, fractions(ps), accuracy, with_count=True)
-    n = first.n
-    if n == 0:
+    runs = spark.read.parquet(path)
+    totals = runs.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
+    count = sum(r.n for r in totals)
+    if not count:
         return {p: 0.0 for p in ps}
-    if n <= DIRECT_LIMIT:
-        row = values.agg(*[F.percentile("x", F.lit(p / 100.0)).alias(f"p{i}") for i, p in enumerate(ps)]).first()
-        return {p: row[f"p{i}"] for i, p in enumerate(ps)}
-    bounds = first.b
-    if _accuracy(n) > accuracy:
-        accuracy = _accuracy(n)
-        bounds = _bounds(values, fractions(ps), accuracy, with_count=False).b
-    ranks = {p: (n - 1) * p / 100.0 for p in ps}
-    found: dict[float, float] = {}
-    pending = list(ps)
-    for attempt in range(6):
-        if not pending:
-            break
-        if attempt:
-            bounds = _bounds(values, fractions(pending), accuracy, with_count=False).b
-        bands = {p: (bounds[2 * i], bounds[2 * i + 1]) for i, p in enumerate(pending)}
-        below = values.agg(
-            *[F.count_if(F.col("x") < F.lit(lo)).alias(f"b{i}") for i, (lo, _) in enumerate(bands.values())]
-        ).first()
-        inside = F.lit(False)
-        for lo, hi in bands.values():
-            inside = inside | F.col("x").between(F.lit(lo), F.lit(hi))
-        band_rows = sorted(
-            (r.x, r.cnt) for r in values.where(inside).groupBy("x").agg(F.count(F.lit(1)).alias("cnt")).collect()
-        )
-        still = []
-        for i, (p, (lo, hi)) in enumerate(bands.items()):
-            rows = [(x, c) for x, c in band_rows if lo <= x <= hi]
-            r = ranks[p]
-            picked = _at_ranks(rows, below[f"b{i}"], (math.floor(r), math.ceil(r)))
-            if picked is None:
-                still.append(p)
-                continue
-            v_lo, v_hi = picked
-            found[p] = v_lo + (v_hi - v_lo) * (r - math.floor(r))
-        pending = still
-        margin *= 8
-    for p in pending:
-        found[p] = _fallback(values, p)
-    return found
-
-
-def _at_ranks(rows, start: int, ranks: tuple[int, int]):
-    """Values at 0-based ``ranks`` given sorted (value, count) rows whose first rank is ``start``."""
-    if start > ranks[0]:
-        return None
-    out = []
-    seen = start
-    targets = list(ranks)
-    for x, c in rows:
-        while targets and targets[0] < seen + c:
-            out.append(x)
-            targets.pop(0)
-        seen += c
-    return tuple(out) if len(out) == 2 else None
-
 
-def _fallback(values: DataFrame, p: float) -> float:
-    return values.agg(F.percentile("x", F.lit(p / 100.0)).alias("v")).first().v
+    places: dict[int, tuple[int, int]] = {}
+    for rank in sorted({f((count - 1) * p / 100.0) for p in ps for f in (math.floor, math.ceil)}):
+        before = 0
+        for r in totals:
+            if rank < before + r.n:
+                places[rank] = (r.part, rank - before)
+                break
+            before += r.n
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("x"))
+    near = runs.where(F.col("part").isin(sorted({part for part, _ in places.values()}))).withColumn("upto", upto)
+    found = near.agg(*[
+        F.min(F.when((F.col("part") == part) & (F.col("upto") > at), F.col("x"))).alias(f"r{rank}")
+        for rank, (part, at) in places.items()
+    ]).first()
+    out = {}
+    for p in ps:
+        rank = (count - 1) * p / 100.0
+        low, high = found[f"r{math.floor(rank)}"], found[f"r{math.ceil(rank)}"]
+        out[p] = low + (high - low) * (rank - math.floor(rank))
+    return out

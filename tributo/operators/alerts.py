@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributo.functions.columns import iso_instant, ratio
+from tributo.functions.columns import iso_instant, json_document, json_envelope, latest_per_key, ratio
 from tributo.functions.quantiles import exact_percentiles
 from tributo.sources.schemas import ALERT_COLUMNS
 
@@ -86,7 +86,7 @@ def flatten_alerts(df: DataFrame, body: Column, keep: tuple[str, ...] = ()) -> D
     payload is parsed more than once.
     """
     fields = list(TEXT_FIELDS) + list(TYPED_FIELDS) + ["assigned_to", "assigned_to.name"]
-    parsed = df.select(*keep, F.try_parse_json(body).alias("_v"))
+    parsed = df.select(*keep, json_envelope(body).alias("_e")).select(*keep, json_document("_e").alias("_v"))
     extracted = parsed.select(
         *keep,
         *[F.try_variant_get("_v", f"$.{f}", "variant").alias(f"_v_{i}") for i, f in enumerate(fields)],
@@ -341,7 +341,7 @@ def missing_invoice_alert_crosscheck(
     picked = (
         alerts.where((F.col("type_of_alert") == "MISSING_INVOICE") & F.col("alert_id").isNotNull())
         .select("alert_id", F.col("order_id").alias("order_ref"), F.col("status").alias("alert_status"))
-        .dropDuplicates(["alert_id"])
+        .transform(latest_per_key, ["alert_id"], [F.asc("order_ref"), F.asc("alert_status")])
         .withColumn(
             "order_id",
             F.when(

@@ -1,9 +1,7 @@
 """Counting reports for very large histories: frequent items and distinct counts.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task keeps a fixed-size
-register array per group, and arrays merge losslessly across the shuffle, so memory does not
-grow with the number of distinct values. Frequent items are counted exactly with map-side
-partial aggregation; the dominant item collapses to one row per map task before the shuffle.
+Everything is counted exactly with map-side partial aggregation: the dominant item, or a month's
+repeated customers, collapse to one row per map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -14,11 +12,6 @@ from pyspark.sql import functions as F
 from tributo.functions.columns import exact, month_start, ratio
 from tributo.operators.reconciliation import latest_orders
 
-# Relative standard deviation of the HyperLogLog++ estimates (about 16k registers per group).
-HLL_RSD = 0.01
-# Below this estimate a month's distinct count is recomputed exactly.
-EXACT_BELOW = 1000
-
 
 def heavy_hitter_items(order_item: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Items on at least ``threshold`` of all stored order lines, with their line counts."""
@@ -32,33 +25,22 @@ def heavy_hitter_items(order_item: DataFrame, threshold: float = 0.01) -> DataFr
 
 
 def approx_distinct_buyers_monthly(purchase_order: DataFrame) -> DataFrame:
-    """Estimated distinct non-NULL customers per month of each stored order row.
+    """Distinct non-NULL customers per month of each stored order row.
 
-    Months whose estimate is small are recounted exactly, restricted to those months' rows,
-    so small counts carry no estimation error.
+    Customers are first made distinct per month in every map task, so an exact count costs a
+    shuffle of no more than the distinct pairs.
     """
-    rows = purchase_order.where(F.col("customer_id").isNotNull()).select(
-        month_start("created_at").alias("month"), "customer_id"
-    )
-    months = purchase_order.select(month_start("created_at").alias("month")).distinct()
-    estimate = rows.groupBy("month").agg(
-        F.approx_count_distinct("customer_id", HLL_RSD).alias("approx")
-    )
-    small = estimate.where(F.col("approx") < EXACT_BELOW).select("month")
-    exact_small = (
-        rows.join(F.broadcast(small), "month", "left_semi")
-        .groupBy("month")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return (
-        months.join(estimate, "month", "left")
-        .join(exact_small, "month", "left")
-        .select("month", F.coalesce("exact", "approx", F.lit(0)).cast("bigint").alias("buyers"))
+    return purchase_order.groupBy(month_start("created_at").alias("month")).agg(
+        F.count_distinct("customer_id").alias("buyers")
     )
 
 
 def approx_invoice_coverage_monthly(purchase_order: DataFrame, invoice: DataFrame) -> DataFrame:
-    """Estimated distinct orders and invoiced orders per order month, and their ratio."""
+    """Orders and invoiced orders per order month, and their ratio.
+
+    After the latest version of each order is chosen and its invoices are made distinct, a row is
+    an order, so plain counts are exact.
+    """
     orders = latest_orders(purchase_order).select("order_id", "order_date")
     issued = (
         invoice.where(exact("invoice_status", "ISSUED"))
@@ -69,11 +51,6 @@ def approx_invoice_coverage_monthly(purchase_order: DataFrame, invoice: DataFram
     return (
         orders.join(issued, "order_id", "left")
         .groupBy(month_start("order_date").alias("month"))
-        .agg(
-            F.approx_count_distinct("order_id", HLL_RSD).alias("orders"),
-            F.approx_count_distinct(F.when(F.col("invoiced"), F.col("order_id")), HLL_RSD).alias(
-                "invoiced_orders"
-            ),
-        )
+        .agg(F.count(F.lit(1)).alias("orders"), F.count("invoiced").alias("invoiced_orders"))
         .withColumn("invoice_coverage_rate", ratio("invoiced_orders", "orders"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tributo.functions.columns import latest_per_key
 from tributo.operators.reconciliation import order_reconciliation
 from tributo.sources.schemas import TABLE_DDL
-from tributo.sources.versioned import VersionedTable
+from tributo.sources.versioned import VersionedTable, part_text
 
 ORDER_COLUMNS = ("order_id", "customer_id", "seller_id", "order_status", "created_at", "updated_at")
 RECON_COLUMNS = (
@@ -122,9 +122,7 @@ def merge_reconciliation_batch(
     ).withColumn("order_month", F.trunc("order_date", "MM"))
     # Every version of a touched order names a month its stored row may sit in.
     months = sorted(
-        r[0].isoformat()
-        for r in touched_orders.select(F.trunc(F.to_date("created_at"), "MM")).distinct().collect()
-        if r[0] is not None
+        r[0] for r in touched_orders.select(part_text(F.trunc(F.to_date("created_at"), "MM"))).distinct().collect()
     )
     kept = store.read(months).join(ids, "order_id", "left_anti")
     store.commit(kept.unionByName(fresh.select(*kept.columns)), batch_id, months)

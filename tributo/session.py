@@ -8,7 +8,6 @@ skewed join partitions (the marketplace's dominant seller and best-selling item)
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,21 +33,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only when the
-    session names none, as in a local test run, a private folder is made and registered.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory). A local session
+    that names none gets a private folder. On a cluster that would split results over machines
+    that cannot see each other's files, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tributo-checkpoints-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared root, one per call."""
-    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
-    return path
+    """The name of a new folder under the shared root, one per call; writers create it."""
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, DoubleType, StringType
 
 from tributo.functions.columns import iso_instant
 from tributo.sources.schemas import ALERT_COLUMNS
@@ -46,6 +46,13 @@ def summary_path(out_dir: str, as_of) -> str:
     return f"{out_dir.rstrip('/')}/compliance_summary_{run_stamp(as_of)}"
 
 
+def plain_number(c):
+    """A double in its shortest digits without an exponent, which Spark writes from ten million on."""
+    text = c.cast("string")
+    digits = F.coalesce(text.try_cast("decimal(38,12)").cast("string"), text)
+    return F.when(text.contains("E"), F.regexp_replace(digits, r"(\.\d+?)0+$", "$1")).otherwise(text)
+
+
 def as_csv_text(df: DataFrame) -> DataFrame:
     """Every column as the text the export writes: booleans as True/False, others as Spark text."""
     cols = []
@@ -55,6 +62,8 @@ def as_csv_text(df: DataFrame) -> DataFrame:
             text = F.when(c, "True").when(~c, "False")
         elif isinstance(field.dataType, StringType):
             text = c
+        elif isinstance(field.dataType, DoubleType):
+            text = plain_number(c)
         else:
             text = c.cast("string")
         cols.append(text.alias(field.name))

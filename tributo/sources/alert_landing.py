@@ -18,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributo.functions.columns import latest_per_key
+from tributo.functions.columns import json_document, json_envelope, latest_per_key
 
 # Width of a block of list offsets in the two-level position count (offsets step by 50).
 OFFSET_BLOCK = 50_000
 
 
 def _page_ids(body: str | Column = "body") -> Column:
-    v = F.try_parse_json(body)
+    v = json_document(json_envelope(body))
     return F.when(
         F.schema_of_variant(F.try_variant_get(v, "$.data", "variant")).startswith("ARRAY"),
         F.try_variant_get(v, "$.data", "array<string>"),
@@ -123,9 +123,9 @@ def body_outcome(body: str | Column = "body") -> Column:
     """Label of a 200 body: ``empty`` (blank or ``{}``), ``ok`` (a JSON object without repeated
     keys) or ``malformed`` (not JSON, an array or scalar, or repeated keys)."""
     b = F.col(body) if isinstance(body, str) else body
-    kind = F.schema_of_variant(F.try_parse_json(b))
+    kind = F.schema_of_variant(json_document(json_envelope(b)))
     return (
-        F.when(b.isNull() | (F.trim(b) == ""), "empty")
+        F.when(b.isNull() | b.rlike(r"^\s*$"), "empty")
         .when(kind == "OBJECT<>", "empty")
         .when(kind.startswith("OBJECT<"), "ok")
         .otherwise("malformed")

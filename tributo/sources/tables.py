@@ -15,10 +15,6 @@ from tributo.session import prepare
 from tributo.sources.schemas import MODEL_TABLES, TABLE_DDL
 
 
-# Paths whose stored schema was already checked in this process.
-_verified: set[str] = set()
-
-
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
@@ -54,9 +50,8 @@ def load_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     prepare(spark)
     path = table_path(root, name)
     declared = declared_schema(name)
-    if verify and path not in _verified:
+    if verify:
         check_schema(spark.read.parquet(path).schema, declared, name)
-        _verified.add(path)
     return spark.read.schema(declared).parquet(path)
 
 

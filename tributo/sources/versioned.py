@@ -18,12 +18,18 @@ rewrite to the partitions it touches instead of the whole table.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version BIGINT, batch_id STRING, parts ARRAY<STRING>, committed_at TIMESTAMP"
 PART = "_part"
 WHOLE = "*"
+NO_VALUE = "none"  # partition of the rows whose partition value is NULL
+
+
+def part_text(column: str | Column) -> Column:
+    """A partition value as the text that names its folder."""
+    return F.coalesce((F.col(column) if isinstance(column, str) else column).cast("string"), F.lit(NO_VALUE))
 
 
 class VersionedTable:
@@ -80,7 +86,7 @@ class VersionedTable:
 
     def part_values(self, df: DataFrame) -> list[str]:
         """Distinct partition values present in ``df`` (one small row per partition)."""
-        return sorted(r[0] for r in df.select(F.col(self.partition_by).cast("string")).distinct().collect())
+        return sorted(r[0] for r in df.select(part_text(self.partition_by)).distinct().collect())
 
     def commit(self, df: DataFrame, batch_id: str, parts: list[str] | None = None) -> int:
         """Writes ``df`` as the next version and records it; returns the new version number.
@@ -98,7 +104,7 @@ class VersionedTable:
             # Range partitioning on (partition, first column) spreads a large partition over
             # several tasks while each task writes into few partition folders.
             (
-                df.withColumn(PART, F.col(self.partition_by).cast("string"))
+                df.withColumn(PART, part_text(self.partition_by))
                 .repartitionByRange(PART, df.columns[0])
                 .write.mode("overwrite")
                 .partitionBy(PART)

@@ -22,7 +22,7 @@ from tributo.operators.tax import taxed_lines
 from tributo.plans.incremental import merge_reconciliation_batch, stored_reconciliation
 from tributo.sources.alert_landing import body_outcome, deciding_responses
 from tributo.sources.schemas import ALERT_COLUMNS, ALERTS_TEXT_DDL, TABLE_DDL
-from tributo.sources.versioned import VersionedTable
+from tributo.sources.versioned import VersionedTable, part_text
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -269,13 +269,12 @@ def merge_tax_batch(
     )
     # Every contribution of a touched invoice, old or new, comes from one of its issued headers.
     months = sorted(
-        r[0].isoformat()
+        r[0]
         for r in invoice.where(F.col("invoice_status") == "ISSUED")
         .join(ids, "invoice_id", "left_semi")
-        .select(F.trunc("issue_date", "MM"))
+        .select(part_text(F.trunc("issue_date", "MM")))
         .distinct()
         .collect()
-        if r[0] is not None
     )
     kept = store.read(months).join(ids, "invoice_id", "left_anti")
     store.commit(kept.unionByName(fresh.select(*kept.columns)), batch_id, months)
