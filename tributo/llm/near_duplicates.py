@@ -29,7 +29,7 @@ PREFIX = 3             # components that neighbours share at least
 HASHES = ORDERS * PREFIX
 NEIGHBOURS = 24        # sets before a set, in each order, that it is compared with
 WIDE_NEIGHBOURS = 512  # the same for the second round, over sets that have some neighbour
-PAIRS_OF_GROUPS = 8    # likeliest pairs of two groups that are confirmed, for each order
+LINKS_OF_GROUP = 24    # likeliest links of a group to others that are confirmed, for each order
 SLACK = 4.5            # standard deviations an estimate may fall short of the similarity
 IDS_PER_BUCKET = 4_000_000
 _BLOCK = 4096
@@ -70,8 +70,8 @@ def _sketches(words: int):
 def _neighbours(similarity: int, of_groups: bool):
     """Pairs of neighbours in one sorted order whose signatures allow the similarity.
 
-    Without groups each set keeps its best neighbour. With them, more neighbours are compared, and any
-    two groups keep their likeliest pairs, since one link joins them.
+    At first each set is a group and keeps its best neighbour. Later, more neighbours are compared, and
+    each group keeps its likeliest links to others: one is enough to join it.
     """
     reach = WIDE_NEIGHBOURS if of_groups else NEIGHBOURS
     s = similarity / 100
@@ -102,18 +102,12 @@ def _neighbours(similarity: int, of_groups: bool):
                 found.append((at[ok], at[ok] - lag, agree[ok]))
             if found:
                 x, y, agree = (np.concatenate(v) for v in zip(*found))
-                if of_groups:
-                    g, h = np.minimum(group[x], group[y]), np.maximum(group[x], group[y])
-                    best = np.lexsort((doc[y], doc[x], -agree, h, g))
-                    begin = np.flatnonzero((np.diff(g[best], prepend=-1) != 0) | (np.diff(h[best], prepend=-1) != 0))
-                    place = np.arange(len(best)) - np.repeat(begin, np.diff(begin, append=len(best)))
-                    best = best[place < PAIRS_OF_GROUPS]
-                    x, y, agree = x[best], y[best], agree[best]
-                else:
-                    x, y, agree = np.concatenate([x, y]), np.concatenate([y, x]), np.concatenate([agree, agree])
-                    best = np.lexsort((doc[y], -agree, x))
-                    best = best[np.flatnonzero(np.diff(x[best], prepend=-1))]
-                    x, y, agree = x[best], y[best], agree[best]
+                x, y, agree = np.concatenate([x, y]), np.concatenate([y, x]), np.concatenate([agree, agree])
+                best = np.lexsort((doc[y], doc[x], -agree, group[x]))
+                begin = np.flatnonzero(np.diff(group[x][best], prepend=-(1 << 62)))
+                place = np.arange(len(best)) - np.repeat(begin, np.diff(begin, append=len(best)))
+                best = best[place < (LINKS_OF_GROUP if of_groups else 1)]
+                x, y, agree = x[best], y[best], agree[best]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(doc[x], doc[y])), pa.array(np.maximum(doc[x], doc[y])), pa.array(agree, pa.int32())], ["a", "b", "agree"])
             tail = [v[-reach:] for v in (order, doc, n, group, sig)]

@@ -25,7 +25,7 @@ from tributo.llm.arrays import open_array, save_array
 from tributo.llm.words import SLICE_BYTES, find_runs, text_bytes
 from tributo.session import fresh_dir
 
-BUCKET_BYTES = 64 << 20   # text per bucket of encoded chunks
+BUCKET_BYTES = 16 << 20   # text per bucket of encoded chunks
 
 
 @dataclass
