@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
-from tributo.operators.tax import category_roots
+from tributo.operators.tax import category_roots, taxed_lines
 from tributo.plans import tax as plans
 
 CASES = [
@@ -60,3 +60,12 @@ def test_two_tax_rows_double_the_net_on_the_tax_row_base(spark):
     assert row.effective_tax_rate == pytest.approx(0.10)
     row = effective_tax_rate(lines, item, "2025-01-01", "2026-01-01", base="line").first()
     assert row.effective_tax_rate == pytest.approx(0.20)
+
+
+def test_lines_of_a_period_are_the_same_as_those_picked_from_all(spark):
+    tables = [spark.read.parquet(f"{data_dir('odd')}/{t}.parquet") for t in ("invoice", "invoice_item", "tax_calculation")]
+    start, end = "2025-01-01", "2025-07-01"
+    of_all = taxed_lines(*tables).where(f"issue_date >= '{start}' AND issue_date < '{end}'")
+    of_period = taxed_lines(*tables, start, end)
+    assert_same_rows(spark_rows(of_period), spark_rows(of_all))
+    assert of_period.count() > 0

@@ -6,6 +6,8 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,13 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def rows_with_keys(df: DataFrame, wanted: DataFrame, keys) -> DataFrame:
+    """The rows of ``df`` whose keys occur in ``wanted``; NULL matches NULL."""
+    ids = wanted.select(*[F.col(k).alias(f"wanted_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"wanted_{k}")) for k in keys]
+    return df.join(ids, reduce(and_, same), "left_semi")
+
+
 def money(c: str | Column) -> Column:
     """Widens a stored amount or rate to the report type decimal(24,6)."""
     return col(c).cast(MONEY)

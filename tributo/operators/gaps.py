@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributo.functions.columns import MONEY, exact, money, one_key_json
-from tributo.operators.reconciliation import latest_orders
+from tributo.operators.reconciliation import latest_orders, latest_orders_created
 
 GAP_COLUMNS = (
     "orphan_type",
@@ -35,9 +35,13 @@ INVOICE_ITEM_NO_ORDER_ITEM = "INVOICE_ITEM_NO_ORDER_ITEM"
 INVOICE_NO_TAX = "INVOICE_NO_TAX"
 
 
-def _window(as_of, months: int) -> Column:
+def _period(as_of, months: int) -> tuple[Column, Column]:
     end = F.lit(as_of).cast("date")
-    return F.col("occurred_date").between(F.add_months(end, -months), end)
+    return F.add_months(end, -months), end
+
+
+def _window(as_of, months: int) -> Column:
+    return F.col("occurred_date").between(*_period(as_of, months))
 
 
 def _layout(df: DataFrame, orphan_type: str, details: Column, **cols: Column) -> DataFrame:
@@ -72,13 +76,13 @@ def orders_without_invoice(
 ) -> DataFrame:
     """Orders of any status with no issued invoice; one row per order, with its line value."""
     orders = (
-        latest_orders(purchase_order)
-        .withColumn("occurred_date", F.to_date("created_at"))
-        .where(_window(as_of, months))
+        latest_orders_created(purchase_order, *_period(as_of, months))
+        .withColumnRenamed("order_date", "occurred_date")
         .join(issued_order_ids(invoice), "order_id", "left_anti")
     )
     values = (
-        order_item.dropDuplicates()
+        order_item.join(orders.select("order_id"), "order_id", "left_semi")
+        .dropDuplicates()
         .groupBy("order_id")
         .agg(F.sum(line_value()).alias("amount"))
     )
@@ -133,9 +137,8 @@ def order_items_not_invoiced(
     Orders with no issued invoice at all are reported whole by ``orders_without_invoice``.
     """
     orders = (
-        latest_orders(purchase_order)
-        .withColumn("occurred_date", F.to_date("created_at"))
-        .where(_window(as_of, months))
+        latest_orders_created(purchase_order, *_period(as_of, months))
+        .withColumnRenamed("order_date", "occurred_date")
         .join(issued_order_ids(invoice), "order_id", "left_semi")
         .select("order_id", "seller_id", "customer_id", "occurred_date")
     )
@@ -146,9 +149,9 @@ def order_items_not_invoiced(
         .distinct()
     )
     lines = (
-        order_item.dropDuplicates()
-        .join(orders, "order_id")
+        order_item.join(orders, "order_id")
         .join(carried, ["order_id", "order_item_id"], "left_anti")
+        .dropDuplicates()
     )
     return _layout(
         lines,
@@ -185,9 +188,9 @@ def invoice_items_not_ordered(
     known_lines = order_item.select("order_id", "order_item_id").distinct()
     orders = latest_orders(purchase_order).select("order_id", "seller_id", "customer_id")
     lines = (
-        invoice_item.dropDuplicates()
-        .join(headers, "invoice_id")
+        invoice_item.join(headers, "invoice_id")
         .join(known_lines, ["order_id", "order_item_id"], "left_anti")
+        .dropDuplicates()
         .join(orders, "order_id", "left")
     )
     return _layout(

@@ -23,6 +23,7 @@ from tributo.functions.columns import (
     money_zero,
     month_start,
     ratio,
+    rows_with_keys,
 )
 
 TOLERANCE = Decimal("0.01")
@@ -52,6 +53,16 @@ def latest_orders(purchase_order: DataFrame) -> DataFrame:
     return latest.withColumn("order_date", F.to_date("created_at"))
 
 
+def latest_orders_created(purchase_order: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Latest versions with an ``order_date`` from ``first`` to ``last``, both included.
+
+    Only orders with some version of that period are ranked.
+    """
+    ids = purchase_order.where(F.to_date("created_at").between(first, last)).select("order_id").distinct()
+    found = latest_orders(rows_with_keys(purchase_order, ids, ["order_id"]))
+    return found.where(F.col("order_date").between(first, last))
+
+
 def payments_by_status(payment: DataFrame, statuses: dict[str, str]) -> DataFrame:
     """Per order, one summed column per status (``{status: column}``) over distinct rows."""
     rows = payment.where(F.col("payment_status").isin(list(statuses))).dropDuplicates()
@@ -150,9 +161,7 @@ def top_discrepancies(
     order_id.
     """
     start, end = quarter_window(as_of, months)
-    orders = latest_orders(purchase_order).where(
-        (F.col("order_date") >= start) & (F.col("order_date") < end)
-    )
+    orders = latest_orders_created(purchase_order, start, F.date_sub(end, 1))
     ids = orders.select("order_id")
     pay = payment.join(ids, "order_id", "left_semi")
     inv = invoice.join(ids, "order_id", "left_semi")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributo.functions.columns import (
@@ -29,18 +29,27 @@ from tributo.functions.columns import (
 UNKNOWN = "UNK"
 
 
-def taxed_lines(invoice: DataFrame, invoice_item: DataFrame, tax_calculation: DataFrame) -> DataFrame:
+def taxed_lines(
+    invoice: DataFrame, invoice_item: DataFrame, tax_calculation: DataFrame, start=None, end=None
+) -> DataFrame:
     """One row per tax row of an issued invoice, with the line's amounts and the issue date.
 
     Lines meet tax rows on (invoice_id, invoice_item_id) and headers on (invoice_id, order_id),
     so a line whose order disagrees with its header drops out. Identical input rows count once;
-    otherwise a row appears once per matching combination.
+    otherwise a row appears once per matching combination. With ``start`` and ``end``, only lines
+    and tax rows of invoices issued in [start, end) are read further than their invoice id.
     """
+    issued = invoice.where(exact("invoice_status", "ISSUED"))
+    if start is not None:
+        issued = _in_range(issued, start, end)
+        ids = issued.select("invoice_id").distinct()
+        invoice_item = invoice_item.join(ids, "invoice_id", "left_semi")
+        tax_calculation = tax_calculation.join(ids, "invoice_id", "left_semi")
     taxes = tax_calculation.dropDuplicates()
     lines = invoice_item.dropDuplicates().select(
         "invoice_id", "invoice_item_id", "order_id", "item_id", "net_amount"
     )
-    headers = invoice.where(exact("invoice_status", "ISSUED")).dropDuplicates().select("invoice_id", "order_id", "issue_date")
+    headers = issued.dropDuplicates().select("invoice_id", "order_id", "issue_date")
     return (
         taxes.join(lines, ["invoice_id", "invoice_item_id"])
         .join(headers, ["invoice_id", "order_id"])
@@ -107,6 +116,12 @@ def effective_tax_rate(
     )
 
 
+def anomaly_months(as_of, history_months: int = 12) -> tuple[Column, Column, Column]:
+    """First days of the history, of the month before ``as_of``'s month, and of that month."""
+    end = F.trunc(F.lit(as_of).cast("date"), "MM")
+    return F.add_months(end, -1 - history_months), F.add_months(end, -1), end
+
+
 def tax_rate_anomalies(
     lines: DataFrame,
     item: DataFrame,
@@ -123,9 +138,7 @@ def tax_rate_anomalies(
     period only is kept, its missing rate counting as 0 in ``diff_rate``. With
     ``min_net_amount``, only categories whose last-month net reaches the floor are ranked.
     """
-    lm_start = F.add_months(F.trunc(F.lit(as_of).cast("date"), "MM"), -1)
-    lm_end = F.trunc(F.lit(as_of).cast("date"), "MM")
-    hist_start = F.add_months(lm_start, -history_months)
+    hist_start, lm_start, lm_end = anomaly_months(as_of, history_months)
     rows = lines.where((F.col("issue_date") >= hist_start) & (F.col("issue_date") < lm_end))
     in_lm = F.col("issue_date") >= lm_start
     per_item = rows.groupBy("item_id").agg(

@@ -10,11 +10,13 @@ from tributo.operators import tax
 from tributo.sources.tables import load_table
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def _lines(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return tax.taxed_lines(
         load_table(spark, root, "invoice"),
         load_table(spark, root, "invoice_item"),
         load_table(spark, root, "tax_calculation"),
+        start,
+        end,
     )
 
 
@@ -26,7 +28,7 @@ def effective_tax_rate_by_category(
     spark: SparkSession, root: str, start: str = "2025-01-01", end: str = "2026-01-01"
 ) -> DataFrame:
     return tax.effective_tax_rate(
-        _lines(spark, root), load_table(spark, root, "item"), start, end, base="tax_row"
+        _lines(spark, root, start, end), load_table(spark, root, "item"), start, end, base="tax_row"
     )
 
 
@@ -34,15 +36,16 @@ def effective_tax_rate_by_category_line_base(
     spark: SparkSession, root: str, start: str = "2025-01-01", end: str = "2026-01-01"
 ) -> DataFrame:
     return tax.effective_tax_rate(
-        _lines(spark, root), load_table(spark, root, "item"), start, end, base="line"
+        _lines(spark, root, start, end), load_table(spark, root, "item"), start, end, base="line"
     )
 
 
 def tax_rate_anomalies(
     spark: SparkSession, root: str, as_of: str = "2025-12-15", history_months: int = 12, k: int = 3
 ) -> DataFrame:
+    first, _, end = tax.anomaly_months(as_of, history_months)
     return tax.tax_rate_anomalies(
-        _lines(spark, root),
+        _lines(spark, root, first, end),
         load_table(spark, root, "item"),
         load_table(spark, root, "category"),
         as_of,
@@ -59,8 +62,9 @@ def tax_rate_anomalies_min_net(
     k: int = 3,
     min_net_amount: Decimal = Decimal("1000.00"),
 ) -> DataFrame:
+    first, _, end = tax.anomaly_months(as_of, history_months)
     return tax.tax_rate_anomalies(
-        _lines(spark, root),
+        _lines(spark, root, first, end),
         load_table(spark, root, "item"),
         load_table(spark, root, "category"),
         as_of,
@@ -100,7 +104,7 @@ def category_tree_tax_rollup(
     spark: SparkSession, root: str, start: str = "2025-01-01", end: str = "2026-01-01"
 ) -> DataFrame:
     return tax.category_tree_tax_rollup(
-        _lines(spark, root),
+        _lines(spark, root, start, end),
         load_table(spark, root, "item"),
         load_table(spark, root, "category"),
         start,
