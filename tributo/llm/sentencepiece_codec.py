@@ -93,9 +93,10 @@ def _lattice(chunks: DataFrame, pieces: Pieces) -> DataFrame:
     longest = max(map(len, pieces.names), default=1)
     table = spark.createDataFrame(pa.table({"piece": pieces.names, "rank": pa.array(pieces.ranks, pa.int64())})).where(F.char_length("piece") > 1)
     n = F.char_length("chunk")
-    substrings = F.flatten(F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.transform(
-        F.sequence(F.lit(2), F.least(F.lit(longest), n - i + 1)), lambda m: F.struct(i.alias("at"), m.alias("n"), F.substr("chunk", i, m).alias("piece")))))
-    each = chunks.where(n > 1).select("hash", "chunk", F.explode(substrings).alias("s")).select("hash", "chunk", "s.*")
+    # Two plain explodes stay within generated code, which a nested transform does not.
+    starts = chunks.where(n > 1).select("hash", "chunk", F.explode(F.sequence(F.lit(1), n - 1)).alias("at"))
+    sizes = F.sequence(F.lit(2), F.least(F.lit(longest), n - F.col("at") + 1))
+    each = starts.select("hash", "chunk", "at", F.explode(sizes).alias("n")).withColumn("piece", F.substr("chunk", "at", "n"))
     # The vocabulary's size is fixed by its file.
     edges = each.join(F.broadcast(table), "piece").select("hash", "chunk", F.expr("(rank << 40) | (CAST(at AS BIGINT) << 8) | n").alias("edge"))
     grouped = edges.groupBy("hash", "chunk").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
@@ -105,7 +106,7 @@ def _lattice(chunks: DataFrame, pieces: Pieces) -> DataFrame:
         inside = F.replace(F.substr(marks, at, size + 1).cast("string"), F.lit("0"), F.lit(""))
         ends = (F.substr(marks, at, F.lit(1)) == F.lit(b"1")) & (F.substr(marks, at + size, F.lit(1)) == F.lit(b"1"))
         blank = F.concat(F.lit("1"), F.repeat(F.lit("0"), size - 1), F.lit("1")).cast("binary")
-        return F.when((inside == "111") & ends, F.overlay(marks, blank, at)).otherwise(marks)
+        return F.when(ends & (inside == "111"), F.overlay(marks, blank, at)).otherwise(marks)
 
     every = F.repeat(F.lit("1"), n + 1).cast("binary")
     return grouped.select("hash", "chunk", F.aggregate("edges", every, merge).alias("marks"))
