@@ -4,7 +4,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.conftest import data_dir
-from tributo.llm.sentencepiece_codec import encode_and_decode
+from tributo.llm.sentencepiece_codec import Pieces, build_codebook, decode, encode, encode_and_decode
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="needs the tokenizer files of TOKENIZER_DIR")
@@ -25,3 +25,12 @@ def test_ids_equal_the_library_and_texts_come_back(spark):
         assert r["ids"] == model.encode(texts[r["doc_id"]]), texts[r["doc_id"]][:50]
         assert r["text"] == texts[r["doc_id"]]
     assert encode_and_decode(docs.limit(0), MODEL).count() == 0
+
+
+def test_decoding_alone_ignores_control_pieces_and_null(spark):
+    pieces = Pieces.load(MODEL)
+    docs = spark.createDataFrame([(1, "two words"), (2, None)], "doc_id long, text string")
+    ids = {r["doc_id"]: r["ids"] for r in encode(docs, build_codebook(docs, pieces)).collect()}
+    begin = SentencePieceProcessor(model_file=MODEL).bos_id()
+    given = spark.createDataFrame([("a", [begin, *ids[1]]), ("b", ids[2]), ("c", None)], "name string, ids array<int>")
+    assert {r["name"]: r["text"] for r in decode(given, pieces).collect()} == {"a": "two words", "b": "", "c": ""}

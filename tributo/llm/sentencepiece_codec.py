@@ -166,12 +166,8 @@ def build_codebook(docs: DataFrame, pieces: Pieces, *, text: str = "text", bucke
     return Codebook(folder, buckets, pieces)
 
 
-def encode(docs: DataFrame, book: Codebook, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids): the piece ids of each whole text; none for an empty or null one.
-
-    The codebook must have been built from these texts. Chunks without any piece of two characters,
-    or not in the book, are encoded character by character.
-    """
+def _encoder(book: Codebook):
+    """Turns batches of (doc_id, text) into batches of (doc_id, ids)."""
     pieces, joined = book.pieces, book.pieces.joined
 
     def of_batches(batches):
@@ -210,13 +206,11 @@ def encode(docs: DataFrame, book: Codebook, *, doc_id: str = "doc_id", text: str
                 of_text = total[np.searchsorted(start, cut)]
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0).slice(first, len(cut) - 1), pa.ListArray.from_arrays(pa.array(of_text.astype(np.int32)), pa.array(ids))], ["doc_id", "ids"])
+    return of_batches
 
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _spaced(text))
-    return source.mapInArrow(of_batches, "doc_id long, ids array<int>")
 
-
-def decode(encoded: DataFrame, pieces: Pieces, *, ids: str = "ids") -> DataFrame:
-    """Adds the ``text`` that the ids stand for. Ids of control pieces stand for nothing."""
+def _decoder(pieces: Pieces, ids: str):
+    """Appends to batches the ``text`` that their ids stand for."""
     raw = [b""] * pieces.size
     for i, name in zip(pieces.ids, pieces.names):
         raw[i] = name.encode()
@@ -234,17 +228,38 @@ def decode(encoded: DataFrame, pieces: Pieces, *, ids: str = "ids") -> DataFrame
                 data = run[np.repeat(begin[at] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes()
                 texts.append(data.decode("utf-8", "replace")[1:] if data[:1] == b" " else data.decode("utf-8", "replace"))
             yield b.append_column("text", pa.array(texts, pa.string()))
+    return of_batches
+
+
+def _source(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), _spaced(text))
+
 
+def encode(docs: DataFrame, book: Codebook, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, ids): the piece ids of each whole text; none for an empty or null one.
+
+    The codebook must have been built from these texts. Chunks without any piece of two characters,
+    or not in the book, are encoded character by character.
+    """
+    return _source(docs, doc_id, text).mapInArrow(_encoder(book), "doc_id long, ids array<int>")
+
+
+def decode(encoded: DataFrame, pieces: Pieces, *, ids: str = "ids") -> DataFrame:
+    """Adds the ``text`` that the ids stand for. Ids of control pieces stand for nothing."""
     kept = encoded.drop("text")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(of_batches, f"{schema}, text string")
+    return kept.mapInArrow(_decoder(pieces, ids), f"{schema}, text string")
 
 
 def encode_and_decode(docs: DataFrame, model_file: str, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids, n_pieces, text): each text's piece ids and what they decode to."""
+    """(doc_id, ids, n_pieces, text): each text's piece ids and what they decode to.
+
+    One Python worker does both for a task, so ids pass to Spark once and a task needs half the memory.
+    """
     pieces = Pieces.load(model_file)
-    encoded = encode(docs, build_codebook(docs, pieces, text=text), doc_id=doc_id, text=text)
-    return decode(encoded, pieces).select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "text")
+    encoder, decoder = _encoder(build_codebook(docs, pieces, text=text)), _decoder(pieces, "ids")
+    both = _source(docs, doc_id, text).mapInArrow(lambda batches: decoder(encoder(batches)), "doc_id long, ids array<int>, text string")
+    return both.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "text")
 
 
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
