@@ -16,7 +16,7 @@ def test_partitioned_commits_replace_only_their_parts(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "A", "x"), (3, "c", "z")]
     assert sorted(tuple(r) for r in table.read(["z"]).collect()) == [(3, "c", "z")]
     assert table.has_batch("b2") and not table.has_batch("b3")
-    assert [v for v, _, _ in table.commits()] == [1, 2]
+    assert sorted(r.version for r in table.log().collect()) == [1, 2]
 
 
 def test_whole_table_versions(spark):
@@ -54,3 +54,31 @@ def test_a_table_landed_again_without_a_column_is_refused(spark, tmp_path):
     df.drop("parent_id").write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatch):
         load_table(spark, str(tmp_path), "category")
+
+
+def test_a_batch_leaves_blocks_it_does_not_touch(spark, tmp_path):
+    import datetime as dt
+
+    from tributo.plans.incremental import (
+        ORDERS_PER_BLOCK, merge_latest_orders, merge_reconciliation_batch, order_store, stored_reconciliation,
+    )
+    from tributo.sources.schemas import TABLE_DDL
+
+    far = 5 * ORDERS_PER_BLOCK
+    order = lambda k, month: spark.createDataFrame(
+        [(k, 5, 6, "PLACED", dt.datetime(2025, month, 4), dt.datetime(2025, month, 4))], TABLE_DDL["purchase_order"])
+
+    table = str(tmp_path / "orders")
+    merge_latest_orders(spark, table, order(1, 3), "one")
+    merge_latest_orders(spark, table, order(far, 4), "two")
+    files = {f.split("/v=")[1].split("/part-")[0] for f in order_store(spark, table).read().inputFiles()}
+    assert files == {"00000001/_part=0", "00000002/_part=5"}
+    assert sorted(r["order_id"] for r in order_store(spark, table).read().collect()) == [1, far]
+
+    # The second batch works although the first one's raw rows can no longer be read.
+    root = str(tmp_path / "reconciliation")
+    merge_reconciliation_batch(spark, root, "one", purchase_order=order(1, 3))
+    for part in (tmp_path / "reconciliation/raw/purchase_order/batch_id=one/block=0").glob("part-*"):
+        part.write_text("made unreadable for the test")
+    merge_reconciliation_batch(spark, root, "two", purchase_order=order(far, 4))
+    assert sorted(r["order_id"] for r in stored_reconciliation(spark, root).collect()) == [1, far]

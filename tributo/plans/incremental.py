@@ -4,12 +4,15 @@ Both stores take batches of newly arrived rows. A batch is merged once: its id i
 the store's commit log, so replaying it (after a crash or by mistake) changes nothing. Raw
 rows are kept per batch, and only the orders a batch touches are recomputed; payments or
 invoices that arrive before their order wait in the raw store and count when it arrives.
+
+Order ids rise over time, so both the order table and the raw rows are laid out in blocks of ids:
+a batch reads and rewrites the blocks of its own orders, however long the history grows.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributo.functions.columns import latest_per_key
@@ -22,6 +25,7 @@ RECON_COLUMNS = (
     "order_id", "order_date", "seller_id", "customer_id", "total_paid", "total_invoiced", "diff",
     "abs_diff", "is_discrepant",
 )
+ORDERS_PER_BLOCK = 1_000_000
 # The stored reconciliation also keeps its partition, the order month.
 RECON_DDL = (
     "order_id BIGINT, order_date DATE, seller_id BIGINT, customer_id BIGINT, "
@@ -30,6 +34,10 @@ RECON_DDL = (
 )
 
 
+def order_block() -> Column:
+    return F.expr(f"order_id DIV {ORDERS_PER_BLOCK}")
+
+
 def latest_order_rows(orders: DataFrame) -> DataFrame:
     """One row per order_id: latest updated_at, then latest created_at, then the largest
     order_status, customer_id and seller_id (NULL lowest)."""
@@ -47,7 +55,8 @@ def latest_order_rows(orders: DataFrame) -> DataFrame:
 
 
 def order_store(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, TABLE_DDL["purchase_order"])
+    """The latest order rows, partitioned by block of ids."""
+    return VersionedTable(spark, path, TABLE_DDL["purchase_order"], partition_by=order_block())
 
 
 def merge_latest_orders(spark: SparkSession, path: str, batch: DataFrame, batch_id: str) -> bool:
@@ -55,7 +64,8 @@ def merge_latest_orders(spark: SparkSession, path: str, batch: DataFrame, batch_
     store = order_store(spark, path)
     if store.has_batch(batch_id):
         return False
-    store.commit(latest_order_rows(store.read().unionByName(batch.select(*ORDER_COLUMNS))), batch_id)
+    blocks = store.part_values(batch)
+    store.commit(latest_order_rows(store.read(blocks).unionByName(batch.select(*ORDER_COLUMNS))), batch_id, blocks)
     return True
 
 
@@ -69,13 +79,14 @@ def stored_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return recon_store(spark, root).read().select(*RECON_COLUMNS)
 
 
-def _raw(spark: SparkSession, root: str, name: str, batches: list[str]) -> DataFrame:
+def _raw(spark: SparkSession, root: str, name: str, batches: DataFrame, blocks: list[int]) -> DataFrame:
+    """The landed rows of the given batches, read from the given blocks of order ids only."""
     ddl = TABLE_DDL[name]
     try:
-        rows = spark.read.schema(f"{ddl}, batch_id STRING").parquet(f"{root.rstrip('/')}/raw/{name}")
+        rows = spark.read.schema(f"{ddl}, batch_id STRING, block BIGINT").parquet(f"{root.rstrip('/')}/raw/{name}")
     except AnalysisException:
         return spark.createDataFrame([], ddl)
-    return rows.where(F.col("batch_id").isin(batches)).drop("batch_id")
+    return rows.where(F.col("block").isin(blocks)).join(batches, "batch_id", "left_semi").drop("batch_id", "block")
 
 
 def merge_reconciliation_batch(
@@ -100,25 +111,24 @@ def merge_reconciliation_batch(
     for name, df in (("purchase_order", purchase_order), ("payment", payment), ("invoice", invoice)):
         if df is None:
             continue
-        df.select(*[c.split()[0] for c in TABLE_DDL[name].split(", ")]).write.mode("overwrite").parquet(
-            f"{root.rstrip('/')}/raw/{name}/batch_id={batch_id}"
-        )
-        touched.append(
-            spark.read.parquet(f"{root.rstrip('/')}/raw/{name}/batch_id={batch_id}").select("order_id")
-        )
+        landed = f"{root.rstrip('/')}/raw/{name}/batch_id={batch_id}"
+        rows = df.select(*[c.split()[0] for c in TABLE_DDL[name].split(", ")]).withColumn("block", order_block())
+        rows.write.mode("overwrite").partitionBy("block").parquet(landed)
+        touched.append(spark.read.schema("order_id BIGINT").parquet(landed).select("order_id"))
     if not touched:
         return False
     ids = touched[0]
     for t in touched[1:]:
         ids = ids.unionByName(t)
     ids = ids.where(F.col("order_id").isNotNull()).distinct()
-    merged = [b for _, b, _ in store.commits()] + [batch_id]
-    order_rows = orders if orders is not None else _raw(spark, root, "purchase_order", merged)
+    blocks = [r[0] for r in ids.select(order_block()).distinct().collect()]
+    merged = store.log().select("batch_id").union(spark.createDataFrame([(batch_id,)], "batch_id STRING"))
+    order_rows = orders if orders is not None else _raw(spark, root, "purchase_order", merged, blocks)
     touched_orders = order_rows.join(ids, "order_id", "left_semi")
     fresh = order_reconciliation(
         touched_orders,
-        _raw(spark, root, "payment", merged).join(ids, "order_id", "left_semi"),
-        _raw(spark, root, "invoice", merged).join(ids, "order_id", "left_semi"),
+        _raw(spark, root, "payment", merged, blocks).join(ids, "order_id", "left_semi"),
+        _raw(spark, root, "invoice", merged, blocks).join(ids, "order_id", "left_semi"),
     ).withColumn("order_month", F.trunc("order_date", "MM"))
     # Every version of a touched order names a month its stored row may sit in.
     months = sorted(

@@ -33,40 +33,32 @@ def part_text(column: str | Column) -> Column:
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema_ddl: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema_ddl: str, partition_by: str | Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema_ddl = schema_ddl
         self.partition_by = partition_by
 
-    def commits(self) -> list[tuple[int, str, list[str]]]:
-        """The commit log, oldest first (one small row per merged batch)."""
+    def log(self) -> DataFrame:
+        """The commit log: one row per merged batch. It grows for ever, so it is never collected whole."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
         except AnalysisException:
-            return []
-        return [(r.version, r.batch_id, list(r.parts or [])) for r in log.orderBy("version").collect()]
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def current_version(self) -> int:
-        log = self.commits()
-        return log[-1][0] if log else 0
+        return self.log().agg(F.max("version")).first()[0] or 0
 
     def has_batch(self, batch_id: str) -> bool:
-        return any(b == batch_id for _, b, _ in self.commits())
+        return not self.log().where(F.col("batch_id") == batch_id).isEmpty()
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:08d}"
 
     def _manifest(self) -> dict[str, int]:
         """Partition value -> latest version that wrote it."""
-        latest: dict[str, int] = {}
-        for version, _, parts in self.commits():
-            if WHOLE in parts:
-                latest = {WHOLE: version}
-            for p in parts:
-                if p != WHOLE:
-                    latest[p] = version
-        return latest
+        written = self.log().select(F.explode("parts").alias("part"), "version")
+        return {r.part: r.version for r in written.groupBy("part").agg(F.max("version").alias("version")).collect()}
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema_ddl)

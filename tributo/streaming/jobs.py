@@ -43,12 +43,14 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
     return writer.start()
 
 
-def _raw_rows(spark: SparkSession, root: str, name: str, batches: list[str], ddl: str) -> DataFrame:
+def _raw_rows(spark: SparkSession, root: str, name: str, store: VersionedTable, batch_id: str, ddl: str) -> DataFrame:
+    """The landed rows of the batches that ``store`` has merged, and of the given one."""
     try:
         rows = spark.read.schema(f"{ddl}, batch_id STRING").parquet(f"{root.rstrip('/')}/raw/{name}")
     except AnalysisException:
         return spark.createDataFrame([], ddl)
-    return rows.where(F.col("batch_id").isin(batches)).drop("batch_id")
+    batches = store.log().select("batch_id").union(spark.createDataFrame([(batch_id,)], "batch_id STRING"))
+    return rows.join(batches, "batch_id", "left_semi").drop("batch_id")
 
 
 def _land_raw(batch: DataFrame, root: str, name: str, batch_id: str) -> DataFrame:
@@ -136,8 +138,7 @@ def merge_alert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     ddl = TABLE_DDL["alert_responses"]
     landed = _land_raw(batch.select(*_columns("alert_responses")), root, "alert_responses", batch_id)
     ids = landed.select("alert_id").distinct()
-    merged = [b for _, b, _ in alerts.commits()] + [batch_id]
-    responses = _raw_rows(spark, root, "alert_responses", merged, ddl).join(ids, "alert_id", "left_semi")
+    responses = _raw_rows(spark, root, "alert_responses", alerts, batch_id, ddl).join(ids, "alert_id", "left_semi")
     decided = deciding_responses(responses)
     fresh = flatten_alerts(
         decided.where((F.col("http_status") == 200) & (body_outcome("body") == "ok")).withColumnRenamed(
@@ -241,8 +242,7 @@ def merge_tax_batch(
         return
     ddl = TABLE_DDL["tax_calculation"]
     landed = _land_raw(batch.select(*_columns("tax_calculation")), root, "tax_calculation", batch_id)
-    merged = [b for _, b, _ in store.commits()] + [batch_id]
-    all_rows = _raw_rows(spark, root, "tax_calculation", merged, ddl)
+    all_rows = _raw_rows(spark, root, "tax_calculation", store, batch_id, ddl)
     before = store.read()
     issued = invoice.where(F.col("invoice_status") == "ISSUED").select("invoice_id").distinct()
     # Invoices whose tax rows matched nothing so far are looked at again only once an issued
