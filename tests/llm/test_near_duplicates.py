@@ -54,6 +54,23 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, (_, c) in want.items() if i == c}
 
 
+def test_partners_far_apart_in_a_crowd_are_linked(spark, monkeypatch):
+    # Most texts of this crowd are just too different. With one neighbour and one link per group, the first comparisons miss those that are not.
+    for name in ("NEIGHBOURS", "WIDE_NEIGHBOURS", "LINKS_OF_GROUP"):
+        monkeypatch.setattr(f"tributo.llm.near_duplicates.{name}", 1)
+    monkeypatch.setattr("tributo.llm.near_duplicates.CROWD", 16)
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(200)]
+    rows = []
+    for k in range(150):
+        text = list(base)
+        for _ in range(5):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(10**6)}"
+        rows.append((k, " ".join(text)))
+    got = near_duplicates(spark.createDataFrame([(*r, None) for r in rows], SCHEMA), words=3, similarity=80).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute(rows, 3, 80)
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -6,6 +6,10 @@ and stand close together there. In each order a set is compared with the neighbo
 least the shortest prefix. Where many sets share it, the sort by the whole signature puts those with
 the longest common prefix next to each other, so the depth adapts to how crowded a region is. The
 candidates are confirmed on the full sets.
+
+Neighbours join most groups cheaply, but in a crowded region a partner may stand too far away. So at
+last all sets that share a prefix and still lie in different groups are compared, and every pair whose
+signatures allow the similarity is confirmed. Crowded regions are dealt over tasks in blocks.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ NEIGHBOURS = 24        # sets before a set, in each order, that it is compared w
 WIDE_NEIGHBOURS = 512  # the same for the second round, over sets that have some neighbour
 LINKS_OF_GROUP = 24    # likeliest links of a group to others that are confirmed, for each order
 SLACK = 4.5            # standard deviations an estimate may fall short of the similarity
+CROWD = 1024           # sets of a region that one block holds, about
 IDS_PER_BUCKET = 4_000_000
 _BLOCK = 4096
 
@@ -67,6 +72,12 @@ def _sketches(words: int):
     return of_batches
 
 
+def _least_agreement(similarity: int) -> float:
+    """Components of two signatures that agree at least, if their sets are similar enough."""
+    s = similarity / 100
+    return HASHES * s - SLACK * (HASHES * s * (1 - s)) ** 0.5
+
+
 def _neighbours(similarity: int, of_groups: bool):
     """Pairs of neighbours in one sorted order whose signatures allow the similarity.
 
@@ -74,8 +85,7 @@ def _neighbours(similarity: int, of_groups: bool):
     each group keeps its likeliest links to others: one is enough to join it.
     """
     reach = WIDE_NEIGHBOURS if of_groups else NEIGHBOURS
-    s = similarity / 100
-    least = HASHES * s - SLACK * (HASHES * s * (1 - s)) ** 0.5
+    least = _least_agreement(similarity)
 
     def of_batches(batches):
         tail = None
@@ -114,16 +124,70 @@ def _neighbours(similarity: int, of_groups: bool):
     return of_batches
 
 
-def _neighbour_pairs(sketches: DataFrame, similarity: int, of_groups: bool) -> DataFrame:
-    """(a, b, agree) from all sorted orders of the signatures (doc_id, n_shingles, signature, group_id)."""
+def _in_orders(sketches: DataFrame) -> DataFrame:
+    """Each set (doc_id, n_shingles, signature, group_id) once for each order, the signature turned to begin with its components."""
     turned = F.expr(f"concat(substring(signature, 1 + sorting * {2 * PREFIX}), substring(signature, 1, sorting * {2 * PREFIX}))")
-    orders = sketches.withColumn("sorting", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))) \
+    return sketches.withColumn("sorting", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1)))) \
         .select("sorting", turned.alias("signature"), "doc_id", "n_shingles", "group_id")
-    return orders.repartitionByRange("sorting", "signature").sortWithinPartitions("sorting", "signature", "doc_id") \
+
+
+def _neighbour_pairs(sketches: DataFrame, similarity: int, of_groups: bool) -> DataFrame:
+    """(a, b, agree) from all sorted orders of the signatures."""
+    return _in_orders(sketches).repartitionByRange("sorting", "signature").sortWithinPartitions("sorting", "signature", "doc_id") \
         .mapInArrow(_neighbours(similarity, of_groups), "a long, b long, agree int") \
         .groupBy("a", "b").agg(F.max("agree").alias("agree"))
 
 
+def _apart(similarity: int):
+    """All pairs of a cell's sets that lie in different groups and whose signatures allow the similarity."""
+    least = _least_agreement(similarity)
+
+    def pairs(cell, order, side, within, doc, n, group, sig):
+        for lag in range(1, len(doc)):
+            at = np.flatnonzero(cell[lag:] == cell[:-lag]) + lag
+            if not len(at):
+                break
+            small, large = np.minimum(n[at], n[at - lag]), np.maximum(n[at], n[at - lag])
+            at = at[(within[at] | (side[at] != side[at - lag])) & (group[at] != group[at - lag]) & (small * 100 >= large * similarity)]
+            same = sig[at] == sig[at - lag]
+            ok = same.sum(axis=1) >= least
+            at, same = at[ok], same[ok]
+            # A pair that shares several prefixes is listed in the first of those orders.
+            shared = same.reshape(len(at), ORDERS, PREFIX).all(axis=2)
+            first = np.where(shared, (order[at][:, None] + np.arange(ORDERS)) % ORDERS, ORDERS).min(axis=1)
+            at = at[first == order[at]]
+            if len(at):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[at], doc[at - lag])), pa.array(np.maximum(doc[at], doc[at - lag]))], ["a", "b"])
+
+    def of_batches(batches):
+        held = None
+        for b in batches:
+            if not len(b):
+                continue
+            sig = np.frombuffer(b"".join(b.column(7).to_pylist()), ">u2").reshape(len(b), HASHES).astype(np.uint16)
+            new = [*(b.column(k).to_numpy(zero_copy_only=False) for k in range(7)), sig]
+            held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+            whole = int(np.searchsorted(held[0], held[0][-1]))  # the last cell may go on in the next batch
+            yield from pairs(*(v[:whole] for v in held))
+            held = [v[whole:] for v in held]
+        if held is not None:
+            yield from pairs(*held)
+    return of_batches
+
+
+def _pairs_apart(sketches: DataFrame, similarity: int) -> DataFrame:
+    """(a, b) for all sets that share a prefix in some order, lie in different groups and may be similar enough."""
+    orders = _in_orders(sketches).withColumn("prefix", F.substring("signature", 1, 2 * PREFIX))
+    crowds = orders.groupBy("sorting", "prefix").agg(F.count("*").alias("sets"), F.min("group_id").alias("low"), F.max("group_id").alias("high")) \
+        .where("low < high").select("sorting", "prefix", F.ceil(F.col("sets") / CROWD).alias("blocks"))
+    # Every two blocks of a region meet in one cell, and each block meets itself.
+    side = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    dealt = orders.join(crowds, ["sorting", "prefix"]).withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = F.xxhash64("sorting", "prefix", F.least("side", "other"), F.greatest("side", "other"))
+    return dealt.select(cell.alias("cell"), "sorting", "side", (F.col("side") == F.col("other")).alias("within"), "doc_id", "n_shingles", "group_id", "signature") \
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(_apart(similarity), "a long, b long")
+
+
 def _save_ids(ids: DataFrame, folder: str, buckets: int) -> None:
     """Saves document ids as sorted arrays, one for each remainder."""
     def save(table: pa.Table) -> pa.Table:
@@ -204,7 +268,19 @@ def near_duplicates(
     grouped = firsts.join(ends.select("doc_id").distinct(), "doc_id").join(group, "doc_id", "left") \
         .select("doc_id", "n_shingles", "signature", F.coalesce("component", "doc_id").alias("group_id"))
     _confirmed(_neighbour_pairs(grouped, similarity, True), sets, similarity).write.parquet(f"{work}/links-2")
-    group = components(first.union(spark.read.parquet(f"{work}/links-2")))
+    links = first.union(spark.read.parquet(f"{work}/links-2"))
+    group = components(links)
+
+    # Whatever is left between groups, however far apart it was sorted.
+    grouped = firsts.join(group.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left") \
+        .select("doc_id", "n_shingles", "signature", F.coalesce("component", "doc_id").alias("group_id"))
+    _pairs_apart(grouped, similarity).write.parquet(f"{work}/apart")
+    apart = spark.read.parquet(f"{work}/apart")
+    if not apart.isEmpty():
+        _save_ids(apart.select(F.col("a").alias("doc_id")).union(apart.select("b")).distinct(), f"{work}/ids-apart", buckets)
+        source.mapInArrow(_sets(words, f"{work}/ids-apart", buckets), "doc_id long, shingles array<long>").write.parquet(f"{work}/sets-apart")
+        _confirmed(apart, spark.read.parquet(f"{work}/sets-apart"), similarity).write.parquet(f"{work}/links-3")
+        group = components(links.union(spark.read.parquet(f"{work}/links-3")))
 
     named = distinct.join(group.withColumnRenamed("node", "first_id"), "first_id", "left") \
         .select(*equal, F.coalesce("component", "first_id").alias("component_id"))
