@@ -47,6 +47,16 @@ def test_cleaned_documents_keep_the_rest_of_their_text(spark):
     assert [tuple(r) for r in rows] == [(1, "Keep this. ! And this.", "x"), (3, None, None)]
 
 
+def test_cleaned_documents_do_not_depend_on_the_blocks(spark):
+    docs, items = cases()
+    half = " ".join(f"{x}{k}" for x in "pqr" for k in range(10))
+    docs += [(200, half + " s t u", "x"), (201, half + " s t u", None), (None, half + " and so on" * 20, "x")]
+    items += [(300 + k, " ".join(half.split()[3 * k : 3 * k + 5])) for k in range(6)]
+    d, i = spark.createDataFrame(docs, DOC), spark.createDataFrame(items, ITEM)
+    whole, dealt = (sorted(map(repr, remove_contamination(d, i, window=4, max_block_words=n).collect())) for n in (5_000_000, 10))
+    assert dealt == whole
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOC), spark.createDataFrame([], ITEM)
     assert contamination(docs, items).count() == 0

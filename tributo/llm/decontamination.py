@@ -17,12 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tributo.llm.words import BY_PUNCTUATION, Slice, slices, windows
 
 WINDOW = 10
 MAX_BLOCK_WORDS = 5_000_000
 _FILTER_BITS = 22
+_HITS = "_hit_words"  # column that carries the hits of earlier blocks
 
 
 class Windows(NamedTuple):
@@ -151,6 +153,24 @@ def contamination(
     return found.select("doc_id", "n_words", covered.alias("n_hit"), "hits", "items")
 
 
+def _cut(s: Slice, hit: np.ndarray, part: pa.RecordBatch, at: int, max_share: float) -> pa.RecordBatch:
+    """The rows of a slice without the hit words of the text in column ``at``; rows with a larger share of them are left out."""
+    upto = np.concatenate([[0], np.cumsum(hit)])
+    found = np.flatnonzero(np.diff(upto[s.cut]))
+    if not len(found):
+        return part
+    texts, keep = part.column(at).to_pylist(), np.ones(len(part), bool)
+    for k in found.tolist():
+        of_text = hit[s.cut[k] : s.cut[k + 1]]
+        keep[k] = of_text.mean() <= max_share
+        left, pieces = int(s.bounds[k]), []
+        for i, j in zip(*_runs(of_text)):
+            pieces.append(bytes(s.data[left : s.start[s.cut[k] + i]]))
+            left = int(s.end[s.cut[k] + j - 1])
+        texts[k] = b"".join([*pieces, bytes(s.data[left : s.bounds[k + 1]])]).decode()
+    return part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).filter(pa.array(keep))
+
+
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, max_block_words: int = MAX_BLOCK_WORDS,
     max_share: float = 0.5, text: str = "text", item_id: str = "item_id", item_text: str = "text",
@@ -161,31 +181,31 @@ def remove_contamination(
     ``max_share`` of the words are hit is dropped. Other documents stay as they are, also those
     without text.
     """
-    def clean(known):
+    def clean(known, last):
         def of_batches(batches):
             for b in batches:
                 at = b.schema.get_field_index(text)
                 for s in slices(b.column(at), BY_PUNCTUATION):
-                    hit, items = find_hits(s, known.value)
+                    hit, _ = find_hits(s, known.value)
                     part = b.slice(s.first, len(s.bounds) - 1)
-                    if items:
-                        texts, keep = part.column(at).to_pylist(), np.ones(len(part), bool)
-                        for k in items:
-                            of_text = hit[s.cut[k] : s.cut[k + 1]]
-                            keep[k] = of_text.mean() <= max_share
-                            left, pieces = int(s.bounds[k]), []
-                            for i, j in zip(*_runs(of_text)):
-                                pieces.append(bytes(s.data[left : s.start[s.cut[k] + i]]))
-                                left = int(s.end[s.cut[k] + j - 1])
-                            texts[k] = b"".join([*pieces, bytes(s.data[left : s.bounds[k + 1]])]).decode()
-                        part = part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
-                        part = part.filter(pa.array(keep))
-                    yield part
+                    if (before := part.schema.get_field_index(_HITS)) >= 0:
+                        for k, edges in enumerate(part.column(before).to_pylist()):
+                            for i, j in zip(edges[::2], edges[1::2]):
+                                hit[s.cut[k] + i : s.cut[k] + j] = True
+                        part = part.select([c for c in part.schema.names if c != _HITS])
+                    if last:
+                        yield _cut(s, hit, part, at, max_share)
+                    else:
+                        edges = [np.column_stack(_runs(hit[i:j])).ravel() for i, j in zip(s.cut[:-1], s.cut[1:])]
+                        yield part.append_column(_HITS, pa.array(edges, pa.list_(pa.int64())))
         return of_batches
 
-    for rows in _blocks(benchmark, item_id, item_text, max_block_words):
-        known = docs.sparkSession.sparkContext.broadcast(item_windows(rows, window))
-        docs = docs.mapInArrow(clean(known), docs.schema)
+    # Each block adds its hits in the original text to the row; the last one cuts them all.
+    known = [docs.sparkSession.sparkContext.broadcast(item_windows(rows, window)) for rows in _blocks(benchmark, item_id, item_text, max_block_words)]
+    schema = docs.schema
+    marked = StructType([*schema.fields, StructField(_HITS, ArrayType(LongType()))])
+    for k, windows_of_block in enumerate(known, 1):
+        docs = docs.mapInArrow(clean(windows_of_block, k == len(known)), schema if k == len(known) else marked)
     return docs
 
 
