@@ -14,38 +14,44 @@ def tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()) + ["\n"]
 
 
-def plain_model(texts):
-    pairs = Counter((a, b) for t in texts for a, b in zip([None, *tokens(t)], tokens(t)))
-    ends, words = Counter(b for _, b in pairs), Counter(w for t in texts for w in tokens(t))
-    d2 = _discounts(*[sum(c == k for c in pairs.values()) for k in (1, 2, 3, 4)])
-    d1 = _discounts(*[sum(c == k for c in ends.values()) for k in (1, 2, 3, 4)])
-    rest = sum(d1[min(c, 3)] for c in ends.values()) / len(pairs)
-    lower = lambda w: max(ends[w] - d1[min(ends[w], 3)], 0) / len(pairs) + rest / (len(words) + 1)
-
-    def p(a, w):
-        after = [c for (x, _), c in pairs.items() if x == a]
+def plain_model(texts, order):
+    runs = [[None] * (order - 1) + tokens(t) for t in texts]
+    counts = {order: Counter(tuple(r[k : k + order]) for r in runs for k in range(len(r) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    words = Counter(w for t in texts for w in tokens(t))
+    d = {n: _discounts(*[sum(c == k for c in x.values()) for k in (1, 2, 3, 4)]) for n, x in counts.items()}
+    rest = sum(d[1][min(c, 3)] for c in counts[1].values()) / len(counts[2])
+
+    def p(before, w):
+        n = len(before) + 1
+        c = counts[n][*before, w]
+        if n == 1:
+            return max(c - d[1][min(c, 3)], 0) / len(counts[2]) + rest / (len(words) + 1)
+        after = [c for g, c in counts[n].items() if g[:-1] == before]
         if not after:
-            return lower(w)
-        c = pairs[a, w]
-        return (max(c - d2[min(c, 3)], 0) + sum(d2[min(x, 3)] for x in after) * lower(w)) / sum(after)
+            return p(before[1:], w)
+        return (max(c - d[n][min(c, 3)], 0) + sum(d[n][min(x, 3)] for x in after) * p(before[1:], w)) / sum(after)
 
     return p, words
 
 
-def test_scores_equal_a_plain_count_and_probabilities_sum_to_one(spark):
+@pytest.mark.parametrize("order", [3, 2, 4])
+def test_scores_equal_a_plain_count_and_probabilities_sum_to_one(spark, order):
     rng = random.Random(1)
     texts = [" ".join(rng.choice("a b c d e F g É".split()) for _ in range(rng.randrange(12))) for _ in range(40)] + [None, ""]
     train_docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], SCHEMA)
-    model = train(train_docs, bucket_bytes=100)
-    p, words = plain_model(texts)
+    model = train(train_docs, order=order, bucket_bytes=100)
+    p, words = plain_model(texts, order)
     assert (model.n_words, model.n_tokens) == (len(words), sum(words.values()))
     for a in (None, "a", "unseen"):
-        assert sum(p(a, w) for w in [*words, "unseen"]) == pytest.approx(1)
+        assert sum(p((None,) * (order - 2) + (a,), w) for w in [*words, "unseen"]) == pytest.approx(1)
     asked = ["a b zz c", None, "F f", "zz zz", *texts[:9]]
     got = {r["doc_id"]: r for r in score(spark.createDataFrame([(k, t, "x") for k, t in enumerate(asked)], SCHEMA), model).collect()}
     for k, t in enumerate(asked):
         w = tokens(t)
-        assert got[k]["score"] == pytest.approx(sum(math.log10(p(a, b)) for a, b in zip([None, *w], w)))
+        r = [None] * (order - 1) + w
+        assert got[k]["score"] == pytest.approx(sum(math.log10(p(tuple(r[i : i + order - 1]), b)) for i, b in enumerate(w)))
         assert got[k]["base_score"] == pytest.approx(sum(math.log10((words[x] + 0.1) / (model.n_tokens + 0.1 * (len(words) + 1))) for x in w))
         assert (got[k]["n_tokens"], got[k]["n_known"]) == (len(w), sum(x in words for x in w))
 

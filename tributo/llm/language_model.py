@@ -1,10 +1,11 @@
-"""An interpolated modified Kneser-Ney model of word pairs, and the scores it gives to texts.
+"""An interpolated modified Kneser-Ney model of word n-grams, and the scores it gives to texts.
 
 Training counts the corpus in Spark. Words are counted by hash; a word's place among the sorted
-hashes is its number. Pairs of numbers are counted next. Each task sends one packed, sorted run of
-keys per bucket, not one row per key, and each bucket's merged arrays are written to the shared
-folder, where scoring tasks memory-map them. Buckets grow in number with the corpus, so the size of
-what one task merges stays the same.
+hashes is its number. Longer n-grams are counted length by length: the key of one is the number of
+all its words but the last, and the last word's number; its place among the sorted keys is its own
+number. Each task sends one packed, sorted run of keys per bucket, not one row per key, and each
+bucket's merged arrays are written to the shared folder, where later tasks memory-map them. Buckets
+grow in number with the corpus, so the size of what one task merges stays the same.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tributo.llm.arrays import open_array, pack, save_array, tally, unpack
 from tributo.llm.words import BY_SPACE, Slice, slices
 from tributo.session import fresh_dir
 
+ORDER = 3                 # words of the longest n-grams
 BUCKET_BYTES = 16 << 20   # training text per bucket
 _FLUSH = 6_000_000        # keys that a task gathers before it sends them
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the word hashes
@@ -75,21 +77,35 @@ class LanguageModel:
     """Where a trained model's arrays lie, and the few numbers that hold for all of it."""
 
     folder: str
+    order: int
     buckets: int
-    offsets: np.ndarray        # number of the first word of each bucket of hashes; then of all words
     n_tokens: int
-    n_pairs: int               # distinct
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    rest: float                # probability that the word level leaves to the uniform one
+    offsets: dict[int, np.ndarray]     # by length: number of the first n-gram of each bucket; then of all
+    discounts: dict[int, np.ndarray]   # by length
+    rest: float = 1.0                  # probability that the word level leaves to the uniform one
+
+    def size(self, n: int) -> int:
+        """How many distinct n-grams there are; as a number, it stands for the begin of a text."""
+        return int(self.offsets[n][-1])
 
     @property
     def n_words(self) -> int:
-        return int(self.offsets[-1])
+        return self.size(1)
+
+    def per_bucket(self, n: int) -> int:
+        """How many beginnings, by number, a bucket of n-grams covers; for words, how many words."""
+        return self.size(max(1, n - 1)) // self.buckets + 1
+
+    def keys(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return before.astype(np.uint64) << np.uint64(self.n_words.bit_length()) | word.astype(np.uint64)
 
-    def per_bucket(self) -> int:
-        """How many words, by number, a bucket of pairs or of word statistics covers."""
-        return self.n_words // self.buckets + 1
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers that keys are made of."""
+        bits = self.n_words.bit_length()
+        return (keys >> np.uint64(bits)).astype(np.int64), (keys & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+    def bucket(self, n: int, keys: np.ndarray) -> np.ndarray:
+        return ((self.split(keys)[0] if n > 1 else keys.astype(np.int64)) // self.per_bucket(n)).astype(np.int32)
 
 
 def _hash_bucket(buckets: int):
@@ -121,7 +137,7 @@ class _Lookup:
 
     def take(self, name: str, bucket_of: np.ndarray, at: np.ndarray, dtype) -> np.ndarray:
         """Values at places within buckets; 0 where the place is -1. Buckets must rise."""
-        out = np.zeros(len(at), np.int64)
+        out = np.zeros(len(at), np.uint64 if dtype is np.uint64 else np.int64)
         first = np.flatnonzero(np.diff(bucket_of, prepend=-1))
         for i, j in zip(first, np.append(first[1:], len(at))):
             ok = at[i:j] >= 0
@@ -135,7 +151,31 @@ class _Lookup:
         buckets = _hash_bucket(self.model.buckets)(keys)
         at = self.search("words", keys, buckets)
         counts = self.take("word-counts", buckets, at, np.int64)
-        return np.where(at >= 0, at + self.model.offsets[buckets], -1)[back], counts[back]
+        return np.where(at >= 0, at + self.model.offsets[1][buckets], -1)[back], counts[back]
+
+    def find(self, n: int, before: np.ndarray, word: np.ndarray, counted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each n-gram, or -1, and its count if that is asked for."""
+        known = (before >= 0) & (word >= 0)
+        keys, back = np.unique(self.model.keys(before[known], word[known]), return_inverse=True)
+        buckets = self.model.bucket(n, keys)
+        at = self.search(f"grams-{n}", keys, buckets)
+        number, count = np.full(len(word), -1, np.int64), np.zeros(len(word), np.int64)
+        number[known] = np.where(at >= 0, at + self.model.offsets[n][buckets], -1)[back]
+        if counted:
+            count[known] = self.take(f"counts-{n}", buckets, at, np.uint32)[back]
+        return number, count
+
+    def without_first(self, n: int, numbers: np.ndarray) -> np.ndarray:
+        """The numbers of n-grams' last n - 1 words."""
+        m = self.model
+        numbers, back = np.unique(numbers, return_inverse=True)
+        inner = numbers < m.size(n)
+        bucket = np.searchsorted(m.offsets[n], numbers[inner], "right") - 1
+        keys = self.take(f"grams-{n}", bucket, numbers[inner] - m.offsets[n][bucket], np.uint64)
+        before, word = m.split(keys)
+        out = np.full(len(numbers), m.size(n - 1), np.int64)
+        out[inner] = word if n == 2 else self.find(n - 1, self.without_first(n - 1, before), word)[0]
+        return out[back]
 
 
 def _with_ends(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,16 +185,72 @@ def _with_ends(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, cut, cut[:-1]
 
 
-def _pair_keys(numbers: np.ndarray, begins: np.ndarray, n_words: int) -> np.ndarray:
-    """Each token's number behind that of the token before it; texts begin after a mark of its own."""
+def _before(numbers: np.ndarray, begins: np.ndarray, mark: int) -> np.ndarray:
+    """The number that stands before each token; texts begin after a mark of their own."""
     before = np.empty_like(numbers)
     before[1:] = numbers[:-1]
-    before[begins] = n_words
-    return before.astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64) & np.uint64(0xFFFFFFFF)
+    before[begins] = mark
+    return before
+
+
+def _save_counts(model: LanguageModel, n: int, bucket: int, keys: np.ndarray, counts: np.ndarray) -> list[int]:
+    """Saves the counts of a bucket's n-grams and what follows each of their beginnings; returns the counts' classes."""
+    width = model.per_bucket(n)
+    save_array(model.folder, f"counts-{n}-{bucket}", counts.astype(np.uint32))
+    first = model.split(keys)[0] - bucket * width
+    save_array(model.folder, f"followed-{n}-{bucket}", np.bincount(first, counts, width).astype(np.int64))
+    for k in (1, 2, 3):
+        of_class = first[counts == k] if k < 3 else first[counts >= 3]
+        save_array(model.folder, f"followers-{n}-{k}-{bucket}", np.bincount(of_class, minlength=width).astype(np.uint32))
+    return _classes(counts)
+
+
+def _count_ngrams(texts: DataFrame, model: LanguageModel, n: int) -> DataFrame:
+    """Saves all n-grams; returns, in runs, how many different words stand before each one's last n - 1 words."""
+    def count(batches):
+        look = _Lookup(model)
+
+        def parts():
+            for b in batches:
+                for s in slices(b.column(0), BY_SPACE):
+                    hashes, _, begins = _with_ends(s)
+                    words = numbers = look.word_numbers(hashes)[0]
+                    for k in range(2, n):
+                        numbers = look.find(k, _before(numbers, begins, model.size(k - 1)), words)[0]
+                    yield model.keys(_before(numbers, begins, model.size(n - 1)), words)
 
+        yield from _gathered(parts(), lambda keys: model.bucket(n, keys))
 
-def train(docs: DataFrame, *, text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> LanguageModel:
-    """Counts all texts of ``docs`` (null: empty) into a model in the shared folder."""
+    def save(table: pa.Table) -> pa.Table:
+        bucket, keys, counts = _merged(table)
+        save_array(model.folder, f"grams-{n}-{bucket}", keys)
+        # Only the longest n-grams count as often as they occur; others, by the words before them.
+        classes = _save_counts(model, n, bucket, keys, counts) if n == model.order else [0] * 4
+        before, word = model.split(keys)
+        ends, counts = tally(word.astype(np.uint64) if n == 2 else model.keys(_Lookup(model).without_first(n - 1, before), word))
+        rows = pa.Table.from_batches(_send(ends, counts, model.bucket(n - 1, ends)))
+        more = len(rows) - 1
+        return rows.append_column("own", pa.array([bucket] * len(rows), pa.int32())) \
+            .append_column("grams", pa.array([len(keys)] + [0] * more, pa.int64())) \
+            .append_column("classes", pa.array([classes] + [[0] * 4] * more, pa.list_(pa.int64())))
+
+    texts.mapInArrow(count, _RUN).groupBy("bucket") \
+        .applyInArrow(save, f"{_RUN}, own int, grams long, classes array<long>").write.parquet(f"{model.folder}/ends-{n}")
+    ends = texts.sparkSession.read.parquet(f"{model.folder}/ends-{n}")
+    sizes, classes = np.zeros(model.buckets, np.int64), np.zeros(4, np.int64)
+    for r in ends.where("grams > 0").select("own", "grams", "classes").collect():
+        sizes[r["own"]] = r["grams"]
+        classes += r["classes"]
+    model.offsets[n] = np.concatenate([[0], np.cumsum(sizes)])
+    if n == model.order:
+        model.discounts[n] = _discounts(*classes.tolist())
+    return ends.select("bucket", "keys", "counts")
+
+
+def train(docs: DataFrame, *, order: int = ORDER, text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> LanguageModel:
+    """Counts all texts of ``docs`` (null: empty) into a model of up to ``order`` words, two at least, in the shared folder."""
+    if order < 2:
+        raise ValueError("a model needs n-grams of two words at least")
     spark = docs.sparkSession
     folder = fresh_dir(spark, "language-model")
     texts = docs.select(F.col(text).cast("string").alias("text"))
@@ -176,89 +272,61 @@ def train(docs: DataFrame, *, text: str = "text", bucket_bytes: int = BUCKET_BYT
     sizes = np.zeros(buckets, np.int64)
     for r in found:
         sizes[r["bucket"]] = r["words"]
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    if offsets[-1] >= 1 << 32:
-        raise ValueError("pairs of word numbers hold 32 bits each; this corpus has more distinct words")
-    none = np.zeros(4)
-    model = LanguageModel(folder, buckets, offsets, sum(r["tokens"] for r in found), 0, none, none, 1.0)
+    model = LanguageModel(folder, order, buckets, sum(r["tokens"] for r in found), {1: np.concatenate([[0], np.cumsum(sizes)])}, {})
     if not model.n_words:
         return model
-    width = model.per_bucket()
-
-    def count_pairs(batches):
-        look = _Lookup(model)
-
-        def parts():
-            for b in batches:
-                for s in slices(b.column(0), BY_SPACE):
-                    hashes, _, begins = _with_ends(s)
-                    yield _pair_keys(look.word_numbers(hashes)[0], begins, model.n_words)
-
-        yield from _gathered(parts(), lambda keys: ((keys >> np.uint64(32)) // np.uint64(width)).astype(np.int32))
 
-    def save_pairs(table: pa.Table) -> pa.Table:
-        """Saves a bucket's pairs and what its first words need; sends on how many pairs end in each word."""
-        bucket, keys, counts = _merged(table)
-        save_array(folder, f"pairs-{bucket}", keys)
-        save_array(folder, f"pair-counts-{bucket}", counts.astype(np.uint32))
-        first = (keys >> np.uint64(32)).astype(np.int64) - bucket * width
-        save_array(folder, f"followed-{bucket}", np.bincount(first, counts, width).astype(np.int64))
-        for k in (1, 2, 3):
-            of_class = first[counts == k] if k < 3 else first[counts >= 3]
-            save_array(folder, f"followers-{k}-{bucket}", np.bincount(of_class, minlength=width).astype(np.uint32))
-        ends, n = tally(keys & np.uint64(0xFFFFFFFF))
-        rows = pa.Table.from_batches(_send(ends, n, (ends // np.uint64(width)).astype(np.int32)))
-        return rows.append_column("classes", pa.array([_classes(counts)] + [[0] * 4] * (len(rows) - 1), pa.list_(pa.int64()))) \
-            .append_column("pairs", pa.array([len(keys)] + [0] * (len(rows) - 1), pa.int64()))
-
-    texts.mapInArrow(count_pairs, _RUN).groupBy("bucket") \
-        .applyInArrow(save_pairs, f"{_RUN}, classes array<long>, pairs long").write.parquet(f"{folder}/ends")
-    ends = spark.read.parquet(f"{folder}/ends")
-    sums = lambda df: [x or 0 for x in df.agg(*[F.sum(F.col("classes")[k]) for k in range(4)]).first()]
-    model.pair_discounts = _discounts(*sums(ends))
-    model.n_pairs = ends.agg(F.sum("pairs")).first()[0]
+    def save_inner(n: int):
+        def save(table: pa.Table) -> pa.Table:
+            return pa.table({"classes": pa.array([_save_counts(model, n, *_merged(table))], pa.list_(pa.int64()))})
+        return save
 
     def save_ends(table: pa.Table) -> pa.Table:
         bucket, keys, counts = _merged(table)
+        width = model.per_bucket(1)
         dense = np.zeros(width, np.uint32)
         dense[keys.astype(np.int64) - bucket * width] = counts
         save_array(folder, f"preceded-{bucket}", dense)
         more = int(np.count_nonzero(counts >= 3))
         return pa.table({"classes": pa.array([_classes(counts)], pa.list_(pa.int64())), "more": [more]})
 
-    found = ends.select("bucket", "keys", "counts").groupBy("bucket").applyInArrow(save_ends, "classes array<long>, more long").collect()
-    classes = np.sum([r["classes"] for r in found], axis=0)
-    model.word_discounts = d = _discounts(*classes.tolist())
-    model.rest = float(d[1] * classes[0] + d[2] * classes[1] + d[3] * sum(r["more"] for r in found)) / model.n_pairs
+    for n in range(2, order + 1):
+        if model.size(n - 1).bit_length() + model.n_words.bit_length() > 64:
+            raise ValueError(f"keys of {n} words hold 64 bits; this corpus has too many different ones")
+        ends = _count_ngrams(texts, model, n)
+        if n > 2:
+            found = ends.groupBy("bucket").applyInArrow(save_inner(n - 1), "classes array<long>").collect()
+            model.discounts[n - 1] = _discounts(*np.sum([r["classes"] for r in found], axis=0).tolist())
+            continue
+        found = ends.groupBy("bucket").applyInArrow(save_ends, "classes array<long>, more long").collect()
+        classes = np.sum([r["classes"] for r in found], axis=0)
+        model.discounts[1] = d = _discounts(*classes.tolist())
+        model.rest = float(d[1] * classes[0] + d[2] * classes[1] + d[3] * sum(r["more"] for r in found)) / model.size(2)
     return model
 
 
-def _probabilities(look: _Lookup, numbers: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The model's probability of each token after the one before it."""
+def _probabilities(look: _Lookup, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The model's probability of each token after those before it."""
     m = look.model
     uniform = 1 / (m.n_words + 1)
     if not m.n_words:
-        return np.full(len(numbers), uniform)
-    width = m.per_bucket()
-    keys, back = np.unique(_pair_keys(numbers, begins, m.n_words), return_inverse=True)
-    before, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    unknown = (1 << 32) - 1  # what -1 becomes in a key
-
-    words, spot = np.unique(word, return_inverse=True)
-    preceded = look.take("preceded", words // width, np.where(words < unknown, words % width, -1), np.uint32)
-    own = np.maximum(preceded - m.word_discounts[np.minimum(preceded, 3)], 0) / m.n_pairs + m.rest * uniform
-    lower = own[spot]
-
-    heads, spot = np.unique(before, return_inverse=True)
-    bucket, at = heads // width, np.where(heads < unknown, heads % width, -1)
-    total = look.take("followed", bucket, at, np.int64)
-    left = sum(m.pair_discounts[k] * look.take(f"followers-{k}", bucket, at, np.uint32) for k in (1, 2, 3))
-    total, left = total[spot], left[spot]
-    at = look.search("pairs", keys, before // width)
-    count = look.take("pair-counts", before // width, at, np.uint32)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        p = (np.maximum(count - m.pair_discounts[np.minimum(count, 3)], 0) + left * lower) / total
-    return np.where(total > 0, p, lower)[back]
+        return np.full(len(words), uniform)
+    keys, back = np.unique(words, return_inverse=True)
+    width = m.per_bucket(1)
+    preceded = look.take("preceded", keys // width, np.where(keys >= 0, keys % width, -1), np.uint32)
+    p = (np.maximum(preceded - m.discounts[1][np.minimum(preceded, 3)], 0) / m.size(2) + m.rest * uniform)[back]
+
+    numbers = words
+    for n in range(2, m.order + 1):
+        before, d, width = _before(numbers, begins, m.size(n - 1)), m.discounts[n], m.per_bucket(n)
+        numbers, count = look.find(n, before, words, counted=True)
+        heads, back = np.unique(before, return_inverse=True)
+        bucket, at = heads // width, np.where(heads >= 0, heads % width, -1)
+        total = look.take(f"followed-{n}", bucket, at, np.int64)[back]
+        left = sum(d[k] * look.take(f"followers-{n}-{k}", bucket, at, np.uint32) for k in (1, 2, 3))[back]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            p = np.where(total > 0, (np.maximum(count - d[np.minimum(count, 3)], 0) + left * p) / total, p)
+    return p
 
 
 def score(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
