@@ -34,13 +34,13 @@ def random_odd(n: int, seed: int) -> np.ndarray:
 
 
 class Splitter:
-    """A rule for words: which ASCII bytes separate them. A-Z count as a-z."""
+    """A rule for words: which ASCII bytes separate them. A-Z count as a-z unless ``fold`` is off."""
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, fold: bool = True):
         apart = np.zeros(256, bool)
         apart[list(separators)] = True
         lower = np.arange(256)
-        lower[65:91] += 32
+        lower[65:91] += 32 * fold
         self.inside = ~apart
         self.lower = lower.astype(np.uint8)
         self.value = np.where(self.inside, random_odd(256, 7)[lower], np.uint64(0))
@@ -48,6 +48,8 @@ class Splitter:
 
 #: Words are runs of anything but a space or the control characters 9 to 13.
 BY_SPACE = Splitter(bytes([32, *range(9, 14)]))
+#: The same words, with capitals and small letters apart.
+BY_SPACE_EXACT = Splitter(bytes([32, *range(9, 14)]), fold=False)
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
 BY_PUNCTUATION = Splitter(bytes(c for c in range(128) if not chr(c).isalnum()))
 
