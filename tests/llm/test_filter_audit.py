@@ -3,7 +3,7 @@ from collections import Counter
 from itertools import permutations
 
 from tests.conftest import data_dir
-from tributo.llm.filter_audit import document_filter_audit, document_term_matrix, matrix_rows
+from tributo.llm.filter_audit import document_filter_audit, document_term_matrix, learn_dictionary, matrix_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -48,19 +48,19 @@ def test_audit_equals_filters_run_one_by_one(spark, tmp_path):
 def test_matrix_holds_every_count_under_one_dictionary(spark):
     texts = ["b a a", None, "", "B\ta", "a " * 5000 + "b", "x" * 300_000, " \n"]
     docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "words long, text string, starts int").repartition(3)
-    matrix, dictionary = document_term_matrix(docs)
-    terms = {r["term"] for r in dictionary.collect()}
-    assert terms == set(range(4))
+    dictionary = learn_dictionary(docs)
+    assert len(dictionary) == 4
     rows = {}
-    for shard in matrix.collect():
+    for shard in document_term_matrix(docs, dictionary).collect():
         for k, d in enumerate(shard["documents"]):
             cut = slice(*shard["starts"][k : k + 2])
             rows[d["words"]] = dict(zip(shard["terms"][cut], shard["counts"][cut]))
     a, = [t for t, n in rows[4].items() if n == 5000]
     b, = set(rows[4]) - {a}
+    assert set().union(*rows.values()) == set(range(4))
     assert rows[0] == {a: 2, b: 1} and rows[3].keys() - {a} and b not in rows[3] and rows[1] == rows[2] == rows[6] == {} and list(rows[5].values()) == [1]
     docs = docs.selectExpr("words AS id", "text", "starts AS words")
-    sums = {r["id"]: (r["words"], r["distinct_words"]) for r in matrix_rows(document_term_matrix(docs)[0]).collect()}
+    sums = {r["id"]: (r["words"], r["distinct_words"]) for r in matrix_rows(document_term_matrix(docs, dictionary)).collect()}
     assert sums == {0: (3, 2), 1: (0, 0), 2: (0, 0), 3: (2, 2), 4: (5001, 2), 5: (1, 1), 6: (0, 0)}
 
 

@@ -1,81 +1,124 @@
 """Shows how document filters overlap: what each removes in every order in which they can run.
 
-Word counts come from a sparse document-term matrix. Texts are counted in shards of about two
-megabytes, each with a vocabulary of its own; the vocabularies make up one dictionary, which numbers
-all words, and each shard takes its words' numbers from there. A row's sum is a document's number of words, its entries that
-are not zero are the different ones.
+Word counts come from a sparse document-term matrix. One dictionary numbers all words; it is the sorted
+array of their hashes, in files that tasks memory-map. Texts are counted in shards of about two
+megabytes, as compressed sparse rows. A row's sum is a document's number of words, its entries that are
+not zero are the different ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributo.llm.arrays import open_array, pack, save_array, unpack
 from tributo.llm.words import BY_SPACE_EXACT, slices
 from tributo.session import fresh_dir
 
-_BUCKETS = 4096      # ranges of hashes in which the dictionary is numbered
-
-
-def _count_shards(batches):
-    """(shard, documents, starts, at, counts, vocabulary) for each slice of texts, the last column."""
-    number = TaskContext.get().partitionId() << 32
-    for b in batches:
-        for s in slices(b.column(b.num_columns - 1), BY_SPACE_EXACT):
-            n = len(s.bounds) - 1
-            row = np.repeat(np.arange(n), np.diff(s.cut))
-            order = np.lexsort((s.hash, row))
-            row, word = row[order], s.hash[order]
-            first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(word, prepend=np.uint64(0)) != 0))
-            vocabulary, at = np.unique(word[first], return_inverse=True)
-            documents = pa.StructArray.from_arrays(b.slice(s.first, n).columns[:-1], b.schema.names[:-1])
-            lists = [documents, np.searchsorted(row[first], np.arange(n + 1)).astype(np.int32), at.astype(np.int32),
-                     np.diff(first, append=len(row)).astype(np.int32), vocabulary.view(np.int64)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number])] + [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x)) for x in lists],
-                ["shard", "documents", "starts", "at", "counts", "vocabulary"])
-            number += 1
-
-
-def document_term_matrix(docs: DataFrame, *, text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The documents' words as compressed sparse rows, in shards, and the dictionary of all words.
-
-    A shard is (documents, starts, terms, counts): its documents with all columns but the text, where
-    each one's entries start, and the entries' words and counts. The dictionary is (term, hash, shards).
-    Words are runs of anything but a space or the control characters 9 to 13, told apart by 64-bit
-    hashes with capitals and small letters apart. A null text has no words.
+_PART = 1 << 20      # words of one file of the dictionary, about
+
+
+@dataclass
+class Dictionary:
+    """All words of a corpus, told apart by 64-bit hashes; a word's number is its place among them."""
+
+    folder: str
+    bits: int              # the first bits of a hash say which file holds it
+    offsets: np.ndarray    # words before each file
+
+    def __len__(self) -> int:
+        return int(self.offsets[-1])
+
+    def numbers(self, hashes: np.ndarray, opened: dict[int, np.ndarray]) -> np.ndarray:
+        """The words' numbers, -1 for an unknown word. ``hashes`` rise; ``opened`` keeps the files for the next call."""
+        out = np.full(len(hashes), -1, np.int64)
+        part = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        cut = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        for i, j in zip(cut[:-1], cut[1:]):
+            k = int(part[i])
+            if k not in opened:
+                opened[k] = open_array(self.folder, str(k), np.uint64)
+            if len(opened[k]):
+                at = np.minimum(np.searchsorted(opened[k], hashes[i:j]), len(opened[k]) - 1)
+                out[i:j] = np.where(opened[k][at] == hashes[i:j], self.offsets[k] + at, -1)
+        return out
+
+
+def learn_dictionary(docs: DataFrame, *, text: str = "text") -> Dictionary:
+    """Numbers all words of all texts: runs of anything but a space or the control characters 9 to 13.
+
+    Capitals and small letters are apart. A null text has no words.
     """
-    spark, work = docs.sparkSession, fresh_dir(docs.sparkSession, "terms")
+    spark, work = docs.sparkSession, fresh_dir(docs.sparkSession, "dictionary")
+    texts = docs.select(F.col(text).cast("string").alias("text"))
+    # A word and the space after it take two bytes at least.
+    bits = max(1, ((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (16 * _PART)).bit_length())
+
+    def different(batches):
+        """The words of a task, each once among a few million, packed by the file that they belong to."""
+        held = []
+        for b in batches:
+            for s in slices(b.column(0), BY_SPACE_EXACT):
+                held.append(np.unique(s.hash))
+                if sum(map(len, held)) > 4 * _PART:
+                    yield found(held)
+                    held = []
+        if held:
+            yield found(held)
+
+    def found(held):
+        words = np.unique(np.concatenate(held))
+        part = (words >> np.uint64(64 - bits)).astype(np.int32)
+        cut = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        return pa.RecordBatch.from_arrays([pa.array(part[cut[:-1]]), pa.array([pack(words[i:j]) for i, j in zip(cut, cut[1:])], pa.binary())], ["part", "words"])
+
+    def save(group: pa.Table) -> pa.Table:
+        part = group.column("part")[0].as_py()
+        words = np.unique(np.concatenate([unpack(w.as_py()) for w in group.column("words")]))
+        save_array(work, str(part), words)
+        return pa.table({"part": pa.array([part], pa.int32()), "size": [len(words)]})
+
+    sizes = np.zeros(1 << bits, np.int64)
+    for r in texts.mapInArrow(different, "part int, words binary").groupBy("part").applyInArrow(save, "part int, size long").collect():
+        sizes[r["part"]] = r["size"]
+    return Dictionary(work, bits, np.append(0, np.cumsum(sizes)))
+
+
+def document_term_matrix(docs: DataFrame, dictionary: Dictionary, *, text: str = "text", characters: Mapping[str, bytes] = {}) -> DataFrame:
+    """The documents' words as compressed sparse rows, in shards (documents, starts, terms, counts).
+
+    A shard holds its documents with all columns but the text, where each one's entries start, and the
+    entries' words, by their numbers in the dictionary, with their counts. Documents also get a column
+    for each set of ``characters``: how many of these bytes the text has.
+    """
+    sets = [np.isin(np.arange(256), list(c)) for c in characters.values()]
+
+    def of_batches(batches):
+        opened = {}
+        for b in batches:
+            for s in slices(b.column(b.num_columns - 1), BY_SPACE_EXACT):
+                n = len(s.bounds) - 1
+                vocabulary, word = np.unique(s.hash, return_inverse=True)
+                # Text and word in one number: they order and tell apart the entries.
+                entry, counts = np.unique(np.repeat(np.arange(n), np.diff(s.cut)) * len(vocabulary) + word, return_counts=True)
+                row, word = np.divmod(entry, max(len(vocabulary), 1))
+                held = [np.append(0, np.cumsum(c[s.data]))[s.bounds] for c in sets]
+                documents = pa.StructArray.from_arrays([*b.slice(s.first, n).columns[:-1], *(pa.array(np.diff(h)) for h in held)], [*others, *characters])
+                starts = np.searchsorted(row, np.arange(n + 1)).astype(np.int32)
+                lists = [documents, pa.array(starts), pa.array(dictionary.numbers(vocabulary, opened)[word]), pa.array(counts.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists], ["documents", "starts", "terms", "counts"])
+
     others = [c for c in docs.columns if c != text]
-    fields = docs.select(F.array(F.struct(*others)).alias("documents")).schema["documents"].dataType.simpleString()
-    counted = docs.select(*others, F.col(text).cast("string").alias(text)).mapInArrow(
-        _count_shards, f"shard long, documents {fields}, starts array<int>, at array<int>, counts array<int>, vocabulary array<long>")
-    counted.write.parquet(f"{work}/counted")
-    counted = spark.read.parquet(f"{work}/counted")
-
-    words = counted.select(F.explode("vocabulary").alias("hash")).groupBy("hash").agg(F.count("*").alias("shards"))
-    words.withColumn("bucket", F.shiftrightunsigned("hash", 64 - _BUCKETS.bit_length() + 1).cast("int")).write.parquet(f"{work}/words")
-    words = spark.read.parquet(f"{work}/words")
-    earlier = F.sum("size").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-    # One row for each bucket, so at most _BUCKETS.
-    offsets = words.groupBy("bucket").agg(F.count("*").alias("size")).select("bucket", F.coalesce(earlier, F.lit(0)).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("hash")) - 1
-    dictionary = words.withColumn("place", place).join(F.broadcast(offsets), "bucket").select((F.col("offset") + F.col("place")).alias("term"), "hash", "shards")
-    dictionary.write.parquet(f"{work}/dictionary")
-    dictionary = spark.read.parquet(f"{work}/dictionary")
-
-    numbered = counted.select("shard", F.posexplode("vocabulary").alias("at", "hash")).join(dictionary, "hash")
-    numbered = numbered.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("at", "term"))).alias("numbers"))
-    matrix = counted.drop("vocabulary").join(numbered, "shard", "left").select(
-        "documents", "starts", F.transform("at", lambda k: F.get("numbers.term", k)).alias("terms"), "counts")
-    matrix.write.parquet(f"{work}/matrix")
-    return spark.read.parquet(f"{work}/matrix"), dictionary
+    fields = docs.select(F.array(F.struct(*others, *[F.lit(0).cast("long").alias(c) for c in characters])).alias("documents")).schema["documents"].dataType.simpleString()
+    return docs.select(*others, F.col(text).cast("string").alias(text)).mapInArrow(
+        of_batches, f"documents {fields}, starts array<int>, terms array<long>, counts array<int>")
 
 
 def matrix_rows(matrix: DataFrame) -> DataFrame:
@@ -143,12 +186,13 @@ def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
     ``#$%&*|``. E: the text of a document with a smaller id. Of documents with one text and id, all but one fail E.
     """
     docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
-    text = F.coalesce("text", F.lit(""))
-    marked = docs.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"),
-        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.char_length(text)).alias("C"), text.rlike("[#$%&*|]").alias("D"), "text",
+    marked = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"), "text")
+    # In UTF-8 the bytes 128 to 191 go on with a character, all others begin one.
+    characters = {"length": bytes([*range(128), *range(192, 256)]), "capitals": bytes(range(65, 91)), "symbols": b"#$%&*|"}
+    rows = matrix_rows(document_term_matrix(marked, learn_dictionary(docs), characters=characters)).select(
+        "doc_id", "part", "digest", (F.col("words") < 200).alias("A"), (100 * F.col("distinct_words") < 50 * F.col("words")).alias("B"),
+        (100 * F.col("capitals") > 2 * F.col("length")).alias("C"), (F.col("symbols") > 0).alias("D"),
     )
-    rows = matrix_rows(document_term_matrix(marked)[0]).withColumn("A", F.col("words") < 200).withColumn("B", 100 * F.col("distinct_words") < 50 * F.col("words"))
     rows = rows.join(labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic")), "doc_id", "left")
     # Copies of a text are counted before they meet; of all groups with that text, the one with the smallest id holds the original.
     alike = rows.groupBy("digest", "part", "A", "B", "C", "D", "good", "toxic").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
