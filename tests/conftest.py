@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tributo.session import prepare
-from tributo.sources.schemas import MODEL_TABLES
+from tributo.sources.schemas import TABLE_DDL
 
 
 def data_dir(scale: str) -> str:
@@ -39,7 +39,7 @@ def spark():
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in MODEL_TABLES:
+    for name in TABLE_DDL:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import random
+import re
 import tempfile
 from collections import Counter
 
@@ -15,7 +18,11 @@ from tests.conftest import assert_same_rows, data_dir, normalized_rows, spark_ro
 from tributo.operators import alerts as ops
 from tributo.plans import alerts as plans
 from tributo.sources import alert_csv
-from tributo.sources.alert_landing import listed_ids, select_alert_ids
+from tributo.operators.payload_profile import fields_of
+from tributo.operators.reconciliation import order_balances
+from tributo.plans import exposure
+from tributo.sources.tables import load_table
+from tributo.sources.alert_landing import body_outcome, listed_ids, select_alert_ids
 
 SCALES = ["sf0.01", "odd"]
 
@@ -290,6 +297,85 @@ def test_instants_need_a_date_and_numbers_are_written_plainly(spark):
 
     times = spark.createDataFrame([("12:30:00",), ("2025-01-02T03:04:05Z",), ("",), (None,)], "t string")
     assert [r[0] is not None for r in times.select(iso_instant("t")).collect()] == [False, True, False, False]
-    numbers = {12345678.9: "12345678.9", 1e7: "10000000.0", 0.5: "0.5", 49982.05: "49982.05", -2.5e9: "-2500000000.0"}
+    numbers = {12345678.9: "12345678.9", 1e7: "10000000.0", 0.5: "0.5", 49982.05: "49982.05", -2.5e9: "-2500000000.0",
+               0.00012345678901234: "0.00012345678901234", 1e-13: "0.0000000000001", -1.5e-4: "-0.00015", 12345678901.234567: "12345678901.234568", 2.5e20: "250000000000000000000.0"}
     df = spark.createDataFrame([(x,) for x in numbers], "x double").select("x", plain_number(F.col("x")))
     assert {r[0]: r[1] for r in df.collect()} == numbers
+    assert all(float(text) == x for x, text in numbers.items())
+
+
+def test_text_in_a_body_never_passes_for_its_end(spark):
+    # Made-up bodies that try to close the envelope which they are parsed in.
+    bodies = {'{"a":1}': "ok", ' {"a":1} ': "ok", '{"a":1},"end"] x': "malformed", '{"a":1},"x"],["x"': "malformed", '{"a":1} {"b":2}': "malformed", '{"a":1},2': "malformed"}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", body_outcome("body").alias("outcome")).collect()
+    assert {r.body: r.outcome for r in rows} == bodies
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_discrepancies_without_alert(spark, scale, reference):
+    balances = order_balances(*[load_table(spark, data_dir(scale), t) for t in ("purchase_order", "payment", "invoice")]).where("is_discrepant = 1").collect()
+    raised = set()
+    for a in (dict(zip(ref.FIELDS, r)) for r in reference[scale]["alerts"]):
+        if a["order_id"] and re.fullmatch("O[0-9]+", a["order_id"]):
+            raised.add((int(a["order_id"][1:]), a["type_of_alert"]))
+    want = {(b.order_id, t) for b in balances for t in ["INVOICE_AMOUNT_MISMATCH" if b.has_issued_invoice else "MISSING_INVOICE"] if (b.order_id, t) not in raised}
+    got = [(r.order_id, r.expected_alert) for r in plans.discrepancies_without_alert(spark, data_dir(scale)).collect()]
+    assert len(got) == len(want) and set(got) == want and 0 < len(want)
+
+
+def test_only_an_alert_of_the_fitting_type_covers_an_order(spark):
+    balances = spark.createDataFrame([(k, None, 1, 5, 0, 5, k > 2, int(k < 6)) for k in range(1, 7)],
+                                     "order_id long, order_date date, seller_id long, total_paid int, total_invoiced int, abs_diff int, has_issued_invoice boolean, is_discrepant int")
+    alerts = spark.createDataFrame([("MISSING_INVOICE", "O1"), ("INVOICE_AMOUNT_MISMATCH", "O2"), ("INVOICE_AMOUNT_MISMATCH", "O003"), ("INVOICE_AMOUNT_MISMATCH", "O4x"),
+                                    ("INVOICE_AMOUNT_MISMATCH", "O5\n"), (None, None), ("MISSING_INVOICE", "O" + "9" * 40)], "type_of_alert string, order_id string")
+    assert {r.order_id for r in ops.discrepancies_without_alert(balances, alerts).collect()} == {2, 4, 5}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_payload_profile(spark, scale, reference):
+    want, times = Counter(), {}
+    fetched = {(r.alert_id, r.attempt): r.fetched_at for r in load_table(spark, data_dir(scale), "alert_responses").where("http_status = 200").collect()}
+
+    def walk(value, path):
+        if path:
+            yield path, {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(value), "number")
+        if isinstance(value, dict):
+            for k, v in value.items():
+                yield from walk(v, f"{path}.{k}" if path else k)
+        if isinstance(value, list):
+            for v in value:
+                yield from walk(v, f"{path}[]")
+
+    for alert, (outcome, attempt, body) in reference[scale]["resolved"].items():
+        for field in set(walk(json.loads(body), "")) if outcome == "ok" else ():
+            want[field] += 1
+            times.setdefault(field, []).append(fetched[alert, attempt])
+    got = {(r.path, r.json_type): (r.alerts, r.first_seen, r.last_seen) for r in plans.alert_payload_profile(spark, data_dir(scale)).collect()}
+    assert got.keys() == want.keys() and {f: g[0] for f, g in got.items()} == want
+    assert sum(got[f][1:] != (min(t), max(t)) for f, t in times.items()) <= 1
+
+
+def test_fields_of_nested_payloads():
+    assert fields_of('{"a": [[1, {"b.c": null}], true], "": {"\\u00e9": 1.5}}') == {
+        ("a", "array"), ("a[]", "array"), ("a[]", "boolean"), ("a[][]", "number"), ("a[][]", "object"), ("a[][].b.c", "null"), ("", "object"), (".é", "number")}
+
+
+def test_stored_exposures_answer_any_period(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [(f"2025-{m:02}-10T00:00:00Z", rng.lognormvariate(5, 2)) for m in (1, 2, 3, 7) for _ in range(4000 if m != 7 else 3)] + [("", 1.0), ("2025-01-01", None)]
+    alerts = spark.createDataFrame(rows, "creation_date string, monetary_exposure double")
+    early = F.col("creation_date") < "2025-02-05"
+    path = str(tmp_path)
+    assert exposure.add_exposures(spark, path, alerts.where(~early), "late months") and exposure.add_exposures(spark, path, alerts.where(early), "early months")
+    assert not exposure.add_exposures(spark, path, alerts.where(early), "early months")
+    log = {r.batch_id: r.parts for r in exposure.summary_store(spark, path).log().collect()}
+    assert log["early months"] == ["2025-01-01"]
+    got = exposure.exposure_by_period(exposure.summary_store(spark, path).read()).collect()
+    assert len(got) == 12
+    for r in got:
+        months = {(r.month.month - k) for k in range(r.months_covered)}
+        xs = sorted(x for d, x in rows if x is not None and d and int(d[5:7]) in months)
+        assert r.alerts == len(xs)
+        for p, q in exposure.PERCENTILES.items():
+            below, upto = sum(x < r[p] for x in xs), sum(x <= r[p] for x in xs)
+            assert below - max(0.01 * len(xs), 1) <= q * len(xs) <= upto + max(0.01 * len(xs), 1)

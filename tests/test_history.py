@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import json
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from tests.conftest import (
     spark_rows,
 )
 from tributo.operators import history
+from tributo.operators.sale_terms import order_line_sale_terms
 from tributo.plans import history as plans
+from tributo.sources.schemas import TABLE_DDL
 from tributo.sources.tables import load_table
 from tributo.sources.writer import read_audit
 
@@ -27,6 +30,7 @@ CASES = [
     ("snapshot_fingerprint", plans.snapshot_fingerprint, plans.SNAPSHOT_FINGERPRINT_SQL),
     ("snapshot_day_over_day_changes", plans.snapshot_day_over_day_changes,
      plans.SNAPSHOT_DAY_OVER_DAY_CHANGES_SQL),
+    ("order_line_sale_terms", plans.order_line_sale_terms, plans.ORDER_LINE_SALE_TERMS_SQL),
     ("item_history_health", plans.item_history_health, plans.ITEM_HISTORY_HEALTH_SQL),
     ("item_current_state_mismatch", plans.item_current_state_mismatch,
      plans.ITEM_CURRENT_STATE_MISMATCH_SQL),
@@ -119,3 +123,22 @@ def test_trimmed_history_has_no_overlaps_and_keeps_versions(spark):
     assert a == b
     health = history.item_history_health(trimmed)
     assert health.where("overlapping_pairs > 0").count() == 0
+
+
+def test_sale_terms_where_versions_overlap(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    versions = [(1, "LONG", 10, 1, 20), (1, "PROMO", 8, 5, 7), (1, "PROMO", 7, 9, 9), (1, "A", 6, 10, 12), (1, "B", 6, 10, 12), (1, "Z", 5, 10, 15), (1, "LAST", 11, 22, None), (2, "X", 1, 1, None)]
+    scd = spark.createDataFrame([(i, None, None, s, Decimal(p), "BRL", day(a), b and day(b), False) for i, s, p, a, b in versions], TABLE_DDL["item_scd"])
+    sold = [1, 4, 5, 6, 7, 9, 10, 11, 12, 14, 15, 19, 20, 21, 22, 30]
+    lines = [(1, k, 1, 1, Decimal(10), None, day(k), day(k)) for k in sold] + [(2, 1, 3, 1, Decimal(10), None, day(3), day(3)), (2, 1, 3, 1, Decimal(10), None, day(3), day(3))]
+    lines = spark.createDataFrame(lines, TABLE_DDL["order_item"])
+    got = {(r.order_id, r.order_item_id): r.status_at_sale for r in order_line_sale_terms(lines, scd).collect()}
+    want = ["LONG", "LONG", "PROMO", "PROMO", "LONG", "LONG", "A", "A", "Z", "Z", "LONG", "LONG", None, None, "LAST", "LAST"]
+    assert got == {**{(1, k): s for k, s in zip(sold, want)}, (2, 1): None}
+
+
+def test_sale_terms_never_compare_a_line_with_a_range_of_versions(spark):
+    df = plans.order_line_sale_terms(spark, data_dir("sf0.01"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("Inner" in j and "<" not in j and ">" not in j for j in joins)

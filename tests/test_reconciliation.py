@@ -3,6 +3,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
 from tributo.plans import reconciliation as plans
@@ -29,6 +30,8 @@ CASES = [
     ),
     ("monthly_compliance_close", plans.monthly_compliance_close, plans.MONTHLY_COMPLIANCE_CLOSE_SQL),
     ("seller_risk_escalations", plans.seller_risk_escalations, plans.SELLER_RISK_ESCALATIONS_SQL),
+    ("payment_invoice_matching", plans.payment_invoice_matching, plans.PAYMENT_INVOICE_MATCHING_SQL),
+    ("open_balance_aging", plans.open_balance_aging, plans.OPEN_BALANCE_AGING_SQL),
 ]
 
 
@@ -66,3 +69,17 @@ def test_tolerance_is_strict(spark):
     assert rows[2].total_paid == Decimal("20.040000")
     assert rows[2].is_discrepant == 1
     assert rows[3].total_paid == 0 and rows[3].is_discrepant == 0
+
+
+def test_matched_amounts_add_up(spark):
+    root = data_dir("odd")
+    rows = plans.payment_invoice_matching(spark, root)
+    pays = spark.read.parquet(f"{root}/payment.parquet").where("payment_status = 'APPROVED' AND paid_amount > 0").distinct()
+    bills = spark.read.parquet(f"{root}/invoice.parquet").where("invoice_status = 'ISSUED' AND total_invoiced > 0").distinct()
+    for side, own, amount in (("payment_id", pays, "paid_amount"), ("invoice_id", bills, "total_invoiced")):
+        want = spark_rows(own.groupBy(side).agg({amount: "sum"}))
+        assert spark_rows(rows.where(f"{side} IS NOT NULL").groupBy(side).agg({"amount": "sum"})) == want
+    settled = "sum(CASE WHEN payment_id IS NOT NULL AND invoice_id IS NOT NULL THEN amount ELSE 0 END)"
+    total = "sum(CASE WHEN {} IS NOT NULL THEN amount ELSE 0 END)"
+    off = rows.groupBy("order_id").agg(F.expr(settled).alias("s"), F.expr(total.format("payment_id")).alias("p"), F.expr(total.format("invoice_id")).alias("i"))
+    assert off.where("s != least(p, i)").isEmpty()

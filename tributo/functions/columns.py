@@ -57,19 +57,23 @@ def iso_instant(c: str | Column) -> Column:
 
 
 def json_envelope(body: str | Column) -> Column:
-    """``body`` parsed as the first element of an array whose second is a mark; see ``json_document``."""
-    return F.try_parse_json(F.concat(F.lit("["), col(body), F.lit(',"end"]')))
+    """``body`` parsed between two equal marks in an array; see ``json_document``.
+
+    The mark is the body's own digest, so no text inside the body can pass for it.
+    """
+    mark = F.md5(col(body))
+    return F.try_parse_json(F.concat(F.lit('["'), mark, F.lit('",'), col(body), F.lit(',"'), mark, F.lit('"]')))
 
 
 def json_document(envelope: str | Column) -> Column:
     """The body as VARIANT if it is exactly one JSON value, else NULL.
 
     The parser ignores what follows the first value, so text after the body would pass unseen;
-    within the envelope it moves or breaks the mark.
+    within the envelope it moves or breaks the second mark.
     """
     e = col(envelope)
-    alone = (F.try_variant_get(e, "$[1]", "string") == "end") & F.try_variant_get(e, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(e, "$[0]", "variant"))
+    alone = F.try_variant_get(e, "$[2]", "string") == F.try_variant_get(e, "$[0]", "string")
+    return F.when(alone & F.try_variant_get(e, "$[3]", "variant").isNull(), F.try_variant_get(e, "$[1]", "variant"))
 
 
 def exact(c: str | Column, value: str) -> Column:

@@ -371,3 +371,19 @@ def missing_invoice_alert_crosscheck(
             "alert_status",
         )
     )
+
+
+def discrepancies_without_alert(balances: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Discrepant orders for which no alert of the fitting type was raised, whatever its status.
+
+    An order without an issued invoice calls for a MISSING_INVOICE alert, any other for an
+    INVOICE_AMOUNT_MISMATCH. An alert names its order as ``O`` and the id's digits; other references count for nothing.
+    """
+    expected = F.when(F.col("has_issued_invoice"), "INVOICE_AMOUNT_MISMATCH").otherwise("MISSING_INVOICE")
+    orders = balances.where("is_discrepant = 1").withColumn("expected_alert", expected)
+    raised = alerts.where(F.col("order_id").rlike(r"^O[0-9]+\z")).select(
+        F.substring("order_id", 2, 1_000_000).try_cast("bigint").alias("order_id"), F.col("type_of_alert").alias("expected_alert")
+    )
+    return orders.join(raised.distinct(), ["order_id", "expected_alert"], "left_anti").select(
+        "order_id", "order_date", "seller_id", "total_paid", "total_invoiced", "abs_diff", "expected_alert"
+    )

@@ -71,6 +71,12 @@ def issued_order_ids(invoice: DataFrame) -> DataFrame:
     return invoice.where(exact("invoice_status", "ISSUED")).select("order_id").distinct()
 
 
+def _orders_of(gaps: DataFrame, purchase_order: DataFrame) -> DataFrame:
+    """Seller and customer of the orders that ``gaps`` name, from their latest versions; others aren't ranked."""
+    named = purchase_order.join(gaps.select("order_id").distinct(), "order_id", "left_semi")
+    return latest_orders(named).select("order_id", "seller_id", "customer_id")
+
+
 def orders_without_invoice(
     purchase_order: DataFrame, order_item: DataFrame, invoice: DataFrame, as_of, months: int = 12
 ) -> DataFrame:
@@ -109,8 +115,7 @@ def payments_without_invoice(
         .where(_window(as_of, months))
         .join(issued_order_ids(invoice), "order_id", "left_anti")
     )
-    orders = latest_orders(purchase_order).select("order_id", "seller_id", "customer_id")
-    out = pays.join(orders, "order_id")
+    out = pays.join(_orders_of(pays, purchase_order), "order_id")
     return _layout(
         out,
         PAYMENT_NO_INVOICE,
@@ -186,13 +191,12 @@ def invoice_items_not_ordered(
         .where(_window(as_of, months))
     )
     known_lines = order_item.select("order_id", "order_item_id").distinct()
-    orders = latest_orders(purchase_order).select("order_id", "seller_id", "customer_id")
     lines = (
         invoice_item.join(headers, "invoice_id")
         .join(known_lines, ["order_id", "order_item_id"], "left_anti")
         .dropDuplicates()
-        .join(orders, "order_id", "left")
     )
+    lines = lines.join(_orders_of(lines, purchase_order), "order_id", "left")
     return _layout(
         lines,
         INVOICE_ITEM_NO_ORDER_ITEM,
@@ -235,8 +239,7 @@ def invoices_without_tax(
         .where(_window(as_of, months))
         .join(taxed, ["invoice_id", "order_id"], "left_anti")
     )
-    orders = latest_orders(purchase_order).select("order_id", "seller_id", "customer_id")
-    out = headers.join(orders, "order_id", "left")
+    out = headers.join(_orders_of(headers, purchase_order), "order_id", "left")
     return _layout(
         out,
         INVOICE_NO_TAX,

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributo.functions.columns import MONEY
+from tributo.functions.columns import MONEY, latest_per_key
+from tributo.functions.ordered import nearest_value
 
 BUSINESS_TZ = "America/Sao_Paulo"
 SNAPSHOT_COLUMNS = ("snapshot_date", "item_id", "seller_id", "category_id", "price", "status")
@@ -234,8 +235,6 @@ def item_history_health(item_scd: DataFrame) -> DataFrame:
 
 def item_current_state_mismatch(item: DataFrame, item_scd: DataFrame) -> DataFrame:
     """Items whose current row disagrees with the latest open version of their history."""
-    from tributo.functions.columns import latest_per_key
-
     current = latest_per_key(
         item,
         ["item_id"],
@@ -280,3 +279,33 @@ def item_current_state_mismatch(item: DataFrame, item_scd: DataFrame) -> DataFra
             "scd_status",
         )
     )
+
+
+ITEM_STATE = ("seller_id", "category_id", "status", "price", "currency")
+
+
+def versioned_changes(changes: DataFrame) -> DataFrame:
+    """Changes of items with what each means for the item's history: ``starts`` and ``ended_at``.
+
+    Per item and ``changed_at`` the row that landed last stands. An upsert starts a version unless the
+    standing change before it left the same state (NULL equals NULL); after a deletion it always does.
+    ``ended_at`` is when the next version starts or the item is deleted. Items with very many changes
+    are sorted day by day.
+    """
+    standing = latest_per_key(
+        changes, ["item_id", "changed_at"], [F.col("landed_at").desc(), F.col("op").asc(), *[F.col(c).desc_nulls_last() for c in ITEM_STATE]]
+    ).withColumn("_day", F.to_date("changed_at"))
+    deletes = F.coalesce(F.col("op") == "DELETE", F.lit(False))
+    state = F.when(~deletes, F.struct(*ITEM_STATE))
+    told = nearest_value(standing, ["item_id"], "_day", "changed_at", F.struct(state.alias("state")), "_before")
+    marked = told.withColumn("starts", ~deletes & ~F.coalesce(F.col("_before.state").eqNullSafe(state), F.lit(False))).drop("_before")
+    turns = F.when(deletes | F.col("starts"), F.col("changed_at"))
+    return nearest_value(marked, ["item_id"], "_day", "changed_at", turns, "ended_at", after=True).drop("_day")
+
+
+def item_versions(versioned: DataFrame) -> DataFrame:
+    """The type 2 history that ``versioned_changes`` describes: versions never overlap, at most one is current."""
+    return versioned.where("starts").select(
+        "item_id", "seller_id", "category_id", "status", F.col("price").cast(MONEY).alias("price"), "currency",
+        F.col("changed_at").alias("valid_from"), F.col("ended_at").alias("valid_to"), F.col("ended_at").isNull().alias("is_current"),
+    )

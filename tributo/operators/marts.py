@@ -133,7 +133,7 @@ def star_schema(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     dates = (
         f_order.select(F.col("order_date").alias("date"))
         .unionByName(f_payment.select(F.col("paid_date").alias("date")))
-        .unionByName(f_invoice_item.select(F.col("issue_date").alias("date")))
+        .unionByName(t["invoice"].select(F.col("issue_date").alias("date")))
     )
     return {
         "f_order": f_order,

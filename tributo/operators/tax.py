@@ -30,14 +30,15 @@ UNKNOWN = "UNK"
 
 
 def taxed_lines(
-    invoice: DataFrame, invoice_item: DataFrame, tax_calculation: DataFrame, start=None, end=None
+    invoice: DataFrame, invoice_item: DataFrame, tax_calculation: DataFrame, start=None, end=None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per tax row of an issued invoice, with the line's amounts and the issue date.
 
     Lines meet tax rows on (invoice_id, invoice_item_id) and headers on (invoice_id, order_id),
     so a line whose order disagrees with its header drops out. Identical input rows count once;
     otherwise a row appears once per matching combination. With ``start`` and ``end``, only lines
-    and tax rows of invoices issued in [start, end) are read further than their invoice id.
+    and tax rows of invoices issued in [start, end) are read further than their invoice id. ``keep``
+    names further header columns to return.
     """
     issued = invoice.where(exact("invoice_status", "ISSUED"))
     if start is not None:
@@ -49,7 +50,7 @@ def taxed_lines(
     lines = invoice_item.dropDuplicates().select(
         "invoice_id", "invoice_item_id", "order_id", "item_id", "net_amount"
     )
-    headers = issued.dropDuplicates().select("invoice_id", "order_id", "issue_date")
+    headers = issued.dropDuplicates().select("invoice_id", "order_id", "issue_date", *keep)
     return (
         taxes.join(lines, ["invoice_id", "invoice_item_id"])
         .join(headers, ["invoice_id", "order_id"])
@@ -65,6 +66,7 @@ def taxed_lines(
             money("tax_rate").alias("tax_rate"),
             money("tax_amount").alias("tax_amount"),
             "jurisdiction",
+            *keep,
         )
     )
 
@@ -369,3 +371,96 @@ def missing_jurisdiction_taxes(lines: DataFrame) -> DataFrame:
             F.sum("tax_amount").cast(MONEY).alias("tax_amount"),
         )
     )
+
+
+def tax_rate_corrections(lines: DataFrame, item: DataFrame, as_of, history_months: int = 12) -> DataFrame:
+    """Tax rows of the month before ``as_of``'s charged at another rate than usual, with the amount to correct.
+
+    The usual rate of a tax type, jurisdiction and category is the one on most of its rows in the
+    ``history_months`` months before, the lowest of equally frequent ones. Rows without a jurisdiction,
+    of unknown items or without history are left out. Rates are counted per item first, so a best-seller
+    is one row per rate before it meets its category.
+    """
+    first, last_month, end = anomaly_months(as_of, history_months)
+    known = lines.where(F.col("jurisdiction").isNotNull() & (F.col("issue_date") >= first) & (F.col("issue_date") < end))
+    group = ["tax_type", "jurisdiction", "category_id"]
+    per_item = known.where(F.col("issue_date") < last_month).groupBy("tax_type", "jurisdiction", "item_id", "tax_rate").agg(F.count(F.lit(1)).alias("rows"))
+    counted = _with_category(per_item, item).groupBy(*group, "tax_rate").agg(F.sum("rows").alias("rows"))
+    usual = counted.groupBy(*group).agg(F.max_by("tax_rate", F.struct("rows", -F.col("tax_rate"))).alias("usual_rate"))
+    # Stored amounts and rates are narrow enough for an exact product, which is then rounded once.
+    expected = F.round(F.col("taxable_base").cast("decimal(18,2)") * F.col("usual_rate").cast("decimal(12,6)"), 2)
+    return (
+        _with_category(known.where(F.col("issue_date") >= last_month), item)
+        .join(usual, group)
+        .where(F.col("tax_rate") != F.col("usual_rate"))
+        .withColumn("expected_amount", money(expected))
+        .select(
+            "invoice_id", "invoice_item_id", "category_id", "tax_type", "jurisdiction", "tax_rate", "usual_rate", "tax_amount", "expected_amount",
+            money(F.col("expected_amount") - F.col("tax_amount")).alias("correction"),
+        )
+    )
+
+
+def monthly_tax_return(invoice: DataFrame, invoice_item: DataFrame, tax_calculation: DataFrame) -> DataFrame:
+    """Tax charged, reversed and due per month, seller, jurisdiction (NULL as ``UNK``) and tax type.
+
+    Tax is charged in the month of issue. An invoice voided in a later month stays charged there and is
+    reversed in the month it was voided, so earlier months never change; one voided within its month counts nowhere.
+    """
+    issued, voided = month_start("issue_date"), F.when(exact("invoice_status", "VOIDED"), month_start("updated_at"))
+    headers = (
+        invoice.where(F.col("invoice_status").isin("ISSUED", "VOIDED")).dropDuplicates()
+        .select("invoice_id", "order_id", "seller_party_id", issued.alias("issued"), voided.alias("voided"))
+        .where(F.col("voided").isNull() | (F.col("voided") > F.col("issued")))
+    )
+    lines = invoice_item.dropDuplicates().select("invoice_id", "invoice_item_id", "order_id")
+    taxes = tax_calculation.dropDuplicates().join(lines, ["invoice_id", "invoice_item_id"]).join(headers, ["invoice_id", "order_id"])
+    amount, none = money("tax_amount"), money_zero()
+    charge = F.struct(F.col("issued").alias("month"), amount.alias("charged"), none.alias("reversed"))
+    reversal = F.struct(F.col("voided").alias("month"), none.alias("charged"), amount.alias("reversed"))
+    booked = taxes.select(
+        "seller_party_id", F.coalesce("jurisdiction", F.lit(UNKNOWN)).alias("jurisdiction"), "tax_type",
+        F.inline(F.when(F.col("voided").isNull(), F.array(charge)).otherwise(F.array(charge, reversal))),
+    )
+    totals = booked.groupBy("month", "seller_party_id", "jurisdiction", "tax_type").agg(
+        money(F.sum("charged")).alias("tax_charged"), money(F.sum("reversed")).alias("tax_reversed")
+    )
+    return totals.withColumn("tax_due", money(F.col("tax_charged") - F.col("tax_reversed")))
+
+
+def _tell_month(told: Column, month: Column, slack: float, limit: float) -> Column:
+    """One step of the cumulative-sum test: ``told`` after a month with its rate."""
+    rate, level = month["rate"], told["total"] / told["months"]
+    up = F.greatest(F.lit(0.0), told["up"] + rate - level - slack)
+    down = F.greatest(F.lit(0.0), told["down"] + level - rate - slack)
+
+    def state(months, total, up, down, changes):
+        return F.struct(months.alias("months"), total.alias("total"), up.alias("up"), down.alias("down"), changes.alias("changes"))
+
+    zero = F.lit(0.0)
+    change = F.array(F.struct(month["month"].alias("month"), level.alias("rate_before"), rate.alias("rate_after")))
+    return (
+        F.when(told["months"] == 0, state(F.lit(1), rate, zero, zero, told["changes"]))
+        .when((up > limit) | (down > limit), state(F.lit(1), rate, zero, zero, F.concat(told["changes"], change)))
+        .otherwise(state(told["months"] + 1, told["total"] + rate, up, down, told["changes"]))
+    )
+
+
+def tax_rate_change_points(lines: DataFrame, item: DataFrame, slack: float = 0.01, limit: float = 0.025) -> DataFrame:
+    """Months in which the rate charged for a tax type, jurisdiction and category moved to another level.
+
+    A month's rate is summed tax over summed base. It is held against the mean of the months since the
+    last change; differences beyond ``slack`` add up, upwards and downwards, and once either sum exceeds ``limit`` the
+    month is a change and both start anew. A series is one value per month, so it is folded in one go.
+    """
+    series = ["tax_type", "jurisdiction", "category_id"]
+    per_item = lines.groupBy(
+        "tax_type", F.coalesce("jurisdiction", F.lit(UNKNOWN)).alias("jurisdiction"), "item_id", month_start("issue_date").alias("month")
+    ).agg(F.sum("tax_amount").alias("tax"), F.sum("taxable_base").alias("base"))
+    rates = _with_category(per_item, item).groupBy(*series, "month").agg(F.sum("tax").alias("tax"), F.sum("base").alias("base"))
+    rates = rates.withColumn("rate", ratio("tax", "base")).where(F.col("rate").isNotNull())
+    told = rates.groupBy(*series).agg(F.array_sort(F.collect_list(F.struct("month", "rate"))).alias("months"))
+    nothing = F.from_json(F.lit('{"months": 0, "total": 0, "up": 0, "down": 0, "changes": []}'),
+                          "months int, total double, up double, down double, changes array<struct<month: date, rate_before: double, rate_after: double>>")
+    changes = F.aggregate("months", nothing, lambda told, month: _tell_month(told, month, slack, limit), lambda told: told["changes"])
+    return told.select(*series, F.inline(changes))

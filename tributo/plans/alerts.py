@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributo.operators import alerts as ops
+from tributo.operators import payload_profile
+from tributo.operators.reconciliation import order_balances
 from tributo.session import fresh_dir
 from tributo.sources import alert_csv
 from tributo.sources.alert_landing import listed_ids, resolve_alert_details as resolve
@@ -75,6 +77,16 @@ def approx_exposure_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_exposure_quantiles(normalize_alerts(spark, root))
 
 
+def alert_payload_profile(spark: SparkSession, root: str) -> DataFrame:
+    pages, responses = _landed(spark, root)
+    return payload_profile.alert_payload_profile(listed_ids(pages), responses)
+
+
+def discrepancies_without_alert(spark: SparkSession, root: str) -> DataFrame:
+    balances = order_balances(*[load_table(spark, root, t) for t in ("purchase_order", "payment", "invoice")])
+    return ops.discrepancies_without_alert(balances, normalize_alerts(spark, root))
+
+
 def export_alerts_csv(
     spark: SparkSession, root: str, as_of: str = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributo.operators import history
+from tributo.operators import history, sale_terms
 from tributo.session import fresh_dir
 from tributo.sources.tables import load_table
 from tributo.sources.writer import read_audit, replace_audit_date, replace_audit_dates
@@ -26,6 +26,10 @@ def items_as_of_range(
     return history.items_as_of_range(load_table(spark, root, "item_scd"), start, end)
 
 
+def order_line_sale_terms(spark: SparkSession, root: str) -> DataFrame:
+    return sale_terms.order_line_sale_terms(load_table(spark, root, "order_item"), load_table(spark, root, "item_scd"))
+
+
 def snapshot_fingerprint(spark: SparkSession, root: str, snapshot_date: str = SNAPSHOT_DATE) -> DataFrame:
     return history.fingerprint_snapshot(items_as_of(spark, root, snapshot_date))
 
@@ -296,3 +300,10 @@ SELECT snapshot_date, item_id, seller_id, category_id, price, status, 'backfill-
        TIMESTAMP '2025-04-01 06:00:00' AS inserted_at, {_AUDIT_HASH} AS row_hash
 FROM ({ITEMS_AS_OF_RANGE_SQL})
 """
+
+ORDER_LINE_SALE_TERMS_SQL = """
+WITH line AS (SELECT *, row_number() OVER () AS line FROM (SELECT DISTINCT * FROM order_item))
+SELECT order_id, order_item_id, l.item_id, unit_price, price AS price_at_sale, v.status AS status_at_sale, unit_price - price AS price_gap
+FROM line l LEFT JOIN item_scd v ON v.item_id = l.item_id AND valid_from <= l.created_at AND (valid_to IS NULL OR valid_to > l.created_at)
+QUALIFY row_number() OVER (PARTITION BY line ORDER BY valid_from DESC, price DESC, v.status) = 1
+"""

@@ -1,6 +1,6 @@
-"""Incremental maintenance: the latest order per id, and the per-order reconciliation.
+"""Incremental maintenance: the latest order per id, the per-order reconciliation and the item history.
 
-Both stores take batches of newly arrived rows. A batch is merged once: its id is recorded in
+All stores take batches of newly arrived rows. A batch is merged once: its id is recorded in
 the store's commit log, so replaying it (after a crash or by mistake) changes nothing. Raw
 rows are kept per batch, and only the orders a batch touches are recomputed; payments or
 invoices that arrive before their order wait in the raw store and count when it arrives.
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributo.functions.columns import latest_per_key
+from tributo.operators.history import item_versions, versioned_changes
 from tributo.operators.reconciliation import order_reconciliation
 from tributo.sources.schemas import TABLE_DDL
 from tributo.sources.versioned import VersionedTable, part_text
@@ -137,3 +138,39 @@ def merge_reconciliation_batch(
     kept = store.read(months).join(ids, "order_id", "left_anti")
     store.commit(kept.unionByName(fresh.select(*kept.columns)), batch_id, months)
     return True
+
+
+ITEM_CHANGE_COLUMNS = tuple(c.split()[0] for c in TABLE_DDL["item_change"].split(", "))
+ITEMS_PER_BLOCK = 1_000_000
+
+
+def item_change_store(spark: SparkSession, path: str) -> VersionedTable:
+    """The standing changes of all items with the version that each starts, in blocks of item ids."""
+    block = F.expr(f"item_id DIV {ITEMS_PER_BLOCK}")
+    return VersionedTable(spark, path, f"{TABLE_DDL['item_change']}, starts BOOLEAN, ended_at TIMESTAMP", partition_by=block)
+
+
+def merge_item_changes(spark: SparkSession, path: str, batch: DataFrame, batch_id: str) -> bool:
+    """Merges a batch of landed item changes into the stored history; False if it was merged before.
+
+    Changes may land late, repeated or corrected, in any order of batches: the versions of the
+    items in a batch are worked out anew from all of their standing changes, so what a late change
+    splits, shortens or joins comes out as if it had been there from the start. Other items' rows are
+    copied, and blocks without an item of the batch are not read.
+    """
+    store = item_change_store(spark, path)
+    if store.has_batch(batch_id):
+        return False
+    batch = batch.select(*ITEM_CHANGE_COLUMNS)
+    blocks = store.part_values(batch)
+    stored, ids = store.read(blocks), batch.select("item_id").distinct()
+    known = stored.join(ids, "item_id", "left_semi").select(*ITEM_CHANGE_COLUMNS)
+    fresh = versioned_changes(known.unionByName(batch))
+    kept = stored.join(ids, "item_id", "left_anti")
+    store.commit(kept.unionByName(fresh.select(*kept.columns)), batch_id, blocks)
+    return True
+
+
+def stored_item_history(spark: SparkSession, path: str) -> DataFrame:
+    """The type 2 history after all merged batches."""
+    return item_versions(item_change_store(spark, path).read())

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tributo.operators import reconciliation as rec
+from tributo.operators import settlement
 from tributo.sources.tables import load_table
 
 
@@ -33,6 +34,14 @@ def top_discrepancies_last_quarter(
     return rec.top_discrepancies(*_inputs(spark, root), as_of=as_of, months=months, k=k)
 
 
+def payment_invoice_matching(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.payment_invoice_matching(load_table(spark, root, "payment"), load_table(spark, root, "invoice"))
+
+
+def open_balance_aging(spark: SparkSession, root: str, last: str = "2025-12-31") -> DataFrame:
+    return settlement.open_balance_aging(*_inputs(spark, root), last=last)
+
+
 def discrepancy_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
     return rec.discrepancy_trend_monthly(rec.order_reconciliation(*_inputs(spark, root)))
 
@@ -197,3 +206,46 @@ rated AS (
 SELECT seller_id, month, before.month AS previous_month, before.risk_bucket AS previous_bucket, risk_bucket, discrepant_rate
 FROM rated WHERE lvl > before.lvl
 """
+
+PAYMENT_INVOICE_MATCHING_SQL = """
+WITH paid AS (
+    SELECT order_id, payment_id, paid_amount AS own,
+           SUM(paid_amount) OVER (PARTITION BY order_id ORDER BY paid_at, payment_id, paid_amount ROWS UNBOUNDED PRECEDING) AS upto
+    FROM (SELECT DISTINCT * FROM payment WHERE payment_status = 'APPROVED' AND paid_amount > 0)
+),
+billed AS (
+    SELECT order_id, invoice_id, total_invoiced AS own,
+           SUM(total_invoiced) OVER (PARTITION BY order_id ORDER BY issue_date, invoice_id, total_invoiced ROWS UNBOUNDED PRECEDING) AS upto
+    FROM (SELECT DISTINCT * FROM invoice WHERE invoice_status = 'ISSUED' AND total_invoiced > 0)
+),
+all_paid AS (SELECT order_id, MAX(upto) AS upto FROM paid GROUP BY 1),
+all_billed AS (SELECT order_id, MAX(upto) AS upto FROM billed GROUP BY 1)
+SELECT order_id, payment_id, invoice_id, least(p.upto, b.upto) - greatest(p.upto - p.own, b.upto - b.own) AS amount
+FROM paid p JOIN billed b USING (order_id) WHERE p.upto > b.upto - b.own AND b.upto > p.upto - p.own
+UNION ALL
+SELECT order_id, payment_id, NULL, least(p.own, p.upto - COALESCE(b.upto, 0)) FROM paid p LEFT JOIN all_billed b USING (order_id) WHERE p.upto > COALESCE(b.upto, 0)
+UNION ALL
+SELECT order_id, NULL, invoice_id, least(b.own, b.upto - COALESCE(p.upto, 0)) FROM billed b LEFT JOIN all_paid p USING (order_id) WHERE b.upto > COALESCE(p.upto, 0)
+"""
+
+OPEN_BALANCE_AGING_SQL = """
+WITH created AS (
+    SELECT order_id, created_at::DATE AS created FROM purchase_order
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, created_at DESC) = 1
+),
+ends AS (SELECT last_day(m::DATE) AS month_end FROM range((SELECT date_trunc('month', MIN(created)) FROM created)::TIMESTAMP, TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) t(m)),
+moves AS (
+    SELECT order_id, paid_at::DATE AS day, paid_amount AS amount FROM (SELECT DISTINCT * FROM payment WHERE payment_status = 'APPROVED')
+    UNION ALL
+    SELECT order_id, issue_date, -total_invoiced FROM (SELECT DISTINCT * FROM invoice WHERE invoice_status = 'ISSUED')
+),
+open_orders AS (
+    SELECT month_end, order_id, month_end - created AS age, SUM(amount) AS balance
+    FROM created JOIN ends ON month_end >= created JOIN moves USING (order_id) WHERE day <= month_end
+    GROUP BY ALL HAVING ABS(SUM(amount)) > 0.01
+)
+SELECT month_end, IF(balance > 0, 'PAID', 'INVOICED') AS side,
+       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90' ELSE '91+' END AS age_bucket,
+       COUNT(*) AS open_orders, SUM(ABS(balance)) AS open_amount
+FROM open_orders GROUP BY ALL
+"""

@@ -116,6 +116,19 @@ def missing_jurisdiction_taxes(spark: SparkSession, root: str) -> DataFrame:
     return tax.missing_jurisdiction_taxes(_lines(spark, root))
 
 
+def tax_rate_corrections(spark: SparkSession, root: str, as_of: str = "2025-12-15", history_months: int = 12) -> DataFrame:
+    first, _, end = tax.anomaly_months(as_of, history_months)
+    return tax.tax_rate_corrections(_lines(spark, root, first, end), load_table(spark, root, "item"), as_of, history_months)
+
+
+def monthly_tax_return(spark: SparkSession, root: str) -> DataFrame:
+    return tax.monthly_tax_return(*[load_table(spark, root, t) for t in ("invoice", "invoice_item", "tax_calculation")])
+
+
+def tax_rate_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return tax.tax_rate_change_points(_lines(spark, root), load_table(spark, root, "item"))
+
+
 # Shared DuckDB building blocks: taxed rows of issued invoices and each item's category.
 TAXED_LINE_CTES = """
 taxed AS (
@@ -303,3 +316,56 @@ SELECT date_trunc('month', issue_date)::DATE AS month, tax_type, COUNT(*) AS tax
 FROM taxed WHERE jurisdiction IS NULL OR trim(jurisdiction) = ''
 GROUP BY 1, 2
 """
+
+TAX_RATE_CORRECTIONS_SQL = f"""
+WITH {TAXED_LINE_CTES},
+dated AS (
+    SELECT taxed.*, c.category_id, issue_date >= DATE '2025-11-01' AS is_last FROM taxed JOIN item_cat c USING (item_id)
+    WHERE jurisdiction IS NOT NULL AND issue_date >= DATE '2024-11-01' AND issue_date < DATE '2025-12-01'
+),
+usual AS (
+    SELECT tax_type, jurisdiction, category_id, tax_rate AS usual_rate FROM dated WHERE NOT is_last
+    GROUP BY tax_type, jurisdiction, category_id, tax_rate
+    QUALIFY row_number() OVER (PARTITION BY tax_type, jurisdiction, category_id ORDER BY COUNT(*) DESC, tax_rate) = 1
+)
+SELECT invoice_id, invoice_item_id, category_id, tax_type, jurisdiction, tax_rate, usual_rate, tax_amount,
+       ROUND(taxable_base * usual_rate, 2) AS expected_amount, ROUND(taxable_base * usual_rate, 2) - tax_amount AS correction
+FROM dated JOIN usual USING (tax_type, jurisdiction, category_id) WHERE is_last AND tax_rate <> usual_rate
+"""
+
+TAX_RATE_CHANGE_POINTS_SQL = f"""
+WITH RECURSIVE {TAXED_LINE_CTES},
+rates AS (
+    SELECT *, row_number() OVER (PARTITION BY tax_type, jurisdiction, category_id ORDER BY month) AS k FROM (
+        SELECT tax_type, COALESCE(jurisdiction, 'UNK') AS jurisdiction, category_id, date_trunc('month', issue_date)::DATE AS month,
+               SUM(tax_amount)::DOUBLE / SUM(taxable_base)::DOUBLE AS rate
+        FROM taxed JOIN item_cat USING (item_id) GROUP BY ALL HAVING SUM(taxable_base) <> 0)
+),
+told AS (
+    SELECT tax_type, jurisdiction, category_id, month, k, rate, 1 AS months, rate AS total, 0.0::DOUBLE AS up, 0.0::DOUBLE AS down,
+           NULL::DOUBLE AS level, FALSE AS changed
+    FROM rates WHERE k = 1
+    UNION ALL
+    SELECT tax_type, jurisdiction, category_id, month, k, rate, IF(hit, 1, months + 1), IF(hit, rate, total + rate), IF(hit, 0, u), IF(hit, 0, d), l, hit
+    FROM (SELECT *, u > 0.025 OR d > 0.025 AS hit FROM (
+        SELECT r.*, t.months, t.total, t.total / t.months AS l, greatest(0, t.up + r.rate - t.total / t.months - 0.01) AS u,
+               greatest(0, t.down + t.total / t.months - r.rate - 0.01) AS d
+        FROM told t JOIN rates r ON r.tax_type = t.tax_type AND r.jurisdiction = t.jurisdiction AND r.category_id = t.category_id AND r.k = t.k + 1))
+)
+SELECT tax_type, jurisdiction, category_id, month, level AS rate_before, rate AS rate_after FROM told WHERE changed
+"""
+
+MONTHLY_TAX_RETURN_SQL = """
+WITH booked AS (
+    SELECT date_trunc('month', issue_date)::DATE AS issued, CASE invoice_status WHEN 'VOIDED' THEN date_trunc('month', h.updated_at)::DATE END AS voided,
+           seller_party_id, COALESCE(jurisdiction, 'UNK') AS jurisdiction, tax_type, tax_amount
+    FROM (SELECT DISTINCT * FROM tax_calculation) JOIN (SELECT DISTINCT * FROM invoice_item) l USING (invoice_id, invoice_item_id)
+    JOIN (SELECT DISTINCT * FROM invoice WHERE invoice_status IN ('ISSUED', 'VOIDED')) h ON h.invoice_id = l.invoice_id AND h.order_id = l.order_id
+)
+SELECT month, seller_party_id, jurisdiction, tax_type, SUM(charged) AS tax_charged, SUM(reversed) AS tax_reversed, SUM(charged) - SUM(reversed) AS tax_due
+FROM (
+    SELECT issued AS month, * EXCLUDE (issued, voided, tax_amount), tax_amount AS charged, 0 AS reversed FROM booked WHERE voided IS NULL OR voided > issued
+    UNION ALL
+    SELECT voided, * EXCLUDE (issued, voided, tax_amount), 0, tax_amount FROM booked WHERE voided > issued)
+GROUP BY ALL
+"""

@@ -47,10 +47,18 @@ def summary_path(out_dir: str, as_of) -> str:
 
 
 def plain_number(c):
-    """A double in its shortest digits without an exponent, which Spark writes from ten million on."""
+    """A double in its shortest digits that read back unchanged, without an exponent.
+
+    Spark writes an exponent below a thousandth and from ten million on; the decimal point moves there.
+    """
     text = c.cast("string")
-    digits = F.coalesce(text.try_cast("decimal(38,12)").cast("string"), text)
-    return F.when(text.contains("E"), F.regexp_replace(digits, r"(\.\d+?)0+$", "$1")).otherwise(text)
+    sign, first, rest, exponent = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", k) for k in (1, 2, 3, 4))
+    rest, places = F.regexp_replace(rest, "^0$", ""), exponent.try_cast("int")
+    whole = F.substring(F.concat(rest, F.repeat(F.lit("0"), places)), F.lit(1), places)
+    after = F.substring(rest, places + 1, F.length(rest))
+    large = F.concat(first, whole, F.lit("."), F.when(after == "", "0").otherwise(after))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), first, rest)
+    return F.when(text.contains("E"), F.concat(sign, F.when(places < 0, small).otherwise(large))).otherwise(text)
 
 
 def as_csv_text(df: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ TABLE_DDL = {
     "item_scd": "item_id BIGINT, seller_id BIGINT, category_id BIGINT, status STRING, "
     "price DECIMAL(18,2), currency STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, "
     "is_current BOOLEAN",
+    "item_change": "item_id BIGINT, op STRING, seller_id BIGINT, category_id BIGINT, status STRING, "
+    "price DECIMAL(18,2), currency STRING, changed_at TIMESTAMP, landed_at TIMESTAMP",
     "purchase_order": "order_id BIGINT, customer_id BIGINT, seller_id BIGINT, order_status STRING, "
     "created_at TIMESTAMP, updated_at TIMESTAMP",
     "order_item": "order_id BIGINT, order_item_id BIGINT, item_id BIGINT, quantity BIGINT, "
@@ -43,7 +45,8 @@ TABLE_DDL = {
     "fetched_at TIMESTAMP",
 }
 
-MODEL_TABLES = tuple(TABLE_DDL)
+# The change feed only serves to build a history; the warehouse model is all other tables.
+MODEL_TABLES = tuple(name for name in TABLE_DDL if name != "item_change")
 
 # Logical key of each table.
 TABLE_KEYS = {
