@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, normalized_rows, spark_rows
 from tributo.operators import quality
 from tributo.plans import quality as plans
+from tributo.sources import clustering
+from tributo.sources.schemas import CLUSTER_KEYS
 from tributo.sources.tables import SchemaMismatch, load_table
 
 CASES = [
@@ -103,3 +105,25 @@ def test_approximate_counts_stay_within_bounds(spark, scale):
         assert abs(r.orders - orders) <= 0.05 * orders
         assert abs(r.invoiced_orders - invoiced) <= 0.05 * invoiced
         assert abs(r.invoice_coverage_rate - rate) <= 0.1 * rate
+
+
+def test_clustered_tables_keep_their_rows_and_answer_any_lookup_from_few_files(spark, tmp_path):
+    root = data_dir("sf0.01")
+    rows = plans.cluster_model_tables(spark, root, str(tmp_path), rows_per_file=150).collect()
+    assert {r.table_name for r in rows} == set(CLUSTER_KEYS)
+    for r in rows:
+        assert r.files == -(-r.rows // 150)
+        if r.column != "tax_type":
+            assert r.files_per_lookup <= 2.5 * r.files ** 0.5 + 2, r
+    for name in CLUSTER_KEYS:
+        before, after = load_table(spark, root, name), load_table(spark, str(tmp_path), name)
+        assert before.exceptAll(after).isEmpty() and before.count() == after.count()
+
+
+def test_clustering_handles_empty_tables_nulls_and_equal_keys(spark, tmp_path):
+    df = spark.createDataFrame([(None, "é")] * 3 + [(1, None)] * 50 + [(2**40, "x" * 50)], "a long, b string")
+    for k, part in enumerate((df, df.limit(0))):
+        cuts = clustering.write_clustered(part, f"{tmp_path}/{k}", ["a", "b"], rows_per_file=10)
+        stored = spark.read.schema("a long, b string").parquet(f"{tmp_path}/{k}")
+        assert stored.exceptAll(part).isEmpty() and stored.count() == part.count()
+        assert len(clustering.files_per_lookup(stored, ["a", "b"], cuts).collect()) == 2
