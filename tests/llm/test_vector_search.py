@@ -28,8 +28,19 @@ def test_recall_against_all_vectors(spark):
 def test_ties_crowded_buckets_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(k, [3.0, 4.0, 0.0], None) for k in range(300)] + [(k, rng.normal(size=3).tolist(), "x") for k in range(300, 340)]
-    odd = [(900, None, None), (901, [0.0, 0.0, 0.0], None), (902, [1.0, None, 1.0], None), (903, [1.0, float("nan"), 1.0], None), (904, [9.0], None)]
+    odd = [(900, None, None), (901, [0.0, 0.0, 0.0], None), (902, [1.0, None, 1.0], None), (903, [1.0, float("nan"), 1.0], None), (904, [9.0], None), (None, [9.0, 9.0, 9.0], None)]
     df = spark.createDataFrame(rows + odd, SCHEMA)
     got = nearest_vectors(df, df.where("vec_id in (7, 902)"), k=5, block=50).orderBy("rank").collect()
     assert [(r["query_id"], r["vec_id"], r["score"]) for r in got] == [(7, k, 25.0) for k in range(5)]
     assert nearest_vectors(df.limit(0), df, k=5).count() == 0
+
+
+def test_few_vectors_are_all_found_and_queries_may_be_split(spark, monkeypatch):
+    monkeypatch.setattr("tributo.llm.vector_search.QUERIES", 2)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(15, 8))
+    df = spark.createDataFrame([(k, v.tolist(), "") for k, v in enumerate(x)], SCHEMA)
+    found = {}
+    for r in nearest_vectors(df, df).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert found == {k: best(np.arange(15), x, v, k, 20) for k, v in enumerate(x)}

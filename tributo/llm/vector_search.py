@@ -4,7 +4,7 @@ Each table cuts a few Gaussian projections of the vectors into intervals; the in
 a bucket. Vectors are first lifted onto the unit sphere, where the largest inner product is the
 smallest distance. A neighbour's projections follow a normal law around the query's, so each bucket's
 chance to hold it is known; a query visits buckets from the likeliest on until they hold the neighbour
-with the wanted probability. The buckets' vectors lie in blocks of bounded size. A crowded bucket
+with the wanted probability, and in any case until they hold enough vectors. The buckets' vectors lie in blocks of bounded size. A crowded bucket
 has several blocks, and each query visits all of them. What the tables find is merged, and the exact inner
 product ranks it.
 """
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 TABLES = 2
 PROJECTIONS = 6
 CUTS = (-0.7, 0.0, 0.7)    # where each projection is cut
-BLOCK = 4096               # vectors of a block at most, about
+BLOCK = 65_536             # vectors of a block at most, about; a query gets up to k answers from each
+QUERIES = 50_000           # queries that one task compares with a block, about
 NEAR = 0.3                 # cosine for which the chance of success is estimated
 SUCCESS = 0.85             # wanted for each table
 _CELLS = (len(CUTS) + 1) ** PROJECTIONS
@@ -38,8 +39,8 @@ class Tables:
         at = np.searchsorted(CUTS, np.column_stack([unit, rest]) @ self.projections[table].T)
         return at @ (len(CUTS) + 1) ** np.arange(PROJECTIONS)
 
-    def probed(self, query: np.ndarray, table: int) -> np.ndarray:
-        """Buckets in the order of their chance to hold a near vector, as many as are needed."""
+    def probed(self, query: np.ndarray, table: int, counts: np.ndarray, least: int) -> np.ndarray:
+        """Buckets in the order of their chance to hold a near vector: as many as are needed, and for ``least`` vectors."""
         unit = query / np.sqrt((query * query).sum())
         center = NEAR * (self.projections[table][:, :-1] @ unit)
         z = (np.array([-np.inf, *CUTS, np.inf]) - center[:, None]) / np.sqrt(1 - NEAR * NEAR)
@@ -47,7 +48,8 @@ class Tables:
         for p in np.diff(_normal(z), axis=1)[::-1]:
             chance = np.multiply.outer(chance, p).ravel()
         order = np.argsort(-chance, kind="stable")
-        return order[: int(np.searchsorted(np.cumsum(chance[order]), SUCCESS)) + 1]
+        likely = int(np.searchsorted(np.cumsum(chance[order]), SUCCESS))
+        return order[: max(likely, int(np.searchsorted(np.cumsum(counts[order]), least))) + 1]
 
 
 def _normal(z: np.ndarray) -> np.ndarray:
@@ -75,15 +77,15 @@ def nearest_vectors(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for each query, without itself.
 
-    Vectors that are null, zero, hold a null or non-finite component, or have another length than
-    most, take no part on either side. Ties go to the smaller id.
+    Vectors that are null, zero, hold a null or non-finite component, have another length than most or
+    no id, take no part on either side. Ties go to the smaller id.
     """
     spark = vectors.sparkSession
 
     def usable(df):
         v = F.col(embedding).cast("array<double>")
         bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-        return df.select(F.col(vec_id).cast("long").alias("vec_id"), v.alias("v")).where(F.col("v").isNotNull() & ~bad & F.exists("v", lambda x: x != 0))
+        return df.select(F.col(vec_id).cast("long").alias("vec_id"), v.alias("v")).where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & ~bad & F.exists("v", lambda x: x != 0))
 
     squares = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     shape = usable(vectors).groupBy(F.size("v").alias("n")).agg(F.count("*").alias("rows"), F.sqrt(F.max(squares)).alias("longest")).orderBy(F.desc("rows"), "n").first()
@@ -128,7 +130,7 @@ def nearest_vectors(
             where, rows, wanted = [], [], []
             for q in range(len(b)):
                 for t in range(TABLES):
-                    c = tables.probed(x[q], t)
+                    c = tables.probed(x[q], t, counts[t], k + 1)
                     c = c[counts[t, c] > 0]
                     starts = first[t, c]
                     reach = np.repeat(starts, spread[t, c]) + np.concatenate([np.arange(n) for n in spread[t, c]] or [np.zeros(0, int)])
@@ -151,24 +153,29 @@ def nearest_vectors(
             ids, cell, x = left.column("vec_id").to_numpy()[order], left.column("cell").to_numpy()[order], _matrix(left.column("v"))[order]
             asking, visits = right.column("query_id").to_numpy(), right.column("cells").to_pylist()
             q = _matrix(right.column("q"))
-            for i in range(0, len(q), 256):
-                score = inner_products(q[i : i + 256], x)
-                for j, row in enumerate(score, i):
+            for i in range(0, len(q), 64):
+                # A fast product picks the candidates, with room for its rounding; the exact one ranks them.
+                for j, row in enumerate(q[i : i + 64] @ x.T, i):
                     open_cells = np.zeros(_CELLS, bool)
                     open_cells[visits[j]] = True
                     ok = np.flatnonzero(open_cells[cell] & (ids != asking[j]))
                     if len(ok) > k:
                         edge = np.partition(row[ok], len(ok) - k)[len(ok) - k]
-                        ok = ok[row[ok] >= edge]
-                    ok = ok[np.argsort(-row[ok], kind="stable")][:k]
-                    out[0].append(np.full(len(ok), asking[j]))
-                    out[1].append(ids[ok])
-                    out[2].append(row[ok])
+                        ok = ok[row[ok] >= edge - 1e-9 * tables.longest * np.sqrt(q[j] @ q[j])]
+                    exact = inner_products(q[j : j + 1], x[ok])[0]
+                    best = np.argsort(-exact, kind="stable")[:k]
+                    out[0].append(np.full(len(best), asking[j]))
+                    out[1].append(ids[ok[best]])
+                    out[2].append(exact[best])
         a, b, c = (np.concatenate(x) if x else np.zeros(0) for x in out)
         return pa.table({"query_id": pa.array(a.astype(np.int64)), "vec_id": pa.array(b.astype(np.int64)), "score": pa.array(c)})
 
-    blocks = cells.mapInArrow(placed, "block long, cell int, vec_id long, v array<double>").groupBy("block")
-    visits = asked.mapInArrow(probing, "block long, cells array<int>, query_id long, q array<double>").groupBy("block")
+    # More queries than a task can hold meet copies of the block in several tasks.
+    parts = max(1, -(-asked.count() // QUERIES))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    blocks = cells.mapInArrow(placed, "block long, cell int, vec_id long, v array<double>").select("*", copies).groupBy("block", "part")
+    visits = asked.mapInArrow(probing, "block long, cells array<int>, query_id long, q array<double>")
+    visits = visits.withColumn("part", F.pmod("query_id", F.lit(parts)).cast("int")).groupBy("block", "part")
     found = blocks.cogroup(visits).applyInArrow(ranked, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
