@@ -10,7 +10,7 @@ No watermark is set: late rows of any age still count.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,20 +43,28 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
     return writer.start()
 
 
-def _raw_rows(spark: SparkSession, root: str, name: str, store: VersionedTable, batch_id: str, ddl: str) -> DataFrame:
-    """The landed rows of the batches that ``store`` has merged, and of the given one."""
+def _raw_rows(
+    spark: SparkSession, root: str, name: str, store: VersionedTable, batch_id: str, ddl: str, blocks: list[str] | None = None
+) -> DataFrame:
+    """The landed rows (of ``blocks`` only, when given) of the batches that ``store`` has merged, and of the given one."""
     try:
-        rows = spark.read.schema(f"{ddl}, batch_id STRING").parquet(f"{root.rstrip('/')}/raw/{name}")
+        rows = spark.read.schema(f"{ddl}, batch_id STRING, block STRING").parquet(f"{root.rstrip('/')}/raw/{name}")
     except AnalysisException:
         return spark.createDataFrame([], ddl)
+    if blocks is not None:
+        rows = rows.where(F.col("block").isin(blocks))
     batches = store.log().select("batch_id").union(spark.createDataFrame([(batch_id,)], "batch_id STRING"))
-    return rows.join(batches, "batch_id", "left_semi").drop("batch_id")
+    return rows.join(batches, "batch_id", "left_semi").drop("batch_id", "block")
 
 
-def _land_raw(batch: DataFrame, root: str, name: str, batch_id: str) -> DataFrame:
+def _land_raw(batch: DataFrame, root: str, name: str, batch_id: str, block: Column | None = None) -> DataFrame:
+    """Writes a batch's rows as they came, in one folder for each ``block`` if given."""
     path = f"{root.rstrip('/')}/raw/{name}/batch_id={batch_id}"
-    batch.write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.parquet(path)
+    if block is None:
+        batch.write.mode("overwrite").parquet(path)
+    else:
+        batch.withColumn("block", part_text(block)).write.mode("overwrite").partitionBy("block").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
 # Payments and invoices reconciled per order.
@@ -108,10 +116,16 @@ def payment_reconciliation_result(spark: SparkSession, root: str, orders: DataFr
 
 ALERT_STORE_DDL = f"response_id STRING, {ALERTS_TEXT_DDL}"
 FLOW_DDL = "day DATE, created_cnt BIGINT, resolved_cnt BIGINT"
+ALERT_BLOCKS = 64
+
+
+def _alert_block(alert_id: str) -> Column:
+    return F.crc32(F.col(alert_id)) % ALERT_BLOCKS
 
 
 def alert_store(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root.rstrip('/')}/alerts", ALERT_STORE_DDL)
+    """The alerts by the id that their responses landed under, in blocks by a checksum of it."""
+    return VersionedTable(spark, f"{root.rstrip('/')}/alerts", ALERT_STORE_DDL, partition_by=_alert_block("response_id"))
 
 
 def flow_store(spark: SparkSession, root: str) -> VersionedTable:
@@ -128,7 +142,8 @@ def merge_alert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     """Upserts the alerts decided by the responses of one batch, and moves the daily flow.
 
     Per alert id touched by the batch, all of its responses so far are ranked again, so a
-    lower attempt that lands late replaces a decision made from a higher one. The flow table
+    lower attempt that lands late replaces a decision made from a higher one. Alerts and landed
+    responses lie in blocks, and blocks without an alert of the batch are neither read nor written. The flow table
     moves by the difference between the touched alerts' old and new rows; it is committed
     before the alerts, so a replay after a crash between the two never counts twice.
     """
@@ -136,9 +151,10 @@ def merge_alert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     if alerts.has_batch(batch_id):
         return
     ddl = TABLE_DDL["alert_responses"]
-    landed = _land_raw(batch.select(*_columns("alert_responses")), root, "alert_responses", batch_id)
+    landed = _land_raw(batch.select(*_columns("alert_responses")), root, "alert_responses", batch_id, _alert_block("alert_id"))
     ids = landed.select("alert_id").distinct()
-    responses = _raw_rows(spark, root, "alert_responses", alerts, batch_id, ddl).join(ids, "alert_id", "left_semi")
+    blocks = sorted(r[0] for r in ids.select(part_text(_alert_block("alert_id"))).distinct().collect())
+    responses = _raw_rows(spark, root, "alert_responses", alerts, batch_id, ddl, blocks).join(ids, "alert_id", "left_semi")
     decided = deciding_responses(responses)
     fresh = flatten_alerts(
         decided.where((F.col("http_status") == 200) & (body_outcome("body") == "ok")).withColumnRenamed(
@@ -147,7 +163,7 @@ def merge_alert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
         F.col("body"),
         keep=("response_id",),
     )
-    before = alerts.read()
+    before = alerts.read(blocks)
     old_touched = before.join(ids.withColumnRenamed("alert_id", "response_id"), "response_id", "left_semi")
     if not flow.has_batch(batch_id):
         delta = _day_counts(fresh, 1).unionByName(_day_counts(old_touched, -1))
@@ -160,7 +176,7 @@ def merge_alert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
         )
         flow.commit(moved, batch_id)
     kept = before.join(ids.withColumnRenamed("alert_id", "response_id"), "response_id", "left_anti")
-    alerts.commit(kept.unionByName(fresh), batch_id)
+    alerts.commit(kept.unionByName(fresh), batch_id, blocks)
 
 
 def start_alert_ingest(responses: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
