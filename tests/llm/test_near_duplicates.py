@@ -55,10 +55,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 
 
 def test_partners_far_apart_in_a_crowd_are_linked(spark, monkeypatch):
-    # Most texts of this crowd are just too different. With one neighbour and one link per group, the first comparisons miss those that are not.
-    for name in ("NEIGHBOURS", "WIDE_NEIGHBOURS", "LINKS_OF_GROUP"):
-        monkeypatch.setattr(f"tributo.llm.near_duplicates.{name}", 1)
-    monkeypatch.setattr("tributo.llm.near_duplicates.CROWD", 16)
+    # Most texts of this crowd are just too different. With one neighbour and small blocks, the first comparisons miss those that are not.
+    monkeypatch.setattr("tributo.llm.near_duplicates.NEIGHBOURS", 1)
+    monkeypatch.setattr("tributo.llm.near_duplicates.BLOCK_SHINGLES", 3000)
     rng = random.Random(8)
     base = [f"w{k}" for k in range(200)]
     rows = []
@@ -71,6 +70,16 @@ def test_partners_far_apart_in_a_crowd_are_linked(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute(rows, 3, 80)
 
 
+def test_missing_ids_and_repeated_rows(spark):
+    rows = [(None, "a b c d"), (None, "a b c d"), (3, "a b c d"), (3, "a b c d"), (4, "A b c  d"), (5, None), (5, None)]
+    docs = spark.createDataFrame([(*r, None) for r in rows], SCHEMA)
+    got = near_duplicates(docs, words=3, similarity=85).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got) == \
+        [(0, 0, True), (0, 0, True), (3, 3, True), (3, 3, True), (4, 3, False), (5, 5, True), (5, 5, True)]
+    kept = drop_near_duplicates(docs, words=3, similarity=85)
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 0, 3, 5]
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 

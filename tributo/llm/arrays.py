@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import lru_cache
 
 import numpy as np
 from pyarrow import fs
@@ -42,6 +43,44 @@ def open_array(folder: str, name: str, dtype) -> np.ndarray:
         return np.memmap(copy.name, dtype, "r")
 
 
+class ArrayFile:
+    """Writes one array piece by piece. Only the task that wrote it may hand on its name, once it has ended."""
+
+    def __init__(self, folder: str, name: str):
+        store, path = _at(folder)
+        store.create_dir(path, recursive=True)
+        self.out = store.open_output_stream(f"{path}/{name}")
+
+    def __enter__(self) -> ArrayFile:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.out.close()
+
+    def write(self, values: np.ndarray) -> None:
+        self.out.write(np.ascontiguousarray(values).data)
+
+
+class SlicedArrays:
+    """Reads slices of a folder's arrays: from mapped memory, or one by one from a store that cannot be mapped."""
+
+    def __init__(self, folder: str, dtype, most_open: int = 256):
+        self.store, self.path = _at(folder)
+        self.dtype = np.dtype(dtype)
+        self.local = isinstance(self.store, fs.LocalFileSystem)
+        self._file = lru_cache(most_open)(self._open)
+
+    def _open(self, name: int | str):
+        path = f"{self.path}/{name}"
+        return np.memmap(path, self.dtype, "r").view(np.ndarray) if self.local else self.store.open_input_file(path)
+
+    def read(self, name: int | str, start: int, n: int) -> np.ndarray:
+        file = self._file(name)
+        if self.local:
+            return file[start : start + n]
+        return np.frombuffer(file.read_at(n * self.dtype.itemsize, start * self.dtype.itemsize), self.dtype)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Rising integers as differences, byte by byte of equal weight, which shuffles compress well."""
     steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
