@@ -36,6 +36,16 @@ def plain_model(texts, order):
     return p, words
 
 
+def test_counts_beyond_a_byte_and_beginnings_with_many_followers(spark):
+    # 300 repeats need more than a byte, and "a" is followed by more words than are summed when asked for.
+    texts = ["a b"] * 300 + [f"a w{k} c" for k in range(60)]
+    model = train(spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], SCHEMA), order=3)
+    p, _ = plain_model(texts, 3)
+    for r in score(spark.createDataFrame([(0, "a b", None), (1, "a w7 c", None), (2, "c a b", None)], SCHEMA), model).collect():
+        w = [None, None, *tokens(["a b", "a w7 c", "c a b"][r["doc_id"]])]
+        assert r["score"] == pytest.approx(sum(math.log10(p(tuple(w[i : i + 2]), w[i + 2])) for i in range(len(w) - 2)))
+
+
 @pytest.mark.parametrize("order", [3, 2, 4])
 def test_scores_equal_a_plain_count_and_probabilities_sum_to_one(spark, order):
     rng = random.Random(1)

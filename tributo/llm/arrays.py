@@ -43,6 +43,12 @@ def open_array(folder: str, name: str, dtype) -> np.ndarray:
         return np.memmap(copy.name, dtype, "r")
 
 
+def delete_folder(folder: str) -> None:
+    """Deletes a folder of intermediate results; only for folders that the caller has written itself."""
+    store, path = _at(folder)
+    store.delete_dir(path)
+
+
 class ArrayFile:
     """Writes one array piece by piece. Only the task that wrote it may hand on its name, once it has ended."""
 

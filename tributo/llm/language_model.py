@@ -6,6 +6,9 @@ all its words but the last, and the last word's number; its place among the sort
 number. Each task sends one packed, sorted run of keys per bucket, not one row per key, and each
 bucket's merged arrays are written to the shared folder, where later tasks memory-map them. Buckets
 grow in number with the corpus, so the size of what one task merges stays the same.
+
+N-grams that begin alike lie next to each other, so what follows a beginning is summed from their counts
+when it is asked for. Only the sums of beginnings with many followers are stored.
 """
 
 from __future__ import annotations
@@ -18,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributo.llm.arrays import open_array, pack, save_array, tally, unpack
+from tributo.llm.arrays import delete_folder, open_array, pack, save_array, tally, unpack
 from tributo.llm.words import BY_SPACE, Slice, slices
 from tributo.session import fresh_dir
 
 ORDER = 3                 # words of the longest n-grams
 BUCKET_BYTES = 16 << 20   # training text per bucket
+FEW = 32                  # followers of a beginning that are summed when asked for
 _FLUSH = 6_000_000        # keys that a task gathers before it sends them
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the word hashes
 _RUN = "bucket int, keys binary, counts binary"
@@ -153,6 +157,41 @@ class _Lookup:
         counts = self.take("word-counts", buckets, at, np.int64)
         return np.where(at >= 0, at + self.model.offsets[1][buckets], -1)[back], counts[back]
 
+    def counts(self, n: int, bucket: int, at: np.ndarray) -> np.ndarray:
+        """Counts of the n-grams at some places of a bucket: a byte each, and those from 255 in a list of their own."""
+        found = self.array(f"counts-{n}", bucket, np.uint8)[at].astype(np.int64)
+        large = np.flatnonzero(found == 255)
+        if len(large):
+            places, values = self.array(f"large-counts-{n}", bucket, np.int64).reshape(2, -1)
+            found[large] = values[np.searchsorted(places, at[large])]
+        return found
+
+    def followers(self, n: int, heads: np.ndarray) -> np.ndarray:
+        """For beginnings of n-grams: the sum of their followers' counts, and how many of these are 1, 2 and more."""
+        m = self.model
+        heads, back = np.unique(heads, return_inverse=True)
+        sums = np.zeros((4, len(heads)), np.int64)
+        bucket_of = np.where(heads >= 0, heads // m.per_bucket(n), -1)
+        first = np.flatnonzero(np.diff(bucket_of, prepend=-2))
+        for i, j in zip(first, np.append(first[1:], len(heads))):
+            bucket = int(bucket_of[i])
+            grams = self.array(f"grams-{n}", bucket, np.uint64) if bucket >= 0 else ()
+            if not len(grams):
+                continue
+            low = m.keys(heads[i:j], np.zeros(j - i, np.int64))
+            begin = np.searchsorted(grams, low)
+            size = np.searchsorted(grams, low | np.uint64((1 << m.n_words.bit_length()) - 1), "right") - begin
+            few = np.flatnonzero((size > 0) & (size <= FEW))
+            if len(few):
+                start = np.cumsum(size[few]) - size[few]
+                counts = self.counts(n, bucket, np.repeat(begin[few] - start, size[few]) + np.arange(size[few].sum()))
+                sums[:, i + few] = _sums(counts, start)
+            many = np.flatnonzero(size > FEW)
+            if len(many):
+                stored = self.array(f"followers-{n}", bucket, np.int64).reshape(5, -1)
+                sums[:, i + many] = stored[1:, np.searchsorted(stored[0], heads[i:j][many])]
+        return sums[:, back]
+
     def find(self, n: int, before: np.ndarray, word: np.ndarray, counted: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The number of each n-gram, or -1, and its count if that is asked for."""
         known = (before >= 0) & (word >= 0)
@@ -162,7 +201,13 @@ class _Lookup:
         number, count = np.full(len(word), -1, np.int64), np.zeros(len(word), np.int64)
         number[known] = np.where(at >= 0, at + self.model.offsets[n][buckets], -1)[back]
         if counted:
-            count[known] = self.take(f"counts-{n}", buckets, at, np.uint32)[back]
+            found = np.zeros(len(keys), np.int64)
+            first = np.flatnonzero(np.diff(buckets, prepend=-1))
+            for i, j in zip(first, np.append(first[1:], len(keys))):
+                there = i + np.flatnonzero(at[i:j] >= 0)
+                if len(there):
+                    found[there] = self.counts(n, int(buckets[i]), at[there])
+            count[known] = found[back]
         return number, count
 
     def without_first(self, n: int, numbers: np.ndarray) -> np.ndarray:
@@ -193,15 +238,20 @@ def _before(numbers: np.ndarray, begins: np.ndarray, mark: int) -> np.ndarray:
     return before
 
 
+def _sums(counts: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The sum of each run of counts, and how many of them are 1, 2 and more."""
+    return np.stack([np.add.reduceat(x, start, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)])
+
+
 def _save_counts(model: LanguageModel, n: int, bucket: int, keys: np.ndarray, counts: np.ndarray) -> list[int]:
-    """Saves the counts of a bucket's n-grams and what follows each of their beginnings; returns the counts' classes."""
-    width = model.per_bucket(n)
-    save_array(model.folder, f"counts-{n}-{bucket}", counts.astype(np.uint32))
-    first = model.split(keys)[0] - bucket * width
-    save_array(model.folder, f"followed-{n}-{bucket}", np.bincount(first, counts, width).astype(np.int64))
-    for k in (1, 2, 3):
-        of_class = first[counts == k] if k < 3 else first[counts >= 3]
-        save_array(model.folder, f"followers-{n}-{k}-{bucket}", np.bincount(of_class, minlength=width).astype(np.uint32))
+    """Saves the counts of a bucket's n-grams, and the sums of long runs that begin alike; returns the counts' classes."""
+    save_array(model.folder, f"counts-{n}-{bucket}", np.minimum(counts, 255).astype(np.uint8))
+    large = np.flatnonzero(counts >= 255)
+    save_array(model.folder, f"large-counts-{n}-{bucket}", np.stack([large, counts[large]]).astype(np.int64))
+    head = model.split(keys)[0]
+    start = np.flatnonzero(np.diff(head, prepend=-1))
+    many = np.diff(start, append=len(head)) > FEW
+    save_array(model.folder, f"followers-{n}-{bucket}", np.concatenate([head[start][None, many], _sums(counts, start)[:, many]]))
     return _classes(counts)
 
 
@@ -296,9 +346,11 @@ def train(docs: DataFrame, *, order: int = ORDER, text: str = "text", bucket_byt
         ends = _count_ngrams(texts, model, n)
         if n > 2:
             found = ends.groupBy("bucket").applyInArrow(save_inner(n - 1), "classes array<long>").collect()
+            delete_folder(f"{folder}/ends-{n}")
             model.discounts[n - 1] = _discounts(*np.sum([r["classes"] for r in found], axis=0).tolist())
             continue
         found = ends.groupBy("bucket").applyInArrow(save_ends, "classes array<long>, more long").collect()
+        delete_folder(f"{folder}/ends-{n}")
         classes = np.sum([r["classes"] for r in found], axis=0)
         model.discounts[1] = d = _discounts(*classes.tolist())
         model.rest = float(d[1] * classes[0] + d[2] * classes[1] + d[3] * sum(r["more"] for r in found)) / model.size(2)
@@ -318,12 +370,10 @@ def _probabilities(look: _Lookup, words: np.ndarray, begins: np.ndarray) -> np.n
 
     numbers = words
     for n in range(2, m.order + 1):
-        before, d, width = _before(numbers, begins, m.size(n - 1)), m.discounts[n], m.per_bucket(n)
+        before, d = _before(numbers, begins, m.size(n - 1)), m.discounts[n]
         numbers, count = look.find(n, before, words, counted=True)
-        heads, back = np.unique(before, return_inverse=True)
-        bucket, at = heads // width, np.where(heads >= 0, heads % width, -1)
-        total = look.take(f"followed-{n}", bucket, at, np.int64)[back]
-        left = sum(d[k] * look.take(f"followers-{n}-{k}", bucket, at, np.uint32) for k in (1, 2, 3))[back]
+        total, *classes = look.followers(n, before)
+        left = sum(d[k] * c for k, c in enumerate(classes, 1))
         with np.errstate(divide="ignore", invalid="ignore"):
             p = np.where(total > 0, (np.maximum(count - d[np.minimum(count, 3)], 0) + left * p) / total, p)
     return p
