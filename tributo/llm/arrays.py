@@ -12,6 +12,7 @@ import uuid
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -87,6 +88,15 @@ class SlicedArrays:
         return np.frombuffer(file.read_at(n * self.dtype.itemsize, start * self.dtype.itemsize), self.dtype)
 
 
+def squeeze(data: bytes) -> bytes:
+    """Compresses bytes harder than shuffles do; the first eight hold the length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expand(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Rising integers as differences, byte by byte of equal weight, which shuffles compress well."""
     steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributo.llm.arrays import delete_folder, open_array, pack, save_array, tally, unpack
+from tributo.llm.arrays import delete_folder, expand, open_array, pack, save_array, squeeze, tally, unpack
 from tributo.llm.words import BY_SPACE, Slice, slices
 from tributo.session import fresh_dir
 
@@ -39,8 +39,8 @@ def _send(keys: np.ndarray, counts: np.ndarray, bucket_of: np.ndarray):
     last = np.append(first[1:], len(keys))
     yield pa.RecordBatch.from_arrays([
         pa.array(bucket_of[first], pa.int32()),
-        pa.array([pack(keys[i:j]) for i, j in zip(first, last)], pa.binary()),
-        pa.array([counts[i:j].astype(np.uint32).tobytes() for i, j in zip(first, last)], pa.binary()),
+        pa.array([squeeze(pack(keys[i:j])) for i, j in zip(first, last)], pa.binary()),
+        pa.array([squeeze(counts[i:j].astype(np.uint32).tobytes()) for i, j in zip(first, last)], pa.binary()),
     ], ["bucket", "keys", "counts"])
 
 
@@ -60,8 +60,8 @@ def _gathered(parts, bucket_of):
 
 
 def _merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    keys = np.concatenate([unpack(x) for x in table.column("keys").to_pylist()])
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+    keys = np.concatenate([unpack(expand(x)) for x in table.column("keys").to_pylist()])
+    counts = np.concatenate([np.frombuffer(expand(x), np.uint32) for x in table.column("counts").to_pylist()])
     return table.column("bucket")[0].as_py(), *tally(keys, counts.astype(np.int64))
 
 
