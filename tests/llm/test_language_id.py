@@ -23,4 +23,6 @@ def test_texts_without_letters_and_odd_rows(spark):
     assert [got[k]["lang_pred"] for k in (0, 1, 2, 3, 4, 6)] == ["en", "de", "und", "und", "und", "en"]
     assert got[5]["lang_pred"] != "und" and all(0 <= r["score"] <= 1 for r in got.values())
     assert sorted(r["doc_id"] for r in keep_identified(docs, profiles).collect()) == [0, 1, 5, 6]
+    nameless = spark.createDataFrame([(None, t, "x", None) for t in texts], SCHEMA)
+    assert sorted(r["text"][:5] for r in keep_identified(nameless, profiles).collect()) == ["The h", "q", "the t", "und d"]
     assert {r["lang_pred"] for r in identify_language(docs, {}).collect()} == {"und"}

@@ -84,8 +84,8 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], *, size:
         for b in batches:
             for first, n, at, codes in letter_groups(b.column(1)):
                 keys, counts = tally(at.astype(np.uint64) << np.uint64(24) | codes)
-                # One number orders a text's groups by count, then by code.
-                rare = np.uint64((1 << 18) - 1) - np.minimum(counts, (1 << 18) - 1).astype(np.uint64)
+                # One number orders a text's groups by count, then by code. Counts are numbered, since few different ones occur.
+                rare = np.unique(-counts, return_inverse=True)[1].astype(np.uint64)
                 order = np.sort((keys >> np.uint64(24)) << np.uint64(42) | rare << np.uint64(24) | keys & np.uint64(0xFFFFFF))
                 text_of = (order >> np.uint64(42)).astype(np.int64)
                 rank = np.arange(len(order)) - np.searchsorted(text_of, np.arange(n))[text_of]
@@ -113,10 +113,17 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], *, size:
 
 
 def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], *, languages: list[str] | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents whose text is in one of the languages; by default in any that has a profile."""
-    found = identify_language(docs, profiles, doc_id=doc_id, text=text)
-    wanted = found.where(F.col("lang_pred").isin(languages if languages is not None else list(profiles)))
-    return docs.join(wanted.select(F.col("doc_id").alias(doc_id)), doc_id, "left_semi").select(*docs.columns)
+    """The documents whose text is in one of the languages; by default in any that has a profile.
+
+    Documents without an id are told apart by a hash of their text.
+    """
+    def kept(rows: DataFrame, key) -> DataFrame:
+        found = identify_language(rows.select(key.alias("doc_id"), F.col(text).alias("text")), profiles)
+        wanted = found.where(F.col("lang_pred").isin(languages if languages is not None else list(profiles))).select(F.col("doc_id").alias("wanted_id"))
+        return rows.join(wanted, key == wanted["wanted_id"], "left_semi")
+
+    with_id = kept(docs.where(F.col(doc_id).isNotNull()), F.col(doc_id))
+    return with_id.unionByName(kept(docs.where(F.col(doc_id).isNull()), F.xxhash64(text)))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
