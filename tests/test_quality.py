@@ -11,7 +11,7 @@ from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, norm
 from tributo.operators import quality
 from tributo.plans import quality as plans
 from tributo.sources import clustering
-from tributo.sources.schemas import CLUSTER_KEYS
+from tributo.sources.schemas import CLUSTER_KEYS, TABLE_DDL
 from tributo.sources.tables import SchemaMismatch, load_table
 
 CASES = [
@@ -127,3 +127,11 @@ def test_clustering_handles_empty_tables_nulls_and_equal_keys(spark, tmp_path):
         stored = spark.read.schema("a long, b string").parquet(f"{tmp_path}/{k}")
         assert stored.exceptAll(part).isEmpty() and stored.count() == part.count()
         assert len(clustering.files_per_lookup(stored, ["a", "b"], cuts).collect()) == 2
+
+
+def test_quality_report_counts_repeated_keys_without_comparing_rows(spark):
+    empty_row = {name: spark.createDataFrame([(None,) * (TABLE_DDL[name].count(", ") + 1)] * 2, TABLE_DDL[name]) for name in quality.GATED_TABLES}
+    report = quality.quality_report(empty_row)
+    assert "LeftSemi" not in report._jdf.queryExecution().optimizedPlan().toString()
+    found = {r.rule_name: r.violations for r in report.where("rule_name like 'duplicate_key:%'").collect()}
+    assert found == {f"duplicate_key:{name}": 2 for name in quality.GATED_TABLES}

@@ -20,6 +20,15 @@ from tributo.sources.writer import read_audit
 
 log = logging.getLogger(__name__)
 
+# What the tax reports of the run need of a taxed line.
+TAX_REPORT_COLUMNS = ("item_id", "issue_date", "net_amount", "tax_amount", "jurisdiction")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back from there."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def run_daily_compliance(
     spark: SparkSession, root: str, business_date: str, out_dir: str, gate: str = "enforce"
@@ -37,10 +46,15 @@ def run_daily_compliance(
     gated = {name: t[name] for name in quality.GATED_TABLES}
     run_quality_gate(spark, gated, f"{out}/quality_report", fail=gate == "enforce")
 
-    recon = reconciliation.order_reconciliation(t["purchase_order"], t["payment"], t["invoice"])
-    lines = tax.taxed_lines(t["invoice"], t["invoice_item"], t["tax_calculation"])
+    # Orders are reconciled and taxes matched to their lines once; the reports on them read what was written.
+    written = {"order_reconciliation": f"{out}/order_reconciliation"}
+    recon = _written(
+        reconciliation.order_reconciliation(t["purchase_order"], t["payment"], t["invoice"]), written["order_reconciliation"]
+    )
+    lines = _written(
+        tax.taxed_lines(t["invoice"], t["invoice_item"], t["tax_calculation"]).select(*TAX_REPORT_COLUMNS), f"{out}/_taxed_lines"
+    )
     reports = {
-        "order_reconciliation": recon,
         "top_discrepancies": reconciliation.top_discrepancies(
             t["purchase_order"], t["payment"], t["invoice"], business_date
         ),
@@ -49,11 +63,9 @@ def run_daily_compliance(
         "tax_rate_drift_by_jurisdiction": tax.tax_rate_drift_by_jurisdiction(lines),
         "integrity_gaps": gaps.integrity_gaps(t, business_date),
     }
-    written = {}
     for name, df in reports.items():
-        path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
+        written[name] = f"{out}/{name}"
+        df.write.mode("overwrite").parquet(written[name])
 
     snapshot_day = (dt.date.fromisoformat(business_date) - dt.timedelta(days=1)).isoformat()
     audit = f"{out}/audit_item_daily"
