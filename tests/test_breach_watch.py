@@ -4,8 +4,11 @@ import datetime as dt
 import json
 import time
 
+import pytest
+
 from tributo.sources.schemas import TABLE_DDL
-from tributo.streaming.breaches import reported_breaches, start_breach_watch
+from tributo.sources.versioned import VersionedTable
+from tributo.streaming.breaches import reported_breaches, start_breach_watch, watch_batch
 from tributo.streaming.jobs import landed_stream
 
 UTC = dt.timezone.utc
@@ -51,3 +54,25 @@ def test_breaches_are_reported_when_due_and_never_twice(spark, tmp_path):
     assert got.keys() == {"late", "missed", "soon"} and got["late"] == (dt.datetime(2026, 1, 9), "low")
     events = spark.read.parquet(out).groupBy("response_id").count().collect()
     assert {r[0]: r[1] for r in events} == {"late": 2, "missed": 1, "retried": 2, "soon": 1}
+
+
+def test_a_repeated_micro_batch_neither_loses_nor_repeats_events(spark, tmp_path, monkeypatch):
+    out, day = f"{tmp_path}/out", dt.timedelta(days=1)
+    rows = [("late", 1, 200, alert(CLOCK - 2 * day), CLOCK), ("soon", 1, 200, alert(CLOCK - day + dt.timedelta(hours=1)), CLOCK)]
+    landed = spark.createDataFrame(rows, TABLE_DDL["alert_responses"])
+    at = lambda hours: int((CLOCK + dt.timedelta(hours=hours)).timestamp() * 1e6)
+    told = lambda: sorted(r.response_id for r in spark.read.parquet(out).collect())
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTable, "commit", stop)
+        with pytest.raises(InterruptedError):
+            watch_batch(spark, out, landed, 1, at(0))
+    for _ in range(2):
+        watch_batch(spark, out, landed, 1, at(0))
+        assert told() == ["late"]
+    for turn, hours in ((2, 0.5), (3, 2), (4, 3)):
+        watch_batch(spark, out, landed.limit(0), turn, at(hours))
+    assert told() == ["late", "soon"]

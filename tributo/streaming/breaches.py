@@ -1,34 +1,39 @@
 """Reports each alert the moment its SLA runs out unresolved, from the stream of alert responses.
 
-Spark keeps one state per alert id: the response that decides so far, what was reported, and a timer for
-the deadline. A breach is therefore reported when it falls due, whether or not a new row arrives. State and
-written events share one checkpoint, so a restart neither loses nor repeats an event. A response that
-lands late and decides anew corrects a reported breach or withdraws it by a further event.
+The watch keeps one row per alert id: the response that decides so far, with its deadline. Each micro-batch
+merges the landed responses into that table and appends an event for every alert whose standing changed. A
+micro-batch runs at every trigger, with or without new rows, and reports what fell due since the last events,
+so a breach is reported when it falls due. A response that lands late and decides anew corrects a reported
+breach or withdraws it by a further event. Events and rows are written under their micro-batch's number, so
+one that is repeated after a stop neither loses nor repeats an event.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tributo.functions.columns import iso_instant, latest_per_key
 from tributo.operators.alerts import flatten_alerts
 from tributo.sources.alert_landing import body_outcome
+from tributo.sources.versioned import NO_VALUE, VersionedTable
 
 BREACH_COLUMNS = ("alert_id", "due_at", "impact_level", "assigned_to_name", "monetary_exposure")
-EVENT_DDL = "response_id STRING, turn INT, breached BOOLEAN, alert_id STRING, due_us BIGINT, impact_level STRING, assigned_to_name STRING, monetary_exposure DOUBLE"
-# What decides an alert so far and how often it was reported; ``told`` is the breach as last reported.
-STATE_DDL = (
-    "attempt INT, fetched_us BIGINT, http_status INT, body STRING, due_us BIGINT, met BOOLEAN, turn INT, told BOOLEAN, "
-    "alert_id STRING, impact_level STRING, assigned_to_name STRING, monetary_exposure DOUBLE, told_text STRING"
+# ``turn`` is the micro-batch that reported the event and ``clock_us`` its time.
+EVENT_DDL = (
+    "response_id STRING, turn BIGINT, clock_us BIGINT, breached BOOLEAN, alert_id STRING, due_us BIGINT, impact_level STRING, "
+    "assigned_to_name STRING, monetary_exposure DOUBLE"
 )
+WATCH_DDL = (
+    "response_id STRING, attempt INT, fetched_us BIGINT, http_status INT, body STRING, due_us BIGINT, met BOOLEAN, "
+    "alert_id STRING, impact_level STRING, assigned_to_name STRING, monetary_exposure DOUBLE"
+)
+WATCH_BLOCKS = 64
 _ORDER = ["attempt", "fetched_us", "http_status", "body"]
 _REPORTED = ["alert_id", "impact_level", "assigned_to_name", "monetary_exposure"]
 
@@ -49,36 +54,54 @@ def deadlines(responses: DataFrame) -> DataFrame:
     )
 
 
-def _plain(values) -> list:
-    """Pandas' missing values as None."""
-    return [None if pd.isna(v) else v.item() if hasattr(v, "item") else v for v in values]
+def watched_alerts(spark: SparkSession, out_path: str) -> VersionedTable:
+    """The deciding response of every alert so far, in blocks by a checksum of its id."""
+    return VersionedTable(spark, f"{out_path.rstrip('/')}/_alerts", WATCH_DDL, partition_by=F.crc32("response_id") % WATCH_BLOCKS)
+
+
+def _breach(clock_us: int) -> Column:
+    """What is to be told of an alert at a time: its breach, or NULL."""
+    return F.when(~F.col("met") & (F.col("due_us") < clock_us), F.struct("due_us", *_REPORTED))
 
 
-def _watch(ahead_us: int):
-    """The state's step: takes new responses or a timer, returns events. The clock runs ``ahead_us`` before the machine's."""
-    names = [c.split()[0] for c in STATE_DDL.split(", ")]
+def _last_told(spark: SparkSession, out_path: str, turn: int) -> int:
+    """The time of the last events before ``turn``. Alerts due before it have been told, and no others."""
+    try:
+        events = spark.read.schema(EVENT_DDL).parquet(out_path)
+    except AnalysisException:
+        return 0
+    return events.where(F.col("turn") < turn).agg(F.max("clock_us")).first()[0] or 0
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = dict(zip(names, state.get)) if state.exists else {"turn": 0, "told": False, "told_text": None}
-        for batch in batches if not state.hasTimedOut else ():
-            columns = [*_ORDER, "due_us", "met", *_REPORTED]
-            for row in batch[columns].itertuples(index=False):
-                new = dict(zip(columns, _plain(row)))
-                if "attempt" not in known or [new[c] for c in _ORDER] < [known[c] for c in _ORDER]:
-                    known.update(new)
-        now = state.getCurrentProcessingTimeMs() * 1000 + ahead_us
-        due = None if known["due_us"] is None or known["met"] else int(known["due_us"])
-        breached = due is not None and due < now
-        text = repr([due, *[known[c] for c in _REPORTED]]) if breached else None
-        if text != known["told_text"]:
-            known.update(turn=known["turn"] + 1, told=breached, told_text=text)
-            yield pd.DataFrame([[key[0], known["turn"], breached, known["alert_id"], due, *[known[c] for c in _REPORTED[1:]]]],
-                               columns=[c.split()[0] for c in EVENT_DDL.split(", ")])
-        state.update(tuple(int(known[c]) if c in ("due_us", "fetched_us") and known[c] is not None else known[c] for c in names))
-        if due is not None and not breached:
-            state.setTimeoutDuration(max(1, (due - now) // 1000 + 1))
 
-    return step
+def watch_batch(spark: SparkSession, out_path: str, responses: DataFrame, turn: int, clock_us: int) -> None:
+    """Merges one micro-batch of landed responses and appends the events that it and the clock bring about.
+
+    The events are written before the merge is recorded, so a micro-batch that stopped in between writes them anew.
+    """
+    alerts, batch_id = watched_alerts(spark, out_path), f"{turn:010d}"
+    if alerts.has_batch(batch_id):
+        return
+    told_us = _last_told(spark, out_path, turn)
+    clock_us = max(clock_us, told_us)
+    responses = responses.where(F.col("http_status").isin(200, 404))
+    blocks = alerts.part_values(responses.select(F.col("alert_id").alias("response_id")))
+    # Of the blocks without a new response only what fell due since the last events is read.
+    others = alerts.read([b for b in (*map(str, range(WATCH_BLOCKS)), NO_VALUE) if b not in blocks])
+    standing = others.where(F.col("due_us").between(told_us, clock_us - 1)).withColumn("told", _breach(told_us))
+    if blocks:
+        rows = alerts.read(blocks).withColumn("told", _breach(told_us)).unionByName(deadlines(responses), allowMissingColumns=True)
+        first = F.min(F.struct(*_ORDER, "due_us", "met", *_REPORTED)).alias("first")
+        merged = rows.groupBy("response_id").agg(first, F.max("told").alias("told")).select("response_id", "first.*", "told").persist()
+        standing = standing.unionByName(merged)
+    events = standing.withColumn("now", _breach(clock_us)).where(~F.col("now").eqNullSafe(F.col("told"))).select(
+        "response_id", F.lit(turn).cast("bigint").alias("turn"), F.lit(clock_us).cast("bigint").alias("clock_us"),
+        F.col("now").isNotNull().alias("breached"), "due_us", *_REPORTED,
+    )
+    if blocks or not events.isEmpty():
+        events.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={batch_id}")
+    if blocks:
+        alerts.commit(merged.drop("told"), batch_id, blocks)
+        merged.unpersist()
 
 
 def start_breach_watch(
@@ -87,18 +110,19 @@ def start_breach_watch(
     """Appends an event to ``out_path`` for every breach, correction and withdrawal.
 
     ``clock`` is the time at which the watch starts, for replays; left out, it is the machine's. With ``available_now``
-    the query ends after one batch of all landed rows, else it looks for new rows and due alerts ``every`` so
-    often. (Spark never ends an "available now" query that has timers: it goes on to wait for them.)
+    the query ends when all landed rows are merged, else it looks for new rows and due alerts ``every`` so often.
     """
     ahead = 0 if clock is None else int((clock.timestamp() - time.time()) * 1e6)
-    # After a restart Spark looks at timers only once some source has moved on. A clock always does; none of its rows pass.
-    beat = responses.sparkSession.readStream.format("rate").load().where("value < 0")
+    spark = responses.sparkSession
+    # Spark runs a micro-batch only once some source has moved on. A counter always does; none of its rows pass.
+    beat = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().where("value < 0")
     beat = beat.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in responses.schema])
-    events = deadlines(responses.unionByName(beat)).groupBy("response_id").applyInPandasWithState(
-        _watch(ahead), EVENT_DDL, STATE_DDL, "append", GroupStateTimeout.ProcessingTimeTimeout
-    )
-    writer = events.writeStream.queryName("breach_watch").format("parquet").option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append")
-    return (writer.trigger(once=True) if available_now else writer.trigger(processingTime=every)).start()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        watch_batch(spark, out_path, batch, batch_id + 1, int(time.time() * 1e6) + ahead)
+
+    writer = responses.unionByName(beat).writeStream.queryName("breach_watch").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
 
 
 def reported_breaches(spark: SparkSession, out_path: str) -> DataFrame:
