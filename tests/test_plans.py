@@ -4,6 +4,7 @@ number of shuffle partitions."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, spark_rows
 from tributo.plans import alerts, gaps, history, quality, reconciliation, tax
@@ -58,3 +59,13 @@ def test_results_do_not_depend_on_partition_count(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_stacked_frames_keep_tasks_of_their_own(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        low, high = (spark.range(start, start + 50).select((F.col("id") % 100).alias("id")).groupBy("id").count() for start in (0, 50))
+        rows = low.unionByName(high).select((F.col("id") < 50).alias("low"), F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len({r.low for r in rows}) == 2 and len({r.task for r in rows}) == len(rows)
